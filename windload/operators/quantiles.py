@@ -34,8 +34,8 @@ def lower_quantiles(
 ) -> DataFrame:
     """Exact ceil(p*n)-th smallest non-null, non-NaN value per group and probability.
 
-    Returns keys, n (the number of values) and one column per name in probs.
-    Groups without values are absent.
+    Returns keys, n (the number of values), min, max and one column per name
+    in probs. Groups without values are absent.
     """
     keys = list(keys)
     names = list(probs)
@@ -60,24 +60,25 @@ def lower_quantiles(
         )
         for i, name in enumerate(names)
     ]
-    targets = sketch.select(*keys, "_n", F.explode(F.array(*bounds)).alias("_t")).select(
-        *keys, "_n", "_t.*"
+    targets = sketch.select(*keys, "_n", "_min", "_max", F.explode(F.array(*bounds)).alias("_t")).select(
+        *keys, "_n", "_min", "_max", "_t.*"
     )
     # One row per value and probability whose band it falls in or below;
     # values below the band count under a null bucket.
     marked = vals.join(targets, keys).where(F.col("_v") <= F.col("hi"))
     bucket = F.when(F.col("_v") >= F.col("lo"), F.col("_v"))
     checked = _pick(marked.withColumn("_b", bucket), keys, targets)
-    good = checked.where("_ok").select(*keys, "_n", "name", "_ans")
+    carried = [*keys, "_n", "_min", "_max", "name"]
+    good = checked.where("_ok").select(*carried, "_ans")
     # Where the band missed, count every distinct value of the group instead.
-    missed = checked.where(~F.col("_ok")).select(*keys, "_n", "name", "k")
+    missed = checked.where(~F.col("_ok")).select(*carried, "k")
     exact = _pick(vals.join(missed, keys).withColumn("_b", F.col("_v")), keys, missed)
-    answers = good.unionByName(exact.select(*keys, "_n", "name", "_ans"))
+    answers = good.unionByName(exact.select(*carried, "_ans"))
     return (
-        answers.groupBy(*keys, F.col("_n").alias("n"))
+        answers.groupBy(*keys, F.col("_n").alias("n"), F.col("_min").alias("min"), F.col("_max").alias("max"))
         .pivot("name", names)
         .agg(F.first("_ans"))
-        .select(*keys, "n", *names)
+        .select(*keys, "n", "min", "max", *names)
     )
 
 

@@ -44,7 +44,7 @@ def parse_times(readings: DataFrame) -> DataFrame:
     )
 
 
-def current_readings(readings: DataFrame, measures=MEASURES) -> DataFrame:
+def current_readings(readings: DataFrame, measures=MEASURES, extra=()) -> DataFrame:
     """One reading per turbine and parsed time: the latest load wins.
 
     Among rows sharing turbine_id and time, the row with the latest ingested_at,
@@ -52,16 +52,17 @@ def current_readings(readings: DataFrame, measures=MEASURES) -> DataFrame:
     values unchanged. n_copies counts the rows sharing the key. This is an
     aggregation on (turbine, time), so partial aggregation collapses repeats
     before the shuffle and a turbine with many rows still spreads over many
-    tasks. Applying it to its own output changes nothing.
+    tasks. Applying it to its own output changes nothing. Columns named in
+    extra are taken from the winning row too.
     """
     parsed = with_parsed_time(readings).where(F.col("datetime").isNotNull())
-    latest = F.max(F.struct(*CURRENT_ORDER, *measures)).alias("_w")
+    latest = F.max(F.struct(*CURRENT_ORDER, *measures, *extra)).alias("_w")
     agg = parsed.groupBy("turbine_id", "datetime").agg(latest, F.count(F.lit(1)).alias("n_copies"))
     return agg.select(
         "turbine_id",
         "datetime",
         *[F.col(f"_w.{m}").alias(m) for m in measures],
-        *[F.col(f"_w.{c}").alias(c) for c in ["source_file", "line_no", "ingested_at"]],
+        *[F.col(f"_w.{c}").alias(c) for c in ["source_file", "line_no", "ingested_at", *extra]],
         "n_copies",
     )
 

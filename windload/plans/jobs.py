@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windload.functions.power import clamp_power as clamp_expr
+from windload.functions.power import is_missing
 from windload.functions.time import epoch_seconds
+from windload.operators import profile as pf
 from windload.operators import readings as rd
+from windload.operators import rollup as ru
 from windload.operators import timeseries as ts
 from windload.plans import layers
 from windload.session import job_folder, use_utc
@@ -274,3 +278,125 @@ def silver_fill_counts(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_slots") - F.col("n_gaps")).cast("long").alias("n_placed"),
         (F.col("n_current") - (F.col("n_slots") - F.col("n_gaps"))).cast("long").alias("n_unplaced"),
     )
+
+
+# Profiles and distributions ---------------------------------------------------
+
+
+def describe_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, stddev, min and max of each measure per turbine over raw readings."""
+    _start(spark)
+    return pf.describe_columns(tables.readings(spark, folder))
+
+
+def summarize_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """describe_measures plus approximate quartiles."""
+    _start(spark)
+    return pf.summarize_columns(tables.readings(spark, folder))
+
+
+def profile_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and zero counts and shares with statistics, per turbine and measure."""
+    _start(spark)
+    return pf.profile_columns(tables.readings(spark, folder))
+
+
+def power_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum, exact quartiles, median and maximum of raw power per turbine."""
+    _start(spark)
+    return pf.box_stats(tables.readings(spark, folder))
+
+
+def wind_speed_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw reading count per turbine and wind speed rounded to whole m/s."""
+    _start(spark)
+    return pf.rounded_frequency(tables.readings(spark, folder), column=WIND)
+
+
+def power_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw reading count per turbine and power rounded to whole kW."""
+    _start(spark)
+    return pf.rounded_frequency(tables.readings(spark, folder), column=POWER)
+
+
+def power_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten equal-width power bins per turbine over readings with 2 < wind < 26 m/s."""
+    _start(spark)
+    pop = rd.open_wind_band(tables.readings(spark, folder))
+    return pf.equal_width_histogram(pop, ["turbine_id"], POWER, 10)
+
+
+def wind_power_density_10min(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and mean power of current readings per 1 m/s by 250 kW cell."""
+    _start(spark)
+    cells = pf.density_cells(_current(spark, folder), ["turbine_id"], WIND, POWER, 1.0, 250.0)
+    return cells.select("turbine_id", F.col("x_cell").alias("wind_cell"), F.col("y_cell").alias("power_cell"),
+                        "n", F.col("mean_y").alias("mean_power"))
+
+
+def wind_power_density_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and mean hourly power sum per 1 m/s by 1000 kW cell of gold hours."""
+    _start(spark)
+    gold = layers.build_gold(_silver(spark, folder))
+    cells = pf.density_cells(gold, ["turbine_id"], "wind_speed_ms_hourly_avg", "lv_activepower_kw_hourly_sum", 1.0, 1000.0)
+    return cells.select("turbine_id", F.col("x_cell").alias("wind_cell"), F.col("y_cell").alias("power_cell"),
+                        "n", F.col("mean_y").alias("mean_power"))
+
+
+def power_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Current readings whose power lies outside the turbine's box-plot fences."""
+    _start(spark)
+    out = pf.flag_outliers(_current(spark, folder))
+    return out.select("turbine_id", "datetime", POWER, "q1", "q3", "low_fence", "high_fence")
+
+
+def power_curve_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured against theoretical power per turbine and 1 m/s wind bin."""
+    _start(spark)
+    cur = layers.clean_current(tables.readings(spark, folder), tables.turbines(spark, folder))
+    valid = ~is_missing(POWER) & ~is_missing(WIND) & ~is_missing("theoretical_power_curve_kwh")
+    return (
+        cur.where(valid)
+        .groupBy("turbine_id", F.floor(WIND).alias("wind_bin"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(POWER).alias("mean_actual"),
+            F.avg("theoretical_power_curve_kwh").alias("mean_theoretical"),
+        )
+        .withColumn("ratio", F.try_divide(F.col("mean_actual"), F.col("mean_theoretical")))
+    )
+
+
+# Fleet roll-ups -----------------------------------------------------------------
+
+
+def _gold(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.build_gold(_silver(spark, folder))
+
+
+def site_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly power, energy and mean wind per farm over its registered turbines."""
+    _start(spark)
+    return ru.site_hourly_energy(_gold(spark, folder), tables.turbines(spark, folder), tables.sites(spark, folder))
+
+
+def turbine_monthly_capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly energy over rated power across the reported time, per turbine."""
+    _start(spark)
+    return ru.monthly_capacity_factor(_gold(spark, folder), tables.turbines(spark, folder))
+
+
+def approx_power_quantiles_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of clamped power per farm and month."""
+    _start(spark)
+    cur = rd.current_readings(tables.readings(spark, folder), extra=("site_code",))
+    cur = rd.with_turbine_limits(cur, tables.turbines(spark, folder))
+    cur = cur.withColumn(POWER, clamp_expr(POWER, "rated_kw_used"))
+    return ru.approx_power_quantiles(cur)
+
+
+def approx_reporting_turbines(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reporting turbines and exact rows per farm and day."""
+    _start(spark)
+    parsed = rd.with_parsed_time(tables.readings(spark, folder)).where(F.col("datetime").isNotNull())
+    return ru.approx_reporting_turbines(parsed)
