@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from windload.functions.power import clamp_power as clamp_expr
 from windload.functions.power import is_missing
 from windload.functions.time import epoch_seconds
+from windload.operators import forecast as fc
+from windload.operators import forest as fr
+from windload.operators import model as md
 from windload.operators import profile as pf
 from windload.operators import readings as rd
 from windload.operators import rollup as ru
 from windload.operators import timeseries as ts
-from windload.plans import layers
+from windload.plans import layers, training
 from windload.session import job_folder, use_utc
 from windload.sources import tables
 from windload.sources.catalog import publish_table
@@ -400,3 +403,192 @@ def approx_reporting_turbines(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     parsed = rd.with_parsed_time(tables.readings(spark, folder)).where(F.col("datetime").isNotNull())
     return ru.approx_reporting_turbines(parsed)
+
+
+# Models ---------------------------------------------------------------------------
+
+
+def _split(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold hours split into train and test, materialised once for reuse."""
+    return md.train_test_split(_gold(spark, folder)).checkpoint()
+
+
+def train_test_split_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each turbine's gold hours marked train or test, about 75 to 25, by row key."""
+    _start(spark)
+    return md.train_test_split(_gold(spark, folder))
+
+
+def linear_power_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line from hourly mean wind to hourly power sum, per turbine."""
+    _start(spark)
+    return md.fit_linear(_split(spark, folder).where(F.col("split") == "train"))
+
+
+def _linear_test(split: DataFrame) -> DataFrame:
+    model = md.fit_linear(split.where(F.col("split") == "train"))
+    test = split.where(F.col("split") == "test").select("turbine_id", "window_start", "feature", "label")
+    return md.predict_linear(test, model)
+
+
+def linear_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out hours scored with each turbine's fitted line."""
+    _start(spark)
+    return _linear_test(_split(spark, folder))
+
+
+def linear_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out RMSE, R^2 and mean label of each turbine's line."""
+    _start(spark)
+    return md.regression_metrics(_linear_test(_split(spark, folder)))
+
+
+def fleet_linear_power_model(spark: SparkSession, folder: str) -> DataFrame:
+    """One line over all turbines' training hours with its held-out metrics."""
+    _start(spark)
+    split = _split(spark, folder)
+    model = md.fit_linear(split.where(F.col("split") == "train"), keys=())
+    scored = md.predict_linear(split.where(F.col("split") == "test"), model, keys=())
+    metrics = md.regression_metrics(scored, keys=())
+    return model.crossJoin(metrics).select("slope", "intercept", "n_train", "n_test", "rmse", "r2")
+
+
+def _forest_test(spark: SparkSession, split: DataFrame, model_path: str) -> DataFrame:
+    steps = fr.fit_forest(split.where(F.col("split") == "train"))
+    fr.save_model(steps, model_path)
+    loaded = fr.load_model(spark, model_path)
+    test = split.where(F.col("split") == "test").select("turbine_id", "window_start", "feature", "label")
+    return fr.predict_forest(test, loaded)
+
+
+def forest_power_model(spark: SparkSession, folder: str) -> DataFrame:
+    """100-tree forest per turbine, saved, then reloaded to score its test hours."""
+    _start(spark)
+    path = f"{job_folder(spark, 'models')}/forest"
+    return _forest_test(spark, _split(spark, folder), path)
+
+
+def _compare(spark: SparkSession, split: DataFrame, model_path: str) -> DataFrame:
+    lin = md.regression_metrics(_linear_test(split)).withColumn("model", F.lit("linear"))
+    fst = md.regression_metrics(_forest_test(spark, split, model_path)).withColumn("model", F.lit("forest"))
+    both = lin.unionByName(fst)
+    return md.rank_models(both).select("turbine_id", "model", "n_test", "rmse", "r2", "is_best")
+
+
+def compare_power_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear and forest models ranked per turbine by held-out R^2."""
+    _start(spark)
+    return _compare(spark, _split(spark, folder), f"{job_folder(spark, 'models')}/forest")
+
+
+def training_set_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, spread, extremes and approximate quartiles of training feature and label."""
+    _start(spark)
+    train = md.train_test_split(_gold(spark, folder)).where(F.col("split") == "train")
+    return pf.summarize_columns(train, columns=["feature", "label"], label="column")
+
+
+def save_and_reload_power_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit both models, store them, and score the test hours with the stored models only."""
+    _start(spark)
+    root = job_folder(spark, "models")
+    split = _split(spark, folder)
+    train = split.where(F.col("split") == "train")
+    fr.save_model(fr.fit_forest(train), f"{root}/forest")
+    fr.save_model(md.fit_linear(train), f"{root}/linear")
+    test = split.where(F.col("split") == "test").select("turbine_id", "window_start", "feature", "label")
+    forest = fr.predict_forest(test, fr.load_model(spark, f"{root}/forest")).withColumn("model", F.lit("forest"))
+    line = md.predict_linear(test, fr.load_model(spark, f"{root}/linear")).withColumn("model", F.lit("linear"))
+    return forest.unionByName(line)
+
+
+def train_models_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw readings to published layers, both models per turbine, ranked; the best is saved."""
+    _start(spark)
+    return training.train_from_raw(
+        tables.readings(spark, folder), tables.turbines(spark, folder), job_folder(spark, "training")
+    ).metrics
+
+
+def compare_to_theoretical(spark: SparkSession, folder: str) -> DataFrame:
+    """Per turbine and hour: predicted, actual and theoretical power sums side by side."""
+    _start(spark)
+    silver = _silver(spark, folder).checkpoint()
+    gold = layers.build_gold(silver)
+    model = md.fit_linear(md.train_test_split(gold).where(F.col("split") == "train"))
+    return training.compare_to_theoretical(gold, silver, model)
+
+
+# Forecasts ------------------------------------------------------------------------
+
+
+def forecast_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity, day count and hour count of every landed forecast document."""
+    _start(spark)
+    return fc.document_summary(tables.forecast_docs(spark, folder))
+
+
+def forecast_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per forecast hour of every valid document."""
+    _start(spark)
+    return fc.forecast_hours(tables.forecast_docs(spark, folder))
+
+
+def latest_forecast_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """One forecast per site and hour, from the most recent document."""
+    _start(spark)
+    return fc.latest_forecast_hours(fc.forecast_hours(tables.forecast_docs(spark, folder)))
+
+
+def forecast_operating_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest forecast hours with speed in 3 to 25 m/s."""
+    _start(spark)
+    return fc.operating_hours(fc.latest_forecast_hours(fc.forecast_hours(tables.forecast_docs(spark, folder))))
+
+
+def _operating_turbine_hours(spark: SparkSession, folder: str) -> DataFrame:
+    hours = fc.operating_hours(fc.latest_forecast_hours(fc.forecast_hours(tables.forecast_docs(spark, folder))))
+    return fc.fan_out_to_turbines(hours, tables.turbines(spark, folder))
+
+
+def _score_linear(spark: SparkSession, folder: str) -> DataFrame:
+    model = md.fit_linear(_split(spark, folder).where(F.col("split") == "train"))
+    rows = _operating_turbine_hours(spark, folder)
+    scored = md.predict_linear(rows, model, x="wind_speed_ms_hourly_avg")
+    return scored.select("site_id", "turbine_id", "timestamp", "wind_speed_ms_hourly_avg", "doc_id", "prediction")
+
+
+def score_forecast_linear(spark: SparkSession, folder: str) -> DataFrame:
+    """Each turbine's predicted hourly power sum for in-range forecast hours, by its line."""
+    _start(spark)
+    return _score_linear(spark, folder)
+
+
+def score_forecast_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each turbine's predicted hourly power sum for in-range forecast hours, by its stored forest."""
+    _start(spark)
+    path = f"{job_folder(spark, 'models')}/forest"
+    fr.save_model(fr.fit_forest(_split(spark, folder).where(F.col("split") == "train")), path)
+    rows = _operating_turbine_hours(spark, folder)
+    scored = fr.predict_forest(rows, fr.load_model(spark, path), x="wind_speed_ms_hourly_avg")
+    return scored.select("site_id", "turbine_id", "timestamp", "wind_speed_ms_hourly_avg", "doc_id", "prediction")
+
+
+def forecast_site_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected energy per farm and UTC day from the linear forecast scores."""
+    _start(spark)
+    return fc.daily_site_energy(_score_linear(spark, folder))
+
+
+def forecast_wind_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast wind against the wind the farm's turbines measured in the same hour."""
+    _start(spark)
+    latest = fc.latest_forecast_hours(fc.forecast_hours(tables.forecast_docs(spark, folder)))
+    return fc.wind_error(latest, _gold(spark, folder), tables.turbines(spark, folder))
+
+
+def forecast_wind_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty equal-width bins of forecast wind speed per site over all forecast hours."""
+    _start(spark)
+    hours = fc.forecast_hours(tables.forecast_docs(spark, folder))
+    return pf.equal_width_histogram(hours, ["site_id"], "wind_speed_ms_hourly_avg", 20)
