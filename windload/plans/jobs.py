@@ -21,9 +21,11 @@ from windload.operators import profile as pf
 from windload.operators import readings as rd
 from windload.operators import rollup as ru
 from windload.operators import timeseries as ts
+from windload.operators import merge as mg
 from windload.plans import layers, training
 from windload.session import job_folder, use_utc
 from windload.sources import tables
+from windload.sources import uploads as up
 from windload.sources.catalog import publish_table
 from windload.spec import MEASURES, POWER, WIND
 
@@ -592,3 +594,60 @@ def forecast_wind_histogram(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     hours = fc.forecast_hours(tables.forecast_docs(spark, folder))
     return pf.equal_width_histogram(hours, ["site_id"], "wind_speed_ms_hourly_avg", 20)
+
+
+# Uploads ----------------------------------------------------------------------------
+
+
+def _upload_parts(spark: SparkSession, folder: str):
+    records = up.upload_records(tables.uploads(spark, folder)).checkpoint()
+    return records, up.member_layout(records)
+
+
+def upload_header_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each upload file's header names before and after cleaning, with collision flags."""
+    _start(spark)
+    records = up.upload_records(tables.uploads(spark, folder))
+    return up.header_names(records)
+
+
+def ingest_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable upload's records bound to the reading columns, published as a
+    table; unusable files and members go to a quarantine list with the reason."""
+    _start(spark)
+    records, layout = _upload_parts(spark, folder)
+    root = job_folder(spark, "uploads")
+    publish_table(up.rejected_members(layout), root, "windfarm", "upload_quarantine")
+    rows = up.upload_rows(records, layout).drop("uploaded_at")
+    return publish_table(rows, root, "windfarm", "upload_bronze")
+
+
+def infer_upload_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Column types of each upload member inferred from its values rather than declared."""
+    _start(spark)
+    records, layout = _upload_parts(spark, folder)
+    return up.infer_column_types(records, layout)
+
+
+def _upload_current(spark: SparkSession, folder: str) -> DataFrame:
+    records, layout = _upload_parts(spark, folder)
+    return mg.current_uploads(up.upload_rows(records, layout))
+
+
+def upload_reading_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per turbine, time and measure held by both an upload and the stored readings,
+    the two values where they differ."""
+    _start(spark)
+    return mg.upload_differences(_upload_current(spark, folder), _current(spark, folder))
+
+
+def merge_uploads_into_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored readings upserted with accepted uploads, an upload replacing the reading
+    of the same turbine and time; merging again changes nothing."""
+    _start(spark)
+    root = job_folder(spark, "merge")
+    store = publish_table(_current(spark, folder).select("turbine_id", "datetime", *MEASURES,
+                                                         F.lit("readings").alias("source")),
+                          root, "windfarm", "reading_store")
+    merged = mg.merge_uploads(store, _upload_current(spark, folder))
+    return publish_table(merged, root, "windfarm", "reading_store", reads_itself=True)
