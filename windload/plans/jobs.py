@@ -22,12 +22,15 @@ from windload.operators import readings as rd
 from windload.operators import rollup as ru
 from windload.operators import timeseries as ts
 from windload.operators import merge as mg
+from windload.plans import forecasts as fp
 from windload.plans import layers, training
 from windload.session import job_folder, use_utc
 from windload.sources import tables
 from windload.sources import uploads as up
 from windload.sources.catalog import publish_table
 from windload.spec import MEASURES, POWER, WIND
+from windload.streaming import forecasts as sf
+from windload.streaming import readings as sr
 
 RAW_COLUMNS = [
     "turbine_id", "site_code", "date_time", *MEASURES, "source_file", "line_no", "ingested_at",
@@ -651,3 +654,63 @@ def merge_uploads_into_bronze(spark: SparkSession, folder: str) -> DataFrame:
                           root, "windfarm", "reading_store")
     merged = mg.merge_uploads(store, _upload_current(spark, folder))
     return publish_table(merged, root, "windfarm", "reading_store", reads_itself=True)
+
+
+# Streams and incremental landing ------------------------------------------------------
+
+
+def stream_bronze_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings ingested as a stream: valid rows appended to bronze, the rest to
+    quarantine, exactly once across restarts; returns the bronze table."""
+    _start(spark)
+    root = job_folder(spark, "stream-bronze")
+    queries = sr.stream_bronze(
+        tables.stream_table(spark, folder, "scada_readings"), tables.turbines(spark, folder),
+        f"{root}/bronze", f"{root}/quarantine", f"{root}/checkpoint",
+    )
+    for q in queries:
+        q.awaitTermination()
+    return spark.read.parquet(f"{root}/bronze")
+
+
+def stream_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly power sums per turbine kept from arriving readings, each hour emitted
+    once it closes 48 hours after its end; returns the emitted hours."""
+    _start(spark)
+    root = job_folder(spark, "stream-hourly")
+    q = sr.run_hourly_energy(
+        tables.stream_table(spark, folder, "scada_readings"), tables.turbines(spark, folder),
+        f"{root}/hourly", f"{root}/checkpoint",
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/hourly")
+
+
+def stream_score_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast documents scored as they land with each turbine's stored line and
+    appended to a table, exactly once across restarts; returns the table."""
+    _start(spark)
+    root = job_folder(spark, "stream-score")
+    fr.save_model(md.fit_linear(_split(spark, folder).where(F.col("split") == "train")), f"{root}/linear")
+    q = sf.run_scored_forecasts(
+        tables.stream_table(spark, folder, "forecast_docs"), tables.turbines(spark, folder),
+        fr.load_model(spark, f"{root}/linear"), f"{root}/scored", f"{root}/checkpoint",
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/scored")
+
+
+def upsert_latest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest forecast per site and hour, kept by merging each landed batch of
+    documents into a stored table; returns the table."""
+    _start(spark)
+    root = job_folder(spark, "stream-latest")
+    q = sf.run_latest_upsert(tables.stream_table(spark, folder, "forecast_docs"), f"{root}/latest", f"{root}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/latest").drop("day")
+
+
+def ingest_forecast_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast documents landed once each as a table of hours; invalid ones quarantined."""
+    _start(spark)
+    return fp.ingest_documents(tables.forecast_docs(spark, folder), job_folder(spark, "forecasts"))

@@ -39,3 +39,17 @@ def uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "forecast_docs")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """A landed table read as a stream of its files as they appear.
+
+    The path is matched as a pattern, so the table may be one Parquet file or a
+    folder of them; each micro-batch takes at most max_files_per_trigger files.
+    """
+    schema = read_table(spark, folder, name).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(table_path(folder, name) + "*")
+    )
