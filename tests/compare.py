@@ -1,7 +1,13 @@
-"""Comparing a Spark result with a DuckDB statement over the same landed tables."""
+"""Comparing a Spark result with a DuckDB statement over the same landed tables.
+
+Rows are matched as multisets. Floating-point values are compared with a
+relative tolerance, since sums taken in another order may differ in the last
+bits.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -21,49 +27,46 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        try:
-            if getattr(v, "tzinfo", None) is not None:
-                import datetime as _dt
-                v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        except Exception:
-            pass
+    if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "item"):
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     return v
 
 
-def rows(values, columns):
-    return sorted(
-        (tuple(_norm(r[c]) for c in columns) for r in values),
-        key=lambda t: tuple((x is None, str(x)) for x in t),
-    )
+def _sort_key(row):
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = float(f"{x:.6g}")
+        out.append((x is None, str(type(x)), x if x is not None else 0))
+    return out
 
 
-def spark_rows(df):
-    cols = df.columns
-    return cols, rows([r.asDict() for r in df.collect()], cols)
+def _rows(values, columns):
+    return sorted((tuple(_norm(r[c]) for c in columns) for r in values), key=_sort_key)
 
 
-def duck_rows(con, sql, cols):
-    res = con.execute(sql)
-    names = [d[0] for d in res.description]
-    data = [dict(zip(names, r)) for r in res.fetchall()]
-    return rows(data, cols)
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same(df, con, sql):
-    cols, got = spark_rows(df)
-    want = duck_rows(con, sql, cols)
+    cols = df.columns
+    got = _rows([r.asDict() for r in df.collect()], cols)
+    res = con.execute(sql)
+    names = [d[0] for d in res.description]
+    want = _rows([dict(zip(names, r)) for r in res.fetchall()], cols)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert all(_same(a, b) for a, b in zip(g, w)), f"{g} != {w}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from windload.spec import READING_TIME_PATTERN
+from windload.spec import READING_TIME_FORMAT, READING_TIME_PATTERN
 
 
 def _col(c: str | Column) -> Column:
@@ -17,16 +17,13 @@ def parse_reading_time(text: str | Column) -> Column:
 
     Only the exact layout parses: two-digit day and month, four-digit year,
     24-hour clock, single spaces and no surrounding blanks. Anything else,
-    including impossible dates such as 31 02, gives null rather than an error,
-    whatever the session time zone.
+    including impossible dates such as 31 02, gives null rather than an error.
+    The zone is stated in the parsed text, so the result does not depend on
+    the session time zone.
     """
     t = _col(text)
-    part = [F.regexp_extract(t, READING_TIME_PATTERN, i).try_cast("int") for i in range(1, 6)]
-    day, month, year, hour, minute = part
-    return F.when(
-        t.rlike(READING_TIME_PATTERN),
-        F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC")),
-    )
+    stamped = F.concat(t, F.lit(" UTC"))
+    return F.when(t.rlike(READING_TIME_PATTERN), F.try_to_timestamp(stamped, F.lit(READING_TIME_FORMAT + " VV")))
 
 
 def epoch_seconds(ts: str | Column) -> Column:

@@ -118,7 +118,7 @@ def equal_width_histogram(df: DataFrame, keys: Sequence[str], column: str, bins:
     """Counts in bins equal-width bins between each key's minimum and maximum.
 
     Bin k holds [bin_low, bin_high) with bin_low = lo + (k-1)*w and bin_high =
-    lo + k*w; the last bin also holds the maximum. Every bin is listed, empty
+    lo + k*w, except that the last bin ends at the maximum itself and holds it. Every bin is listed, empty
     ones with n = 0; a key whose values are all equal has one bin.
     """
     keys = list(keys)
@@ -136,14 +136,14 @@ def equal_width_histogram(df: DataFrame, keys: Sequence[str], column: str, bins:
         (raw < F.col("_nb")) & (F.col("_v") >= edge(raw + 1)), raw + 1
     ).otherwise(raw)
     counts = pop.join(stats, keys).groupBy(*keys, k.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    all_bins = stats.select(*keys, "_lo", "_w", "_nb", F.explode(F.sequence(F.lit(1), F.col("_nb"))).alias("bin"))
+    all_bins = stats.select(*keys, "_lo", "_hi", "_w", "_nb", F.explode(F.sequence(F.lit(1), F.col("_nb"))).alias("bin"))
     return (
         all_bins.join(counts, [*keys, "bin"], "left")
         .select(
             *keys,
             F.col("bin").cast("int").alias("bin"),
             (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("bin_low"),
-            F.when(F.col("bin") == F.col("_nb"), F.col("_lo") + F.col("_nb") * F.col("_w"))
+            F.when(F.col("bin") == F.col("_nb"), F.col("_hi"))
             .otherwise(F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_high"),
             F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         )

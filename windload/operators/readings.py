@@ -197,7 +197,7 @@ def reading_counts(readings: DataFrame, turbines: DataFrame, spec: TurbineSpec =
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("date_time").isNull()).alias("n_null_time"),
         F.count_if(F.col(POWER) < 0).alias("n_negative"),
-        F.count_if(F.col(POWER) > F.col("rated_kw_used")).alias("n_over_rated"),
+        F.count_if(~F.isnan(POWER) & (F.col(POWER) > F.col("rated_kw_used"))).alias("n_over_rated"),
         F.first("is_registered").alias("is_registered"),
     )
     parsed = F.col("datetime").isNotNull()

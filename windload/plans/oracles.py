@@ -11,8 +11,33 @@ from importlib import resources
 
 # Jobs whose statement reads another job's result, with the names it uses.
 USES = {
+    "parse_reading_times": ["parsed_readings"],
+    "validate_readings": ["parsed_readings"],
+    "late_arrivals": ["parsed_readings"],
+    "duplicate_readings": ["parsed_readings"],
+    "reading_counts": ["parsed_readings"],
+    "turbine_time_bounds": ["parsed_readings"],
+    "turbine_time_grid": ["turbine_time_bounds"],
+    "densify_readings": ["turbine_time_grid", "current_readings"],
+    "impute_median_measures": ["current_readings"],
+    "wind_power_density_10min": ["current_readings"],
+    "power_outliers": ["current_readings"],
+    "power_curve_deviation": ["current_readings"],
+    "turbine_data_availability": ["current_readings"],
+    "first_readings_per_turbine": ["current_readings"],
+    "sorted_readings": ["current_readings"],
+    "neighbor_readings": ["current_readings"],
+    "neighbor_interpolation": ["neighbor_readings"],
+    "gap_runs": ["densify_readings"],
+    "silver_fill_counts": ["parsed_readings", "build_silver"],
     "build_gold": ["build_silver"],
-    "build_gold_operating": ["build_silver"],
+    "build_gold_operating": ["build_gold"],
+    "site_hourly_energy": ["build_gold"],
+    "turbine_monthly_capacity_factor": ["build_gold"],
+    "train_test_split_hours": ["build_gold"],
+    "linear_power_model": ["train_test_split_hours"],
+    "linear_test_predictions": ["train_test_split_hours", "linear_power_model"],
+    "linear_model_metrics": ["linear_test_predictions"],
 }
 
 
