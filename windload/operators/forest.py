@@ -135,11 +135,14 @@ def fit_forest(
     inside each group, so a fit repeats whatever the partitioning.
     """
     rows = train.select("turbine_id", F.unix_micros(time).alias("_t"), "feature", "label")
+    # Fitting costs far more than the rows weigh, so the turbines are spread
+    # over a fixed number of tasks rather than coalesced by size.
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def fit(keys, pdf):
         return _steps_for_group(keys, pdf, n_trees, max_depth, max_bins, seed)
 
-    return rows.groupBy("turbine_id").applyInPandas(fit, STEP_SCHEMA)
+    return rows.repartition(parts, "turbine_id").groupBy("turbine_id").applyInPandas(fit, STEP_SCHEMA)
 
 
 def predict_forest(rows: DataFrame, steps: DataFrame, x: str = "feature") -> DataFrame:

@@ -134,18 +134,25 @@ def column_medians(df: DataFrame, keys: Sequence[str], measures: Sequence[str] =
         *keys,
         F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])).alias("_m"),
     ).select(*keys, "_m.measure", "_m.value")
-    med = lower_quantiles(long, [*keys, "measure"], "value", {"median": 0.5})
+    med = lower_quantiles(long, [*keys, "measure"], "value", {"median": 0.5}, accuracy=2000)
     return med.groupBy(*keys).pivot("measure", list(measures)).agg(F.first("median"))
 
 
-def impute_median(df: DataFrame, keys: Sequence[str] = ("turbine_id",), measures: Sequence[str] = MEASURES) -> DataFrame:
+def impute_median(
+    df: DataFrame,
+    keys: Sequence[str] = ("turbine_id",),
+    measures: Sequence[str] = MEASURES,
+    values: DataFrame | None = None,
+) -> DataFrame:
     """Null and NaN measures become the key's lower median of that column.
 
-    Columns are filled independently; a column with no value for the key stays
-    null, and known values never change.
+    Medians are taken over values (default: df itself), which must hold the
+    same known values per key as df. Columns are filled independently; a
+    column with no value for the key stays null, and known values never change.
     """
     keys = list(keys)
-    med = column_medians(df, keys, measures).select(*keys, *[F.col(m).alias(f"_med_{m}") for m in measures])
+    source = df if values is None else values
+    med = column_medians(source, keys, measures).select(*keys, *[F.col(m).alias(f"_med_{m}") for m in measures])
     out = df.join(med, keys, "left")
     for m in measures:
         out = out.withColumn(m, F.coalesce(nan_to_null(m), F.col(f"_med_{m}")))

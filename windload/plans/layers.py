@@ -47,6 +47,7 @@ def build_silver(
     include_end: bool = False,
     spec: TurbineSpec = DEFAULT_SPEC,
     time_column: str = "date_time",
+    materialize: bool = True,
 ) -> DataFrame:
     """Clean readings on a gap-free grid with filled measures.
 
@@ -55,19 +56,44 @@ def build_silver(
     include_end), empty slots marked is_gap, then every missing measure filled:
     "median" with the turbine's lower median of the column, "linear" on the
     line between neighbours first and the median for the ends.
+
+    The current readings feed the bounds, the grid join and the medians; with
+    materialize they are written once to the shared checkpoint folder, so the
+    raw table is scanned and de-duplicated once and a lost executor does not
+    send the job back to the raw scan.
     """
     keys = list(keys)
     if time_column != "date_time":
         readings = readings.withColumnRenamed(time_column, "date_time")
     cur = clean_current(readings, turbines, spec).select(*keys, "datetime", *MEASURES)
+    if materialize:
+        cur = cur.checkpoint()
     bounds = time_bounds(cur.withColumn("epoch", epoch_seconds("datetime")), keys)
     grid = time_grid(bounds, keys, spec.step_s, include_end)
     dense = densify(grid, cur, keys)
     if fill == "linear":
         dense = fill_linear(dense, keys)
-    elif fill != "median":
+        return impute_median(dense, keys).select(*keys, *SILVER_COLUMNS)
+    if fill != "median":
         raise ValueError(f"unknown fill {fill!r}")
-    return impute_median(dense, keys).select(*keys, *SILVER_COLUMNS)
+    # The readings that find a slot, found from the per-turbine bounds alone, so
+    # the medians need no second pass over the grid join.
+    placed = placed_readings(cur, bounds, keys, spec.step_s, include_end)
+    return impute_median(dense, keys, values=placed).select(*keys, *SILVER_COLUMNS)
+
+
+def placed_readings(
+    cur: DataFrame, bounds: DataFrame, keys: Sequence[str], step_s: int, include_end: bool = False
+) -> DataFrame:
+    """Current readings whose time is a slot of their series' grid."""
+    e = epoch_seconds("datetime")
+    before_end = (e <= F.col("last_epoch")) if include_end else (e < F.col("last_epoch"))
+    on_grid = F.pmod(e - F.col("first_epoch"), F.lit(step_s)) == 0
+    return (
+        cur.join(bounds.select(*keys, "first_epoch", "last_epoch"), list(keys))
+        .where(on_grid & before_end)
+        .select(*keys, *MEASURES)
+    )
 
 
 def build_gold(
