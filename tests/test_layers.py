@@ -13,3 +13,5 @@ def test_refresh_twice_is_idempotent(spark, scratch):
     assert second.counts == first.counts == {"bronze": 7, "silver": 8, "gold": 2}
     assert sorted(tuple(r) for r in scan_table(spark, scratch, "wf_test", "gold").collect()) == gold_a
     assert spark.table("wf_test.silver").count() == 8
+    counts = {r.layer: r.n_rows for r in scan_table(spark, scratch, "wf_test", "layer_counts").collect()}
+    assert counts == {"bronze": 7, "silver": 8, "gold": 2}

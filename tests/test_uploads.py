@@ -53,6 +53,8 @@ def _uploads(spark):
          _zip([("d1.csv", "\ufeff" + GOOD.replace("Date/Time", '"Date/Time"') + "02 03 2024 00:00,1,2,3,4\r\n"),
                ("d2.csv", "Date/Time,Wind Speed (m/s),Wind_Speed (m/s),LV ActivePower (kW),Theoretical Power Curve (KWh),Wind Direction (°)\n01 03 2024 00:00,1,1,1,1,1\n")])),
         (3, "c.csv", 8, AT, "text/csv", "Date/Time,Wind  Speed (m/s),LV ActivePower (kW),Theoretical Power Curve (KWh),Wind Direction (°)\n01 03 2024 00:00,1,1,1,1\n", None),
+        # Made-up corrupt archive bytes.
+        (4, "d.zip", 8, AT, "application/zip", None, b"PK\x03\x04 not a zip"),
     ]
     return spark.createDataFrame(rows, UPLOAD_SCHEMA)
 
@@ -64,7 +66,8 @@ def test_rows_and_quarantine(spark):
     assert [(r.upload_id, r.member, r.row_no) for r in rows] == [(1, None, 1), (1, None, 2), (2, "d1.csv", 1)]
     assert rows[0].lv_activepower_kw == 10.5 and rows[0].datetime == "01 03 2024 00:00"
     assert rows[1].lv_activepower_kw is None and rows[1].wind_speed_ms is None and rows[1].wind_direction == 2.0
-    rejected = {(r.upload_id, r.member): r.reason for r in up.rejected_members(layout).collect()}
+    rejected = {(r.upload_id, r.member): r.reason for r in up.rejected_members(layout, _uploads(spark)).collect()}
+    assert rejected[(4, None)] == "unreadable_file"
     assert rejected[(2, "d2.csv")] == "repeated_column"
     assert rejected[(3, None)].startswith("missing_column")
 

@@ -620,7 +620,7 @@ def ingest_upload_files(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     records, layout = _upload_parts(spark, folder)
     root = job_folder(spark, "uploads")
-    publish_table(up.rejected_members(layout), root, "windfarm", "upload_quarantine")
+    publish_table(up.rejected_members(layout, tables.uploads(spark, folder)), root, "windfarm", "upload_quarantine")
     rows = up.upload_rows(records, layout).drop("uploaded_at")
     return publish_table(rows, root, "windfarm", "upload_bronze")
 

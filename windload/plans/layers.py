@@ -154,11 +154,15 @@ def refresh_layers(
 
     Each publish replaces its table, so a run stopped anywhere and started
     again, or a second run over unchanged input, leaves every layer as one
-    clean run would. Counts read the stored tables.
+    clean run would. Row counts are read from the stored tables and published
+    as the layer_counts table, one row per layer.
     """
     bronze = publish_table(build_bronze(readings), root, database, "bronze")
     silver_in = bronze.withColumnRenamed("datetime", "date_time")
     silver = publish_table(build_silver(silver_in, turbines, keys, spec=spec), root, database, "silver")
     gold = publish_table(build_gold(silver, keys, operating_only, spec), root, database, "gold")
     counts = {name: t.count() for name, t in (("bronze", bronze), ("silver", silver), ("gold", gold))}
+    spark = readings.sparkSession
+    report = spark.createDataFrame(list(counts.items()), "layer string, n_rows long")
+    publish_table(report, root, database, "layer_counts")
     return LayerRun(bronze, silver, gold, counts)

@@ -155,9 +155,16 @@ def upload_rows(records: DataFrame, layout: DataFrame, required=UPLOAD_COLUMNS)
     )
 
 
-def rejected_members(layout: DataFrame) -> DataFrame:
-    """Members quarantined with their reason."""
-    return layout.where(F.col("reason").isNotNull()).select("upload_id", "member", "reason")
+def rejected_members(layout: DataFrame, uploads: DataFrame | None = None) -> DataFrame:
+    """Members quarantined with their reason, and, given the uploads, files that
+    hold no readable CSV at all (an empty or corrupt archive, no content)."""
+    bad = layout.where(F.col("reason").isNotNull()).select("upload_id", "member", "reason")
+    if uploads is None:
+        return bad
+    unread = uploads.select("upload_id").join(layout.select("upload_id"), "upload_id", "left_anti").select(
+        "upload_id", F.lit(None).cast("string").alias("member"), F.lit("unreadable_file").alias("reason")
+    )
+    return bad.unionByName(unread)
 
 
 def infer_column_types(records: DataFrame, layout: DataFrame) -> DataFrame:
