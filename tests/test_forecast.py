@@ -42,3 +42,21 @@ def test_latest_revision_wins(spark):
     hour = latest[(5, 1704067200)]
     assert hour.doc_id == 6 and hour.wind_speed_ms_hourly_avg is None and hour.n_revisions == 2
     assert latest[(6, 1704067200)].n_revisions == 1
+
+
+def test_speed_unit_conversion(spark):
+    kmh = fc.forecast_hours(_docs(spark), speed_unit="km/h")
+    kept = sorted(r.wind_speed_ms_hourly_avg for r in fc.operating_hours(fc.latest_forecast_hours(kmh)).collect())
+    assert [round(v, 6) for v in kept] == [round(25.0 / 3.6, 6), round(25.1 / 3.6, 6)]
+
+
+def test_forecast_files(spark, scratch):
+    import os
+
+    from windload.sources.files import read_forecast_files
+
+    with open(os.path.join(scratch, "f.json"), "w") as f:
+        f.write(fx.GOLDEN_FORECAST)
+    docs = read_forecast_files(spark, os.path.join(scratch, "*.json"))
+    docs = docs.selectExpr("doc_id", "1L as site_id", "current_timestamp() as requested_at", "body")
+    assert fc.forecast_hours(docs).count() == 5

@@ -86,3 +86,19 @@ def test_inferred_types(spark):
     got = {(r.upload_id, r.member, r.name): r.inferred_type for r in types.collect()}
     assert got[(2, "d1.csv", "datetime")] == "string"
     assert got[(2, "d1.csv", "lv_activepower_kw")] == "int"
+
+
+def test_landed_zip_and_csv_files(spark, scratch):
+    import os
+
+    from windload.sources.files import normalize_headers, scan_csv, scan_zipped_csv
+
+    with open(os.path.join(scratch, "a.zip"), "wb") as f:
+        f.write(_zip([("m1.csv", GOOD + "01 03 2024 00:00,1,2,3,4\n"), ("m2.csv", GOOD + "02 03 2024 00:00,5,6,7,8\n")]))
+    with open(os.path.join(scratch, "b.csv"), "w", encoding="utf-8") as f:
+        f.write(GOOD + '03 03 2024 00:00,9,10,11,12\n')
+    rows = scan_zipped_csv(spark, os.path.join(scratch, "*.*"))
+    assert sorted(r.lv_activepower_kw for r in rows.collect()) == [1.0, 5.0, 9.0]
+    plain = normalize_headers(scan_csv(spark, os.path.join(scratch, "b.csv")))
+    assert plain.columns == ["datetime", "lv_activepower_kw", "wind_speed_ms", "theoretical_power_curve_kwh", "wind_direction"]
+    assert dict(plain.dtypes)["lv_activepower_kw"] == "int"

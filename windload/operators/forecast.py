@@ -40,13 +40,19 @@ def document_summary(docs: DataFrame) -> DataFrame:
     )
 
 
-def forecast_hours(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+# Factors from a forecast speed unit to metres per second.
+SPEED_UNITS = {"m/s": 1.0, "km/h": 1 / 3.6, "mph": 0.44704, "kn": 1852 / 3600}
+
+
+def forecast_hours(docs: DataFrame, extra: tuple[str, ...] = (), speed_unit: str = "m/s") -> DataFrame:
     """One row per hour of every valid document, with day and hour positions.
 
     timestamp is the hour's datetimeEpoch; wind_speed_ms_hourly_avg its
-    windspeed as a double (integers widen), null when absent. No unit
-    conversion is applied.
+    windspeed as a double (integers widen), null when absent, converted from
+    speed_unit to m/s (no conversion by default, since documents do not state
+    their unit).
     """
+    factor = SPEED_UNITS[speed_unit]
     days = parse_documents(docs).where(F.col("_days").isNotNull())
     per_day = days.select(*DOC_COLUMNS, *extra, F.posexplode("_days").alias("day_index", "_day"))
     per_hour = per_day.select(
@@ -58,7 +64,8 @@ def forecast_hours(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         F.col("day_index").cast("int"),
         F.col("hour_index").cast("int"),
         F.try_variant_get("_h", "$.datetimeEpoch", "bigint").alias("timestamp"),
-        F.try_variant_get("_h", "$.windspeed", "double").alias("wind_speed_ms_hourly_avg"),
+        (F.try_variant_get("_h", "$.windspeed", "double") * F.lit(factor) if factor != 1.0
+         else F.try_variant_get("_h", "$.windspeed", "double")).alias("wind_speed_ms_hourly_avg"),
         *extra,
     )
 

@@ -93,6 +93,32 @@ def clamp_power(readings: DataFrame, turbines: DataFrame, spec: TurbineSpec = DE
     return df.withColumn(POWER, clamp_expr(POWER, "rated_kw_used"))
 
 
+def floor_power(df: DataFrame, floor: float = 0.0, column: str = POWER) -> DataFrame:
+    """Power below floor becomes floor; the row stays, null stays null, NaN becomes null."""
+    p = F.when(~F.isnan(column), F.col(column))
+    return df.withColumn(column, F.when(p < floor, F.lit(floor)).otherwise(p))
+
+
+def cap_power(df: DataFrame, rated_kw: float | str = DEFAULT_SPEC.rated_kw, column: str = POWER) -> DataFrame:
+    """Power above the rating (a number or a column name) becomes the rating; NaN becomes null."""
+    rated = F.col(rated_kw) if isinstance(rated_kw, str) else F.lit(float(rated_kw))
+    p = F.when(~F.isnan(column), F.col(column))
+    return df.withColumn(column, F.when(p > rated, rated).otherwise(p))
+
+
+def count_readings(df: DataFrame, condition=None, keys=()) -> DataFrame:
+    """All rows, or rows meeting a condition, per key (one row when no keys)."""
+    n = F.count(F.lit(1)) if condition is None else F.count_if(condition)
+    grouped = df.groupBy(*keys) if keys else df.groupBy()
+    return grouped.agg(n.alias("n_readings"))
+
+
+def project_columns(df: DataFrame, mapping: dict) -> DataFrame:
+    """Keeps, copies and renames columns: each output name maps to a source column
+    name or a Column; columns not named are dropped."""
+    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in mapping.items()])
+
+
 def zero_below_cut_in(readings: DataFrame, turbines: DataFrame, spec: TurbineSpec = DEFAULT_SPEC) -> DataFrame:
     """Power becomes 0 where wind is below the turbine's cut-in speed."""
     df = with_turbine_limits(readings, turbines, spec)
