@@ -6,15 +6,17 @@ would hold a whole group in one task, so a group holding a third of all rows
 would stall the job. Instead:
 
 1. One aggregation builds a mergeable quantile sketch per group
-   (percentile_approx, rank error at most n/accuracy) and counts n. Partial
-   aggregation merges sketches before the shuffle.
-2. The sketch gives a narrow value band [lo, hi] that must hold the target.
-   A second aggregation counts the values below lo and counts each distinct
-   value inside the band, keyed by (group, value), so it spreads over tasks.
-3. A running sum over the band's distinct values (a few thousandths of the
-   group, fewer with ties) finds the exact ceil(p*n)-th value.
-4. A group whose target falls outside its band (never, if the sketch keeps
-   its guarantee) is answered from the counts of all its distinct values.
+   (percentile_approx with relative error e = 1/accuracy) and counts n.
+   Partial aggregation merges sketches before the shuffle.
+2. Spark guarantees the sketch's answer for p has a rank within
+   [floor((p - e)n), ceil((p + e)n)]. So the answers for p - 3e and p + 3e
+   bound a value band that holds the ceil(p*n)-th value whenever n >= 2/e;
+   smaller groups use their whole range [min, max].
+3. A second aggregation counts the values below the band and each distinct
+   value inside it, keyed by (group, value), so it spreads over tasks.
+4. A running sum over the band's distinct values (a few thousandths of a
+   large group, fewer with ties) finds the exact value. Should the band ever
+   miss, the query fails rather than return a wrong value.
 """
 
 from __future__ import annotations
@@ -51,12 +53,14 @@ def lower_quantiles(
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
     )
+    small = F.col("_n") < 2 * accuracy
     bounds = [
         F.struct(
             F.lit(name).alias("name"),
             F.greatest(F.ceil(F.lit(probs[name]) * F.col("_n")), F.lit(1)).cast("long").alias("k"),
-            (F.col("_min") if lo_p[i] == 0.0 else F.col("_q")[i]).alias("lo"),
-            (F.col("_max") if hi_p[i] == 1.0 else F.col("_q")[len(names) + i]).alias("hi"),
+            (F.col("_min") if lo_p[i] == 0.0 else F.when(small, F.col("_min")).otherwise(F.col("_q")[i])).alias("lo"),
+            (F.col("_max") if hi_p[i] == 1.0
+             else F.when(small, F.col("_max")).otherwise(F.col("_q")[len(names) + i])).alias("hi"),
         )
         for i, name in enumerate(names)
     ]
@@ -67,28 +71,7 @@ def lower_quantiles(
     # values below the band count under a null bucket.
     marked = vals.join(targets, keys).where(F.col("_v") <= F.col("hi"))
     bucket = F.when(F.col("_v") >= F.col("lo"), F.col("_v"))
-    checked = _pick(marked.withColumn("_b", bucket), keys, targets)
-    carried = [*keys, "_n", "_min", "_max", "name"]
-    good = checked.where("_ok").select(*carried, "_ans")
-    # Where the band missed, count every distinct value of the group instead.
-    missed = checked.where(~F.col("_ok")).select(*carried, "k")
-    exact = _pick(vals.join(missed, keys).withColumn("_b", F.col("_v")), keys, missed)
-    answers = good.unionByName(exact.select(*carried, "_ans"))
-    return (
-        answers.groupBy(*keys, F.col("_n").alias("n"), F.col("_min").alias("min"), F.col("_max").alias("max"))
-        .pivot("name", names)
-        .agg(F.first("_ans"))
-        .select(*keys, "n", "min", "max", *names)
-    )
-
-
-def _pick(marked: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
-    """The k-th smallest value per (group, name) from bucketed rows.
-
-    marked holds one row per value with _b its bucket: the value itself, or
-    null for values known to lie below every candidate.
-    """
-    counts = marked.groupBy(*keys, "name", "k", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    counts = marked.groupBy(*keys, "name", "k", bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys, "name").orderBy(F.col("_b").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -99,9 +82,17 @@ def _pick(marked: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
         .agg(F.min("_b").alias("_ans"))
     )
     below = ranked.where(F.col("_b").isNull()).select(*keys, "name", F.col("_c").alias("_below"))
-    return (
+    checked = (
         targets.join(picked, [*keys, "name"], "left")
         .join(below, [*keys, "name"], "left")
         .withColumn("_below", F.coalesce("_below", F.lit(0)))
-        .withColumn("_ok", F.col("_ans").isNotNull() & (F.col("_below") < F.col("k")))
+    )
+    ok = F.col("_ans").isNotNull() & (F.col("_below") < F.col("k"))
+    answer = F.when(ok, F.col("_ans")).otherwise(F.raise_error(F.lit("quantile band missed its target")))
+    return (
+        checked.withColumn("_ans", answer)
+        .groupBy(*keys, F.col("_n").alias("n"), F.col("_min").alias("min"), F.col("_max").alias("max"))
+        .pivot("name", names)
+        .agg(F.first("_ans"))
+        .select(*keys, "n", "min", "max", *names)
     )
