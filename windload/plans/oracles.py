@@ -38,6 +38,17 @@ USES = {
     "linear_power_model": ["train_test_split_hours"],
     "linear_test_predictions": ["train_test_split_hours", "linear_power_model"],
     "linear_model_metrics": ["linear_test_predictions"],
+    "fleet_linear_power_model": ["train_test_split_hours"],
+    "compare_to_theoretical": ["build_silver", "build_gold", "linear_power_model"],
+    "wind_power_density_hourly": ["build_gold"],
+    "forecast_documents": ["forecast_days"],
+    "forecast_hours": ["forecast_days"],
+    "latest_forecast_hours": ["forecast_hours"],
+    "forecast_operating_hours": ["latest_forecast_hours"],
+    "score_forecast_linear": ["forecast_operating_hours", "linear_power_model"],
+    "forecast_site_daily_energy": ["score_forecast_linear"],
+    "forecast_wind_error": ["latest_forecast_hours", "build_gold"],
+    "forecast_wind_histogram": ["forecast_hours"],
 }
 
 
