@@ -103,3 +103,32 @@ def test_first_readings(spark):
     firsts = sorted(r.datetime for r in out if r.turbine_id == 1)
     assert firsts == sorted(r.datetime for r in df.where("turbine_id = 1").orderBy("datetime").limit(10).collect())
     assert [r["rank"] for r in out if r.turbine_id == 2] == [1]
+
+
+def test_stuck_runs_match_python(spark):
+    rng = random.Random(9)
+    rows = []
+    for k in range(2):
+        t = 1_700_000_000
+        v = 5.0
+        for _ in range(800):
+            t += 600 * rng.choice([1, 1, 1, 1, 2])
+            if rng.random() < 0.3:
+                v = round(rng.uniform(0, 10), 1)
+            rows.append((k, t, None if rng.random() < 0.02 else v))
+    df = spark.createDataFrame(rows, "turbine_id int, e long, wind_speed_ms double").select(
+        "turbine_id", F.timestamp_seconds("e").alias("datetime"), "wind_speed_ms"
+    )
+    got = sorted(tuple(r) for r in ts.stuck_runs(df, min_readings=3).collect())
+    want = []
+    for k in range(2):
+        pts = [(t, v) for kk, t, v in rows if kk == k and v is not None]
+        run = [pts[0]]
+        for t, v in pts[1:] + [(None, None)]:
+            if t is not None and t == run[-1][0] + 600 and v == run[-1][1]:
+                run.append((t, v))
+                continue
+            if len(run) >= 3:
+                want.append((k, run[0][0], run[-1][0], len(run), run[0][1]))
+            run = [(t, v)]
+    assert got == sorted(want)

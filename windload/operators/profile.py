@@ -174,3 +174,23 @@ def flag_outliers(df: DataFrame, keys: Sequence[str] = ("turbine_id",), column:
         .withColumn("high_fence", F.col("q3") + k * iqr)
     )
     return fenced.where((F.col(column) < F.col("low_fence")) | (F.col(column) > F.col("high_fence")))
+
+
+def empirical_power_curve(
+    df: DataFrame,
+    keys: Sequence[str] = ("turbine_id",),
+    wind: str = WIND,
+    power: str = POWER,
+    bin_ms: float = 0.5,
+) -> DataFrame:
+    """Per key and wind bin of width bin_ms: reading count and exact lower median,
+    quartiles and mean of power — the turbine's measured power curve."""
+    keys = list(keys)
+    binned = df.where(~is_missing(wind) & ~is_missing(power)).withColumn(
+        "wind_bin", (F.floor(F.col(wind) / bin_ms) * bin_ms)
+    )
+    q = lower_quantiles(binned, [*keys, "wind_bin"], power, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    mean = binned.groupBy(*keys, "wind_bin").agg(F.avg(power).alias("mean_power"))
+    return q.join(mean, [*keys, "wind_bin"]).select(
+        *keys, "wind_bin", "n", "q1", F.col("median").alias("median_power"), "q3", "mean_power"
+    )

@@ -252,3 +252,32 @@ def first_readings(current: DataFrame, keys: Sequence[str] = ("turbine_id",), ts
 def sort_readings(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Global ascending order by the given columns (a range-partitioned sort)."""
     return df.orderBy(*by)
+
+
+def stuck_runs(
+    current: DataFrame,
+    keys: Sequence[str] = ("turbine_id",),
+    column: str = "wind_speed_ms",
+    step_s: int = 600,
+    min_readings: int = 6,
+) -> DataFrame:
+    """Runs of readings at consecutive slots repeating one value: a stuck sensor.
+
+    A run is a maximal sequence of readings step_s apart holding the same
+    non-null, non-NaN value. Runs of at least min_readings are returned with
+    their first and last epoch second, length and value.
+    """
+    keys = list(keys)
+    df = current.select(*keys, epoch_seconds("datetime").alias("epoch"), nan_to_null(column).alias("_v"))
+    df = df.where(F.col("_v").isNotNull())
+    prev = F.struct(F.col("epoch").alias("t"), F.col("_v").alias("v"))
+    df = neighbor_values(df, keys, "epoch", {"_prev": prev}, "previous")
+    continues = (F.col("_prev.t") == F.col("epoch") - step_s) & (F.col("_prev.v") == F.col("_v"))
+    df = df.withColumn("_start", F.when(~F.coalesce(continues, F.lit(False)), F.col("epoch")))
+    df = neighbor_values(df, keys, "epoch", {"run_start": F.col("_start")}, "previous", inclusive=True)
+    return (
+        df.groupBy(*keys, "run_start")
+        .agg(F.max("epoch").alias("run_end"), F.count(F.lit(1)).alias("n_readings"), F.first("_v").alias("value"))
+        .where(F.col("n_readings") >= min_readings)
+        .select(*keys, "run_start", "run_end", "n_readings", F.col("value").alias(column))
+    )

@@ -714,3 +714,20 @@ def ingest_forecast_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast documents landed once each as a table of hours; invalid ones quarantined."""
     _start(spark)
     return fp.ingest_documents(tables.forecast_docs(spark, folder), job_folder(spark, "forecasts"))
+
+
+# Sensor and curve checks ----------------------------------------------------------------
+
+
+def stuck_wind_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour-long or longer runs of one repeated wind speed at consecutive slots, per turbine."""
+    _start(spark)
+    return ts.stuck_runs(_current(spark, folder))
+
+
+def empirical_power_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured power curve per turbine: median and quartiles of clamped power per
+    0.5 m/s wind bin over readings in the 3 to 25 m/s operating range."""
+    _start(spark)
+    cur = layers.clean_current(tables.readings(spark, folder), tables.turbines(spark, folder))
+    return pf.empirical_power_curve(rd.operating_range(cur))

@@ -49,6 +49,8 @@ USES = {
     "forecast_site_daily_energy": ["score_forecast_linear"],
     "forecast_wind_error": ["latest_forecast_hours", "build_gold"],
     "forecast_wind_histogram": ["forecast_hours"],
+    "stuck_wind_runs": ["current_readings"],
+    "empirical_power_curve": ["current_readings"],
 }
 
 
