@@ -60,3 +60,15 @@ def test_forecast_files(spark, scratch):
     docs = read_forecast_files(spark, os.path.join(scratch, "*.json"))
     docs = docs.selectExpr("doc_id", "1L as site_id", "current_timestamp() as requested_at", "body")
     assert fc.forecast_hours(docs).count() == 5
+
+
+def test_landing_skips_documents_already_landed(spark, scratch):
+    from windload.plans.forecasts import ingest_documents
+    from windload.sources.catalog import scan_appended
+
+    first = ingest_documents(_docs(spark), scratch).count()
+    assert first == 5
+    again = ingest_documents(_docs(spark), scratch).count()
+    assert again == first
+    quarantined = sorted(r.doc_id for r in scan_appended(spark, scratch, "windfarm", "forecast_quarantine").collect())
+    assert quarantined == [2, 3, 4]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from windload.operators import readings as rd
+from windload.sources.catalog import read_latest
 from windload.streaming import forecasts as sf
 from windload.streaming import readings as sr
 
@@ -97,6 +98,6 @@ def test_latest_upsert_ignores_arrival_order(spark, scratch):
     sf.run_latest_upsert(src, table, ck).awaitTermination()
     _land(spark, landing, "d1", [(1, 1, early, "a.json", "metric", body(3))], fx.DOC_SCHEMA)
     sf.run_latest_upsert(src, table, ck).awaitTermination()
-    rows = spark.read.parquet(table).collect()
+    rows = read_latest(spark, table).collect()
     assert [(r.doc_id, r.wind_speed_ms_hourly_avg) for r in rows] == [(2, 8.0)]
-    assert spark.read.parquet(table).where(F.col("day").isNull()).count() == 0
+    assert read_latest(spark, table).where(F.col("day").isNull()).count() == 0

@@ -25,6 +25,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windload.sources.catalog import read_latest, write_version
+
 # The per-group code is shipped with each task, so executors need no copy of
 # this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -153,14 +155,18 @@ def predict_forest(rows: DataFrame, steps: DataFrame, x: str = "feature") -> Dat
     return rows.join(s, cond).drop("_tid", "_lo", "_hi")
 
 
-def save_model(model: DataFrame, path: str) -> None:
-    """Store a model table (forest steps or line coefficients) at path, replacing it."""
-    model.write.mode("overwrite").parquet(path)
+def save_model(model: DataFrame, folder: str) -> str:
+    """Store a model table (forest steps or line coefficients) as the newest version
+    in folder; earlier versions stay. Returns the version's location."""
+    return write_version(model, folder)
 
 
-def load_model(spark: SparkSession, path: str) -> DataFrame:
-    """Load a stored model table for scoring, without refitting."""
-    return spark.read.parquet(path)
+def load_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the newest stored version of a model table for scoring, without refitting."""
+    model = read_latest(spark, folder)
+    if model is None:
+        raise ValueError(f"no model stored in {folder}")
+    return model
 
 
 def distinct_predictions(steps: DataFrame, keys: Sequence[str] = ("turbine_id",)) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windload.operators.forecast import forecast_hours, parse_documents
-from windload.sources.catalog import append_table, scan_table, table_exists
+from windload.sources.catalog import append_table, scan_appended
 
 
 def ingest_documents(docs: DataFrame, root: str, database: str = "windfarm") -> DataFrame:
@@ -20,8 +20,9 @@ def ingest_documents(docs: DataFrame, root: str, database: str = "windfarm") ->
     spark = docs.sparkSession
     seen = []
     for name in ("forecast_hours", "forecast_quarantine"):
-        if table_exists(spark, root, database, name):
-            seen.append(scan_table(spark, root, database, name).select("doc_id"))
+        landed = scan_appended(spark, root, database, name)
+        if landed is not None:
+            seen.append(landed.select("doc_id"))
     new = docs
     for s in seen:
         new = new.join(s.distinct(), "doc_id", "left_anti")
@@ -34,4 +35,4 @@ def ingest_documents(docs: DataFrame, root: str, database: str = "windfarm") ->
     hours = forecast_hours(new, extra=("file_name", "unit_group"))
     append_table(hours, root, database, "forecast_hours")
     append_table(bad, root, database, "forecast_quarantine")
-    return scan_table(spark, root, database, "forecast_hours")
+    return scan_appended(spark, root, database, "forecast_hours")

@@ -27,7 +27,7 @@ from windload.plans import layers, training
 from windload.session import job_folder, use_utc
 from windload.sources import tables
 from windload.sources import uploads as up
-from windload.sources.catalog import publish_table
+from windload.sources.catalog import publish_table, read_latest
 from windload.spec import MEASURES, POWER, WIND
 from windload.streaming import forecasts as sf
 from windload.streaming import readings as sr
@@ -653,7 +653,7 @@ def merge_uploads_into_bronze(spark: SparkSession, folder: str) -> DataFrame:
                                                          F.lit("readings").alias("source")),
                           root, "windfarm", "reading_store")
     merged = mg.merge_uploads(store, _upload_current(spark, folder))
-    return publish_table(merged, root, "windfarm", "reading_store", reads_itself=True)
+    return publish_table(merged, root, "windfarm", "reading_store")
 
 
 # Streams and incremental landing ------------------------------------------------------
@@ -707,7 +707,7 @@ def upsert_latest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     root = job_folder(spark, "stream-latest")
     q = sf.run_latest_upsert(tables.stream_table(spark, folder, "forecast_docs"), f"{root}/latest", f"{root}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/latest").drop("day")
+    return read_latest(spark, f"{root}/latest").drop("day")
 
 
 def ingest_forecast_documents(spark: SparkSession, folder: str) -> DataFrame:

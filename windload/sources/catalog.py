@@ -1,18 +1,28 @@
 """Publishing and reading stored layers.
 
-A layer is a Parquet table at <root>/<database>.db/<name>, registered in the
-session catalog under database.name. Publishing replaces the rows and the
-schema, so running a stage twice leaves the same table as running it once.
-Tables are bound to their location rather than to one session's catalog, so a
-restarted job in a new session finds what an earlier one wrote.
+A table lives in a folder <root>/<database>.db/<name>. Each publish writes a
+complete new version into a fresh subfolder, then appends one row naming it
+to the folder's manifest (_versions); readers take the newest version the
+manifest names. So a publish replaces the table's rows and schema as one
+step, a publish stopped part-way leaves the previous version in place, and no
+earlier version is ever deleted (retention is left to the operator). The
+table is also registered in the session catalog as database.name.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MANIFEST = "_versions"
+MANIFEST_SCHEMA = "location string, format string, published_at timestamp"
 
 
-def table_location(root: str, database: str, name: str) -> str:
+def table_folder(root: str, database: str, name: str) -> str:
     return f"{root.rstrip('/')}/{database}.db/{name}"
 
 
@@ -22,9 +32,32 @@ def ensure_database(spark: SparkSession, root: str, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def _register(spark: SparkSession, database: str, name: str, location: str, fmt: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{database}`.`{name}` USING {fmt} LOCATION '{location}'")
+def write_version(df: DataFrame, folder: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> str:
+    """Write df as a new version under folder and record it; returns its location."""
+    stamp = dt.datetime.now(dt.timezone.utc)
+    location = f"{folder.rstrip('/')}/v{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(location)
+    entry = df.sparkSession.createDataFrame([(location, fmt, stamp)], MANIFEST_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{folder.rstrip('/')}/{MANIFEST}")
+    return location
+
+
+def latest_version(spark: SparkSession, folder: str) -> tuple[str, str] | None:
+    """(location, format) of the newest recorded version under folder, or None."""
+    try:
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder.rstrip('/')}/{MANIFEST}")
+        newest = manifest.orderBy(F.col("published_at").desc(), F.col("location").desc()).limit(1).collect()
+    except AnalysisException:
+        return None
+    return (newest[0].location, newest[0].format) if newest else None
+
+
+def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
+    found = latest_version(spark, folder)
+    return None if found is None else spark.read.format(found[1]).load(found[0])
 
 
 def publish_table(
@@ -34,47 +67,49 @@ def publish_table(
     name: str,
     fmt: str = "parquet",
     partition_by: tuple[str, ...] = (),
-    reads_itself: bool = False,
 ) -> DataFrame:
-    """Replace the table's rows and schema with df and return the stored table.
-
-    When df reads the table it replaces (reads_itself), its rows are first
-    materialised with a reliable checkpoint in the shared folder, so the
-    overwrite never deletes files it is still reading.
-    """
+    """Replace the table's rows and schema with df and return the stored table."""
     spark = df.sparkSession
-    if reads_itself:
-        df = df.checkpoint(eager=True)
     ensure_database(spark, root, database)
-    location = table_location(root, database, name)
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
-    _register(spark, database, name, location, fmt)
-    spark.catalog.refreshByPath(location)
+    location = write_version(df, table_folder(root, database, name), fmt, partition_by)
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    spark.sql(f"CREATE TABLE `{database}`.`{name}` USING {fmt} LOCATION '{location}'")
     return spark.read.format(fmt).load(location)
 
 
+def scan_table(spark: SparkSession, root: str, database: str, name: str) -> DataFrame:
+    """Read the newest published version of a stored layer."""
+    df = read_latest(spark, table_folder(root, database, name))
+    if df is None:
+        raise ValueError(f"table {database}.{name} has not been published under {root}")
+    return df
+
+
+def table_exists(spark: SparkSession, root: str, database: str, name: str) -> bool:
+    return latest_version(spark, table_folder(root, database, name)) is not None
+
+
+def append_location(root: str, database: str, name: str) -> str:
+    return f"{table_folder(root, database, name)}/appended"
+
+
 def append_table(df: DataFrame, root: str, database: str, name: str, fmt: str = "parquet") -> None:
-    """Append df's rows to the table, creating it if absent."""
+    """Append df's rows to an append-only table, creating it if absent.
+
+    Each append is one committed write: it lands whole or not at all.
+    """
     spark = df.sparkSession
     ensure_database(spark, root, database)
-    location = table_location(root, database, name)
+    location = append_location(root, database, name)
     df.write.mode("append").format(fmt).save(location)
-    _register(spark, database, name, location, fmt)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING {fmt} LOCATION '{location}'")
 
 
-def scan_table(spark: SparkSession, root: str, database: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored layer by its location."""
-    return spark.read.format(fmt).load(table_location(root, database, name))
-
-
-def table_exists(spark: SparkSession, root: str, database: str, name: str) -> bool:
-    """True when the table has a completed write at its location."""
-    location = table_location(root, database, name)
+def scan_appended(spark: SparkSession, root: str, database: str, name: str, fmt: str = "parquet") -> DataFrame | None:
+    """An append-only table's rows, or None before its first append."""
     try:
-        spark.read.format("parquet").load(location).schema
-    except Exception:
-        return False
-    return True
+        df = spark.read.format(fmt).load(append_location(root, database, name))
+        df.schema
+    except AnalysisException:
+        return None
+    return df

@@ -10,6 +10,7 @@ from windload.functions.time import from_epoch, utc_day
 from windload.operators.forecast import fan_out_to_turbines, forecast_hours, latest_forecast_hours
 from windload.operators.model import predict_linear
 from windload.operators.readings import operating_range
+from windload.sources.catalog import read_latest, write_version
 
 SCORED_COLUMNS = ["site_id", "turbine_id", "timestamp", "wind_speed_ms_hourly_avg", "doc_id", "prediction", "requested_at"]
 
@@ -64,36 +65,25 @@ def merge_latest(stored: DataFrame | None, hours: DataFrame) -> DataFrame:
     )
 
 
-def upsert_batch(batch: DataFrame, table_path: str) -> None:
+def upsert_batch(batch: DataFrame, table_folder: str) -> None:
     """Merge one micro-batch of documents into the latest-forecast table.
 
-    The table is partitioned by UTC day of the forecast hour; only the days a
-    batch touches are read, merged and rewritten (dynamic partition
-    overwrite). The merged rows are checkpointed first, so the rewrite never
-    deletes files it is still reading. Replaying a batch gives the same table.
+    The merged table is written as a new version of the table folder (see
+    sources.catalog), so a merge stopped part-way leaves the previous version
+    in place and replaying a batch gives the same rows.
     """
     spark = batch.sparkSession
     hours = forecast_hours(batch.select("doc_id", "site_id", "requested_at", "body"))
-    hours = hours.where(F.col("timestamp").isNotNull()).checkpoint()
+    hours = hours.where(F.col("timestamp").isNotNull())
     if hours.isEmpty():
         return
-    days = hours.select(utc_day(from_epoch("timestamp")).alias("day")).distinct()
-    try:
-        stored = spark.read.parquet(table_path).join(days, "day", "left_semi")
-    except Exception:
-        stored = None
-    merged = merge_latest(stored, hours).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table_path)
-    )
+    write_version(merge_latest(read_latest(spark, table_folder), hours), table_folder)
 
 
-def run_latest_upsert(docs: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the latest-forecast table current by merging each landed batch into it."""
-    writer = docs.writeStream.foreachBatch(lambda b, _: upsert_batch(b, table_path)).option(
+def run_latest_upsert(docs: DataFrame, table_folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the latest-forecast table current by merging each landed batch into it;
+    read it with sources.catalog.read_latest(spark, table_folder)."""
+    writer = docs.writeStream.foreachBatch(lambda b, _: upsert_batch(b, table_folder)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
