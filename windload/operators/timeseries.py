@@ -30,39 +30,50 @@ def neighbor_values(
     direction: str = "previous",
     inclusive: bool = False,
     chunk_s: int = CHUNK_S,
+    after: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """For each row, the nearest non-null value of each expression before or after it.
 
     direction "previous" looks at rows with an earlier ts (or equal, when
-    inclusive), "next" at later ones, within the same keys. Rows are ordered
-    by ts, which must be unique per key. Nulls are skipped, so wrapping a
-    value in a struct with its time finds the adjacent row whatever its value.
+    inclusive), "next" at later ones, within the same keys; expressions in
+    after are looked up in the other direction in the same pass. Rows are
+    ordered by ts, which must be unique per key. Nulls are skipped, so wrapping
+    a value in a struct with its time finds the adjacent row whatever its value.
     """
     keys = list(keys)
-    names = list(exprs)
-    forward = direction == "previous"
-    chunk = F.floor(F.col(ts) / chunk_s)
-    base = df.withColumn("_chunk", chunk)
-    for n in names:
-        base = base.withColumn(f"_x_{n}", exprs[n])
-    order = F.col(ts).asc() if forward else F.col(ts).desc()
+    other = dict(after or {})
+    looks = [(n, e, direction == "previous") for n, e in exprs.items()]
+    looks += [(n, e, direction != "previous") for n, e in other.items()]
+    base = df.withColumn("_chunk", F.floor(F.col(ts) / chunk_s))
+    for n, e, _ in looks:
+        base = base.withColumn(f"_x_{n}", e)
     end = Window.currentRow if inclusive else -1
-    local = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
-    for n in names:
-        base = base.withColumn(f"_l_{n}", F.last(f"_x_{n}", ignorenulls=True).over(local))
-    pick = F.max_by if forward else F.min_by
-    summary = base.groupBy(*keys, "_chunk").agg(
-        *[pick(f"_x_{n}", F.when(F.col(f"_x_{n}").isNotNull(), F.col(ts))).alias(f"_s_{n}") for n in names]
-    )
-    corder = F.col("_chunk").asc() if forward else F.col("_chunk").desc()
-    cw = Window.partitionBy(*keys).orderBy(corder).rowsBetween(Window.unboundedPreceding, -1)
+    windows = {
+        fwd: Window.partitionBy(*keys, "_chunk")
+        .orderBy(F.col(ts).asc() if fwd else F.col(ts).desc())
+        .rowsBetween(Window.unboundedPreceding, end)
+        for fwd in (True, False)
+    }
+    for n, _, fwd in looks:
+        base = base.withColumn(f"_l_{n}", F.last(f"_x_{n}", ignorenulls=True).over(windows[fwd]))
+    # One row per key and day: the last (or first) known value of each expression.
+    summary = base.groupBy(*keys, "_chunk").agg(*[
+        (F.max_by if fwd else F.min_by)(f"_x_{n}", F.when(F.col(f"_x_{n}").isNotNull(), F.col(ts))).alias(f"_s_{n}")
+        for n, _, fwd in looks
+    ])
+    carries = {
+        fwd: Window.partitionBy(*keys)
+        .orderBy(F.col("_chunk").asc() if fwd else F.col("_chunk").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+        for fwd in (True, False)
+    }
     carry = summary.select(
-        *keys, "_chunk", *[F.last(f"_s_{n}", ignorenulls=True).over(cw).alias(f"_c_{n}") for n in names]
+        *keys, "_chunk", *[F.last(f"_s_{n}", ignorenulls=True).over(carries[fwd]).alias(f"_c_{n}") for n, _, fwd in looks]
     )
     out = base.join(carry, [*keys, "_chunk"], "left")
-    for n in names:
+    for n, _, _ in looks:
         out = out.withColumn(n, F.coalesce(f"_l_{n}", f"_c_{n}"))
-    return out.drop("_chunk", *[f"_{p}_{n}" for n in names for p in ("x", "l", "c")])
+    return out.drop("_chunk", *[f"_{p}_{n}" for n, _, _ in looks for p in ("x", "l", "c")])
 
 
 def time_bounds(parsed: DataFrame, keys: Sequence[str] = ("turbine_id",), epoch: str = "epoch") -> DataFrame:
@@ -172,9 +183,8 @@ def fill_linear(
     of a series stay null; known values never change.
     """
     known = {f"_p_{m}": F.when(~is_missing(m), F.struct(F.col(ts).alias("t"), F.col(m).alias("v"))) for m in measures}
-    out = neighbor_values(df, keys, ts, known, "previous", inclusive=True)
     nxt = {f"_n_{m}": F.when(~is_missing(m), F.struct(F.col(ts).alias("t"), F.col(m).alias("v"))) for m in measures}
-    out = neighbor_values(out, keys, ts, nxt, "next", inclusive=True)
+    out = neighbor_values(df, keys, ts, known, "previous", inclusive=True, after=nxt)
     for m in measures:
         p, n = F.col(f"_p_{m}"), F.col(f"_n_{m}")
         line = p["v"] + (n["v"] - p["v"]) * F.try_divide(F.col(ts) - p["t"], n["t"] - p["t"])
@@ -193,8 +203,7 @@ def neighbor_readings(
     """
     df = current.select(*keys, epoch_seconds("datetime").alias("epoch"), column)
     row = F.struct(F.col("epoch").alias("t"), F.col(column).alias("v"))
-    df = neighbor_values(df, keys, "epoch", {"_prev": row}, "previous")
-    df = neighbor_values(df, keys, "epoch", {"_next": row}, "next")
+    df = neighbor_values(df, keys, "epoch", {"_prev": row}, "previous", after={"_next": row})
     return df.select(
         *keys, "epoch", column,
         F.col("_prev.v").alias("prev_value"), F.col("_prev.t").alias("prev_time"),

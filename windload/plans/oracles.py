@@ -50,6 +50,7 @@ USES = {
     "forecast_wind_error": ["latest_forecast_hours", "build_gold"],
     "forecast_wind_histogram": ["forecast_hours"],
     "stuck_wind_runs": ["current_readings"],
+    "linear_gap_fill": ["turbine_time_grid", "current_readings"],
     "empirical_power_curve": ["current_readings"],
 }
 
