@@ -101,3 +101,26 @@ def test_latest_upsert_ignores_arrival_order(spark, scratch):
     rows = read_latest(spark, table).collect()
     assert [(r.doc_id, r.wind_speed_ms_hourly_avg) for r in rows] == [(2, 8.0)]
     assert read_latest(spark, table).where(F.col("day").isNull()).count() == 0
+
+
+def test_hourly_energy_state_survives_restarts(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    t = dt.datetime(2024, 1, 1, 1, 0, tzinfo=UTC)
+    _land(spark, landing, "p1", [_reading(1, "01 01 2024 00:00", 10.0, t, 2, "a.csv")], fx.READING_SCHEMA)
+    src = spark.readStream.schema(fx.READING_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    sr.run_hourly_energy(src, fx.turbines(spark), out, ck).awaitTermination()
+    # The hour is still open: nothing is emitted yet.
+    assert spark.read.parquet(out).count() == 0
+    second = [
+        _reading(1, "01 01 2024 00:10", 20.0, t + dt.timedelta(hours=2), 3, "b.csv"),
+        _reading(1, "01 01 2024 00:00", 99.0, t + dt.timedelta(hours=3), 2, "c.csv"),
+        _reading(1, "05 01 2024 00:00", 1.0, t + dt.timedelta(days=4), 2, "d.csv"),
+    ]
+    _land(spark, landing, "p2", second, fx.READING_SCHEMA)
+    sr.run_hourly_energy(src, fx.turbines(spark), out, ck).awaitTermination()
+    sr.run_hourly_energy(src, fx.turbines(spark), out, ck).awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert [(r.window_start.replace(tzinfo=None), r.power_sum, r.n_readings) for r in rows] == [
+        (dt.datetime(2024, 1, 1, 0, 0), 30.0, 2)
+    ]
