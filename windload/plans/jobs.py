@@ -106,7 +106,7 @@ def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
     root = job_folder(spark, "validate")
     stored = publish_table(checked, root, "windfarm", "validated_readings")
     publish_table(
-        stored.where(F.col("reason").isNull()).drop("date_time", "reason"), root, "windfarm", "bronze_valid"
+        stored.where(F.col("reason").isNull()).drop("date_time", "reason"), root, "windfarm", "bronze"
     )
     publish_table(stored.where(F.col("reason").isNotNull()), root, "windfarm", "quarantine")
     return stored.select("turbine_id", "source_file", "line_no", "ingested_at", "date_time", "datetime", "reason")
