@@ -112,3 +112,14 @@ def test_gold_sums_add_up_to_silver(spark):
     total = silver.agg(F.sum(POWER)).first()[0]
     gold = layers.build_gold(silver).agg(F.sum("lv_activepower_kw_hourly_sum")).first()[0]
     assert math.isclose(total, gold)
+
+
+def test_late_arrival_boundary(spark):
+    import datetime as dt
+
+    taken = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    limit = taken + dt.timedelta(hours=36)
+    rows = [fx.golden_rows()[0][:2] + ("01 01 2024 00:00",) + fx.golden_rows()[0][3:8] + (i, at)
+            for i, at in enumerate([limit, limit + dt.timedelta(microseconds=500_000), limit + dt.timedelta(seconds=1)])]
+    late = rd.late_arrivals(spark.createDataFrame(rows, fx.READING_SCHEMA)).orderBy("line_no").collect()
+    assert [(r.line_no, r.lateness_s) for r in late] == [(1, 129600), (2, 129601)]

@@ -171,12 +171,11 @@ def operating_range(df: DataFrame, column: str = WIND, cut_in: float = 3.0, cut_
 def late_arrivals(readings: DataFrame, max_delay_s: int = 36 * 3600) -> DataFrame:
     """Readings loaded more than max_delay_s after the time they were taken."""
     df = with_parsed_time(readings).where(F.col("datetime").isNotNull())
-    lateness = F.floor(
-        (F.unix_micros("ingested_at") - F.unix_micros("datetime")) / F.lit(1_000_000)
-    ).cast("long")
+    delay_us = F.unix_micros("ingested_at") - F.unix_micros("datetime")
+    lateness = F.floor(delay_us / F.lit(1_000_000)).cast("long")
     return (
-        df.withColumn("lateness_s", lateness)
-        .where(F.col("lateness_s") > max_delay_s)
+        df.where(delay_us > F.lit(max_delay_s * 1_000_000))
+        .withColumn("lateness_s", lateness)
         .select("turbine_id", "datetime", "ingested_at", "source_file", "line_no", "lateness_s")
     )
 
