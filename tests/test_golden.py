@@ -123,3 +123,24 @@ def test_late_arrival_boundary(spark):
             for i, at in enumerate([limit, limit + dt.timedelta(microseconds=500_000), limit + dt.timedelta(seconds=1)])]
     late = rd.late_arrivals(spark.createDataFrame(rows, fx.READING_SCHEMA)).orderBy("line_no").collect()
     assert [(r.line_no, r.lateness_s) for r in late] == [(1, 129600), (2, 129601)]
+
+
+def test_session_zone_does_not_change_results(spark):
+    from windload.functions.time import utc_day
+
+    def run():
+        silver = layers.build_silver(fx.golden_readings(spark), fx.turbines(spark), materialize=False)
+        gold = layers.build_gold(silver).select(
+            F.unix_timestamp("window_start").alias("start"), "lv_activepower_kw_hourly_sum", "n_readings",
+            utc_day("window_start").alias("day"),
+        )
+        return sorted(tuple(r) for r in gold.collect())
+
+    before = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+    assert [r[0] % 3600 for r in before] == [0, 0]
