@@ -52,3 +52,24 @@ def test_histogram_counts_add_up(spark, values, bins):
         assert hist and min(r.bin_low for r in hist) == min(population)
     else:
         assert hist == []
+
+
+def test_grid_free_gold_equals_silver_rollup(spark):
+    import math
+
+    rng = random.Random(13)
+    rows = _turbine_rows(1, rng) + _turbine_rows(2, rng)
+    # An off-grid reading and a turbine whose power is always missing.
+    rows.append((1, "TST", "01 01 2024 05:05", 10.0, 5.0, 5.0, 5.0, "g.csv", 999, fx.LOADED))
+    rows += [(3, "TST", f"02 01 2024 0{h}:00", None, 4.0, 1.0, 1.0, "h.csv", h, fx.LOADED) for h in range(4)]
+    readings = spark.createDataFrame(rows, fx.READING_SCHEMA)
+    turbines = fx.turbines(spark)
+    want = {(r[0], r[1]): r for r in layers.build_gold(layers.build_silver(readings, turbines)).collect()}
+    got = {(r[0], r[1]): r for r in layers.gold_from_readings(readings, turbines).collect()}
+    assert want.keys() == got.keys()
+    for k, w in want.items():
+        for a, b in zip(w, got[k]):
+            if isinstance(a, float) or isinstance(b, float):
+                assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (k, a, b)
+            else:
+                assert a == b, (k, a, b)

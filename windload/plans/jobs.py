@@ -242,14 +242,14 @@ def build_silver(spark: SparkSession, folder: str) -> DataFrame:
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     """The gold layer: hourly power sums and mean wind per turbine."""
     _start(spark)
-    gold = layers.build_gold(_silver(spark, folder))
+    gold = _gold(spark, folder)
     return publish_table(gold, job_folder(spark, "gold"), "windfarm", "gold")
 
 
 def build_gold_operating(spark: SparkSession, folder: str) -> DataFrame:
     """The gold layer restricted to hours with mean wind in 3 to 25 m/s."""
     _start(spark)
-    gold = layers.build_gold(_silver(spark, folder), operating_only=True)
+    gold = layers.gold_from_readings(tables.readings(spark, folder), tables.turbines(spark, folder), operating_only=True)
     return publish_table(gold, job_folder(spark, "gold"), "windfarm", "gold")
 
 
@@ -345,7 +345,7 @@ def wind_power_density_10min(spark: SparkSession, folder: str) -> DataFrame:
 def wind_power_density_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Count and mean hourly power sum per 1 m/s by 1000 kW cell of gold hours."""
     _start(spark)
-    gold = layers.build_gold(_silver(spark, folder))
+    gold = _gold(spark, folder)
     cells = pf.density_cells(gold, ["turbine_id"], "wind_speed_ms_hourly_avg", "lv_activepower_kw_hourly_sum", 1.0, 1000.0)
     return cells.select("turbine_id", F.col("x_cell").alias("wind_cell"), F.col("y_cell").alias("power_cell"),
                         "n", F.col("mean_y").alias("mean_power"))
@@ -379,7 +379,8 @@ def power_curve_deviation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gold(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.build_gold(_silver(spark, folder))
+    """Gold rows computed from the readings without building the slot grid."""
+    return layers.gold_from_readings(tables.readings(spark, folder), tables.turbines(spark, folder))
 
 
 def site_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from windload.functions.power import clamp_power as clamp_expr
 from windload.functions.time import epoch_seconds, floor_epoch, from_epoch
 from windload.operators.readings import current_readings, operating_range, with_turbine_limits
-from windload.operators.timeseries import densify, fill_linear, impute_median, time_bounds, time_grid
+from windload.operators.timeseries import (
+    column_medians,
+    densify,
+    fill_linear,
+    impute_median,
+    time_bounds,
+    time_grid,
+)
 from windload.sources.catalog import publish_table
 from windload.spec import DEFAULT_SPEC, MEASURES, POWER, WIND, TurbineSpec
 
@@ -166,3 +173,85 @@ def refresh_layers(
     report = spark.createDataFrame(list(counts.items()), "layer string, n_rows long")
     publish_table(report, root, database, "layer_counts")
     return LayerRun(bronze, silver, gold, counts)
+
+
+def hour_slots(bounds: DataFrame, keys: Sequence[str], step_s: int = 600, hour_s: int = 3600) -> DataFrame:
+    """Each clock hour spanned by a series' grid with the number of grid slots in it.
+
+    Slots are first_epoch + step_s*k below last_epoch; every hour from the one
+    holding the first slot to the one holding the last has at least one. Hours
+    are made in day-sized chunks, spread over tasks, then exploded.
+    """
+    keys = list(keys)
+    n = F.ceil((F.col("last_epoch") - F.col("first_epoch")) / step_s)
+    b = bounds.select(*keys, "first_epoch", "last_epoch", n.cast("long").alias("_n")).where(F.col("_n") > 0)
+    last_slot = F.col("first_epoch") + (F.col("_n") - 1) * step_s
+    b = b.withColumn("_h0", floor_epoch("first_epoch", hour_s)).withColumn("_h1", floor_epoch(last_slot, hour_s))
+    per_day = 86400 // hour_s
+    chunks = b.select(
+        *keys, "first_epoch", "_n", "_h0", "_h1",
+        F.explode(F.sequence(F.col("_h0"), F.col("_h1"), F.lit(hour_s * per_day).cast("long"))).alias("_c"),
+    ).repartition(*keys, "_c")
+    hours = chunks.select(
+        *keys, "first_epoch", "_n",
+        F.explode(F.sequence(F.col("_c"), F.least(F.col("_c") + (per_day - 1) * hour_s, F.col("_h1")),
+                             F.lit(hour_s).cast("long"))).alias("hour"),
+    )
+    # Slot indexes k with hour <= first + step*k < hour + hour_s, within [0, n).
+    lo = F.greatest(F.ceil((F.col("hour") - F.col("first_epoch")) / step_s), F.lit(0))
+    hi = F.least(F.ceil((F.col("hour") + hour_s - F.col("first_epoch")) / step_s), F.col("_n"))
+    return hours.select(*keys, "hour", (hi - lo).cast("long").alias("n_slots"))
+
+
+def gold_from_readings(
+    readings: DataFrame,
+    turbines: DataFrame,
+    keys: Sequence[str] = ("turbine_id",),
+    operating_only: bool = False,
+    spec: TurbineSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """The gold layer computed without building the 10-minute grid.
+
+    Equal to build_gold(build_silver(readings, turbines)): every filled slot of
+    a turbine carries the same median, so an hour's sum is the sum of its
+    placed known values plus its missing slots times the median, and its slot
+    count follows from the series bounds. Work is one row per reading and one
+    per hour instead of one per slot, with no slot-level join.
+    """
+    keys = list(keys)
+    cur = clean_current(readings, turbines, spec).select(*keys, "datetime", *MEASURES).checkpoint()
+    bounds = time_bounds(cur.withColumn("epoch", epoch_seconds("datetime")), keys)
+    placed = cur.join(bounds.select(*keys, "first_epoch", "last_epoch"), keys).where(
+        (F.pmod(epoch_seconds("datetime") - F.col("first_epoch"), F.lit(spec.step_s)) == 0)
+        & (epoch_seconds("datetime") < F.col("last_epoch"))
+    )
+    med = column_medians(placed.select(*keys, *MEASURES), keys, [POWER, WIND]).select(
+        *keys, F.col(POWER).alias("_mp"), F.col(WIND).alias("_mw")
+    )
+    known_p = F.when(~F.isnan(POWER), F.col(POWER))
+    known_w = F.when(~F.isnan(WIND), F.col(WIND))
+    per_hour = placed.groupBy(*keys, floor_epoch(epoch_seconds("datetime"), spec.hour_s).alias("hour")).agg(
+        F.sum(known_p).alias("_sp"), F.count(known_p).alias("_np"),
+        F.sum(known_w).alias("_sw"), F.count(known_w).alias("_nw"),
+    )
+    hours = hour_slots(bounds, keys, spec.step_s, spec.hour_s)
+    j = hours.join(per_hour, [*keys, "hour"], "left").join(med, keys, "left")
+    np_, nw = F.coalesce("_np", F.lit(0)), F.coalesce("_nw", F.lit(0))
+    power_sum = F.when(F.col("_mp").isNull(), F.col("_sp")).otherwise(
+        F.coalesce("_sp", F.lit(0.0)) + (F.col("n_slots") - np_) * F.col("_mp")
+    )
+    wind_sum = F.when(F.col("_mw").isNull(), F.col("_sw")).otherwise(
+        F.coalesce("_sw", F.lit(0.0)) + (F.col("n_slots") - nw) * F.col("_mw")
+    )
+    wind_n = F.when(F.col("_mw").isNull(), nw).otherwise(F.col("n_slots"))
+    gold = j.select(
+        *keys,
+        from_epoch("hour").alias("window_start"),
+        from_epoch(F.col("hour") + spec.hour_s).alias("window_end"),
+        power_sum.alias("lv_activepower_kw_hourly_sum"),
+        F.try_divide(wind_sum, wind_n).alias("wind_speed_ms_hourly_avg"),
+        F.col("n_slots").alias("n_readings"),
+    ).withColumn("energy_kwh", F.col("lv_activepower_kw_hourly_sum") * (spec.step_s / spec.hour_s))
+    if operating_only:
+        gold = operating_range(gold, "wind_speed_ms_hourly_avg", spec.cut_in_ms, spec.cut_out_ms)
+    return gold
