@@ -144,3 +144,17 @@ def test_session_zone_does_not_change_results(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
     assert [r[0] % 3600 for r in before] == [0, 0]
+
+
+def test_curtailment_hours(spark):
+    import datetime as dt
+
+    from windload.operators.rollup import curtailment_hours
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, base + dt.timedelta(minutes=10 * i), p, 10.0, 1000.0) for i, p in enumerate([500.0, 600.0, 650.0, 900.0, 690.0, 1000.0])]
+    rows.append((1, base + dt.timedelta(minutes=65), 100.0, 10.0, 1000.0))
+    rows += [(2, base + dt.timedelta(minutes=10 * i), 100.0, 2.0, 1000.0) for i in range(6)]
+    df = spark.createDataFrame(rows, "turbine_id long, datetime timestamp, lv_activepower_kw double, wind_speed_ms double, theoretical_power_curve_kwh double")
+    out = curtailment_hours(df).collect()
+    assert [(r.turbine_id, r.n_usable, r.n_curtailed, r.lost_kw_sum) for r in out] == [(1, 6, 4, 1560.0)]

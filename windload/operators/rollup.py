@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windload.functions.time import utc_day, utc_month
-from windload.spec import DEFAULT_SPEC, POWER, TurbineSpec
+from windload.spec import DEFAULT_SPEC, POWER, WIND, TurbineSpec
 
 
 def site_hourly_energy(gold: DataFrame, turbines: DataFrame, sites: DataFrame) -> DataFrame:
@@ -60,3 +60,38 @@ def approx_reporting_turbines(parsed: DataFrame, rsd: float = 0.03) -> DataFrame
         F.approx_count_distinct("turbine_id", rsd).alias("n_turbines"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+def curtailment_hours(
+    current: DataFrame,
+    share: float = 0.7,
+    min_theoretical_kw: float = 100.0,
+    min_slots: int = 3,
+    spec: TurbineSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Hours where a turbine produced well below its curve while the wind was usable.
+
+    current holds clamped current readings. A reading is curtailed when it lies
+    on the 10-minute grid, its wind is within [cut_in, cut_out], the curve gives
+    at least min_theoretical_kw and power is below share times the curve. Hours
+    with at least min_slots curtailed readings are returned with the power and
+    energy lost against the curve.
+    """
+    e = F.unix_timestamp("datetime")
+    usable = (
+        (F.pmod(e, F.lit(spec.step_s)) == 0)
+        & F.col(WIND).between(F.lit(spec.cut_in_ms), F.lit(spec.cut_out_ms))
+        & (F.col("theoretical_power_curve_kwh") >= min_theoretical_kw)
+        & F.col(POWER).isNotNull()
+    )
+    curtailed = usable & (F.col(POWER) < share * F.col("theoretical_power_curve_kwh"))
+    lost = F.when(curtailed, F.col("theoretical_power_curve_kwh") - F.col(POWER))
+    hourly = current.groupBy("turbine_id", (e - F.pmod(e, F.lit(spec.hour_s))).alias("_h")).agg(
+        F.count_if(usable).alias("n_usable"),
+        F.count_if(curtailed).alias("n_curtailed"),
+        F.sum(lost).alias("lost_kw_sum"),
+    )
+    return hourly.where(F.col("n_curtailed") >= min_slots).select(
+        "turbine_id", F.timestamp_seconds("_h").alias("window_start"), "n_usable", "n_curtailed",
+        "lost_kw_sum", (F.col("lost_kw_sum") * (spec.step_s / spec.hour_s)).alias("lost_energy_kwh"),
+    )

@@ -732,3 +732,11 @@ def empirical_power_curve(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     cur = layers.clean_current(tables.readings(spark, folder), tables.turbines(spark, folder))
     return pf.empirical_power_curve(rd.operating_range(cur))
+
+
+def curtailment_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours with three or more readings under 70 % of the maker's curve at usable wind,
+    per turbine, with the energy lost against the curve."""
+    _start(spark)
+    cur = layers.clean_current(tables.readings(spark, folder), tables.turbines(spark, folder))
+    return ru.curtailment_hours(cur)

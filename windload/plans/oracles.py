@@ -52,6 +52,7 @@ USES = {
     "stuck_wind_runs": ["current_readings"],
     "linear_gap_fill": ["turbine_time_grid", "current_readings"],
     "empirical_power_curve": ["current_readings"],
+    "curtailment_hours": ["current_readings"],
 }
 
 
