@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windload.llm import mixing, url_rules, warc
+from windload.llm import language, minhash, mixing, ngram_join, url_rules, warc
 from windload.llm.storage import table
 from windload.session import job_folder
 
@@ -22,6 +22,11 @@ URL_RULES = [
 ]
 
 
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles overlap by at least 90 %."""
+    return ngram_join.similar_documents(table(spark, folder, "documents"), width=3, percent=90)
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives, read the archives back and list their records."""
     archives = job_folder(spark, "warc")
@@ -33,6 +38,19 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them.
+
+    The rest, chosen by a checksum of doc_id, is held out to measure accuracy.
+    """
+    documents = table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    model = language.fit_language_model(documents.filter(~held_out))
+    return language.identify_languages(documents, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"
+    )
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents so that sources, weighing 1, 2 and 3 in turn, share a budget of all words."""
     return mixing.mix_sources(table(spark, folder, "documents"))
@@ -41,3 +59,8 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_rules.judge_urls(table(spark, folder, "pages"), URL_RULES).drop("url")
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash fingerprints of all documents and of an edited copy of each."""
+    return minhash.compare_with_next(table(spark, folder, "documents"))
