@@ -57,26 +57,31 @@ def likeness(first: bytes, second: bytes) -> float:
     return float(max(0.0, (equal - 1 / 256) / (255 / 256)))
 
 
-def band_keys(bands: int):
-    """One key per band of the signature, for joining sets that agree on a whole band."""
+def band_keys(percent: int):
+    """Keys of a shingle set, one per band of its signature, for joining sets that agree on a whole band.
+
+    Bands are as long as they can be while sets at the threshold share none with
+    a chance of less than one in ten million.
+    """
+    chance = percent / 100
+    rows = next(r for r in (16, 8, 4, 2, 1) if (1 - chance**r) ** (HASHES // r) < 1e-7 or r == 1)
 
     def keys(shingles: np.ndarray) -> np.ndarray:
-        places = signature(shingles).reshape(bands, -1)
-        odd = np.arange(1, places.shape[1] + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        return mix(mix(places * odd).sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
+        places = signature(shingles).reshape(-1, rows)
+        odd = np.arange(1, rows + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        return mix(mix(places * odd).sum(axis=1, dtype=np.uint64) + np.arange(len(places), dtype=np.uint64))
 
     return keys
 
 
-def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, bands: int = 32) -> DataFrame:
+def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near duplicates: doc_id, n_shingles and component_id per document.
 
     Documents that agree on a band of their MinHash signatures are candidates;
-    their exact Jaccard similarity decides. With 32 bands of 4 hashes a pair at
-    0.8 is missed once in ten million times. Nulls, blank texts, copies and empty
+    their exact Jaccard similarity decides. Nulls, blank texts, copies and empty
     tables are treated as in `ngram_join.similar_documents`.
     """
-    return linked_documents(documents, width, percent, band_keys(bands))
+    return linked_documents(documents, width, percent, band_keys(percent)).drop("text_hash")
 
 
 def _edited(text: str, following: str) -> str:

@@ -82,6 +82,45 @@ def _running_total(df: DataFrame, keys: list[str], bucket: Column, order: list[s
     )
 
 
+def _sized(documents: DataFrame, seed: int) -> DataFrame:
+    """Add `size` in words and `place`, by which a source's documents are shuffled."""
+    return documents.withColumn("size", word_count("text")).withColumn(
+        "place", F.struct(F.xxhash64("doc_id", F.lit(seed)).alias("shuffled"), F.col("doc_id").alias("id"), F.col("size").alias("words"))
+    )
+
+
+def _last_places(sized: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
+    """One row per source: source_of, source_size, target, and for each pass through the source the last place taken."""
+    sized = stored(sized.select("doc_id", "source", "size", "place"), "mix-sizes")
+    targets = stored(source_targets(sized, weights, share, most), "mix-targets")
+    budget = targets.agg(F.max("budget")).first()[0] or 0.0
+    wanted = targets.select(F.col("source").alias("source_of"), "source_size", "target")
+    buckets = max(1, math.ceil(sized.count() / _ROWS_A_BUCKET))
+    bucket = F.floor((F.col("place.shuffled") / F.lit(2.0**64) + 0.5) * buckets)
+    queued = stored(
+        _running_total(sized.filter("size > 0"), ["source"], bucket, ["place"], "sent")
+        .join(broadcast_if_small(wanted), F.col("source").eqNullSafe(F.col("source_of"))).drop("source_of"),
+        "mix-queues",
+    )
+    finish = [(F.lit(p) * F.col("source_size") + F.col("sent")) / F.col("target") for p in range(math.ceil(most))]
+    served = queued.select("place", "size", F.explode(F.array(*finish)).alias("finish")).filter("finish < 2")
+    served = _running_total(served, [], F.floor(F.col("finish") * buckets), ["finish", "place"], "total")
+    last = served.filter(F.col("total") <= F.lit(budget)).agg(F.max("finish")).first()[0] or 0.0
+    places = queued.groupBy(F.col("source").alias("of")).agg(
+        F.array(*(F.max(F.when(f <= F.lit(last), F.col("place"))) for f in finish)).alias("last_places")
+    )
+    return stored(
+        wanted.join(places, F.col("source_of").eqNullSafe(F.col("of")), "left").drop("of"), "mix-last-places"
+    )
+
+
+def _with_copies(sized: DataFrame, last_places: DataFrame) -> DataFrame:
+    taken = F.filter("last_places", lambda last: last.isNotNull() & (F.col("place") <= last))
+    return sized.join(
+        broadcast_if_small(last_places), F.col("source").eqNullSafe(F.col("source_of"))
+    ).withColumn("copies", F.when(F.col("size") > 0, F.coalesce(F.size(taken), F.lit(0))).otherwise(0).cast("long"))
+
+
 def mix_sources(
     documents: DataFrame,
     weights: tuple[float, ...] = (1, 2, 3),
@@ -97,35 +136,25 @@ def mix_sources(
     A source whose target exceeds its words is repeated from its start.
 
     Null or blank texts have size 0 and are never taken; a null source is a
-    source; rows with a repeated or null doc_id are documents of their own; an
-    empty table gives an empty result. The order is a hash of the document id,
-    so reruns agree.
+    source; rows with a repeated or null doc_id are documents of their own, and
+    repeated rows are taken alike; an empty table gives an empty result. The
+    order is a hash of the document id, so reruns agree.
     """
-    sized = stored(
-        documents.select("doc_id", "source", word_count("text").alias("size"))
-        .withColumn("shuffled", F.xxhash64("doc_id", "size", F.lit(seed))),
-        "mix-sizes",
-    )
-    targets = stored(source_targets(sized, weights, share, most), "mix-targets")
-    budget = targets.agg(F.max("budget")).first()[0] or 0.0
-    wanted = broadcast_if_small(targets.select(F.col("source").alias("source_of"), "source_size", "target"))
-    buckets = max(1, math.ceil(sized.count() / _ROWS_A_BUCKET))
-    place = F.floor((F.col("shuffled") / F.lit(2.0**64) + 0.5) * buckets)
-    queued = stored(
-        _running_total(sized.filter("size > 0"), ["source"], place, ["shuffled", "doc_id", "size"], "sent")
-        .join(wanted, F.col("source").eqNullSafe(F.col("source_of"))).drop("source_of"),
-        "mix-queues",
+    sized = stored(_sized(documents.select("doc_id", "source", "text"), seed).drop("text"), "mix-documents")
+    return _with_copies(sized, _last_places(sized, weights, share, most)).select(
+        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
-    passes = range(math.ceil(most))
-    finish = [(F.lit(p) * F.col("source_size") + F.col("sent")) / F.col("target") for p in passes]
-    served = queued.select("doc_id", "size", F.explode(F.array(*finish)).alias("finish")).filter("finish < 2")
-    served = _running_total(served, [], F.floor(F.col("finish") * buckets), ["finish", "doc_id", "size"], "total")
-    last = served.filter(F.col("total") <= F.lit(budget)).agg(F.max("finish")).first()[0] or 0.0
-    copies = sum(((f <= F.lit(last)).cast("long") for f in finish), F.lit(0).cast("long"))
-    empty = sized.filter("size = 0").join(wanted, F.col("source").eqNullSafe(F.col("source_of")))
-    columns = ["doc_id", "source", "size", "source_size", "target"]
-    return (
-        queued.select(*columns, copies.alias("copies"))
-        .unionByName(empty.select(*columns, F.lit(0).cast("long").alias("copies")))
-        .withColumn("taken", F.col("size") * F.col("copies"))
+
+
+def mixed_documents(
+    documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), share: float = 1.0, most: float = 3.0, seed: int = 11
+) -> DataFrame:
+    """The documents that the mix takes, with all their columns and `copies`, how often each is taken.
+
+    Texts are not shuffled: what decides is one row per source.
+    """
+    kept = documents.select("doc_id", "source", "text", F.struct(*documents.columns).alias("row"))
+    last_places = _last_places(_sized(documents.select("doc_id", "source", "text"), seed), weights, share, most)
+    return _with_copies(_sized(kept, seed), last_places).filter("copies > 0").select(
+        *(F.col("row").getField(name).alias(name) for name in documents.columns), "copies"
     )

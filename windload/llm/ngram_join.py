@@ -1,20 +1,29 @@
-"""Exact similarity join of documents on word n-grams.
+"""Similarity join of documents on word n-grams.
 
 Which documents can be similar at all follows from sizes. If two sets reach the
 threshold, at most d shingles are in only one of them, where d follows from the
 smaller size. Deal all shingles into d + 1 parts by hash: at least one part is
 then equal in both. So documents that share no part are discarded unseen, and
 the rest are multiplied block by block (`similar_sets`). No link is lost.
+
+Below a threshold of EXACT_PERCENT the parts hold so few shingles that unrelated
+documents share them. There, bands of MinHash signatures choose the candidates,
+and a link is missed with a chance of less than one in ten million.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from windload.llm.minhash import band_keys
 from windload.llm.similar_sets import linked_documents
+from windload.llm.storage import broadcast_if_small, stored
 from windload.llm.words import mix
 
+EXACT_PERCENT = 88
+
 
 def _size_class(n: int, percent: int) -> tuple[int, int, int, int]:
     """Number and largest size of the class of sets of size n, then of the class below."""
@@ -51,6 +60,10 @@ def part_keys(percent: int):
     return keys
 
 
+def _keys(percent: int):
+    return part_keys(percent) if percent >= EXACT_PERCENT else band_keys(percent)
+
+
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by links of high Jaccard similarity.
 
@@ -63,4 +76,25 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     and repeated rows share a component. Texts of any length are used whole. An
     empty table gives an empty result; other columns are ignored.
     """
-    return linked_documents(documents, width, percent, part_keys(percent))
+    return linked_documents(documents, width, percent, _keys(percent)).drop("text_hash")
+
+
+def distinct_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near duplicates, with all their columns.
+
+    Of each group that `similar_documents` finds, the document with the smallest
+    doc_id stays, once if it is repeated. Rows without a doc_id or without text
+    stay.
+    """
+    grouped = stored(linked_documents(documents, width, percent, _keys(percent)), "near-duplicates")
+    gone = stored(grouped.filter("component_id <> doc_id").select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_text")), "gone")
+    text_hash = F.xxhash64(documents["text"])
+    same = (documents["doc_id"] == gone["gone_id"]) & (text_hash == gone["gone_text"])
+    kept = documents.join(broadcast_if_small(gone), same, "left_anti")
+    repeated = grouped.filter("doc_id IS NOT NULL AND n_shingles > 0").groupBy("doc_id", "component_id").count().filter("count > 1")
+    if repeated.isEmpty():
+        return kept
+    # Rows that share a doc_id may share a text too: number them and keep the first.
+    copy = F.row_number().over(Window.partitionBy("doc_id", text_hash).orderBy(F.length("text")))
+    single = F.col("doc_id").isNull() | F.col("text").isNull()
+    return kept.withColumn("number_of_copy", F.when(single, 1).otherwise(copy)).filter("number_of_copy = 1").select(documents.columns)

@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windload.llm import language, minhash, mixing, ngram_join, url_rules, warc
+from windload.llm import (
+    decontamination,
+    html_text,
+    language,
+    minhash,
+    mixing,
+    ngram_join,
+    pii,
+    quality,
+    url_rules,
+    warc,
+)
 from windload.llm.storage import table
 from windload.session import job_folder
 
@@ -27,6 +38,11 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similar_documents(table(spark, folder, "documents"), width=3, percent=90)
 
 
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, notices, adverts and the like."""
+    return html_text.extract_text(table(spark, folder, "pages"))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives, read the archives back and list their records."""
     archives = job_folder(spark, "warc")
@@ -56,6 +72,22 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(table(spark, folder, "documents"))
 
 
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return pii.find_personal_data(table(spark, folder, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with the number of edited words."""
+    return decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    documents = table(spark, folder, "documents")
+    return quality.score_quality(documents, quality.fit_quality_model(documents, table(spark, folder, "labels")))
+
+
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_rules.judge_urls(table(spark, folder, "pages"), URL_RULES).drop("url")

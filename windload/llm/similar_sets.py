@@ -25,7 +25,7 @@ BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1_000_000
 _DENSE = 48
 
-_SET_COLUMNS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
+_SET_COLUMNS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
 _KEY_COLUMNS = pa.schema([("key", pa.int64()), ("set_id", pa.int64())])
 _LINK_COLUMNS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -38,7 +38,7 @@ def set_hash(shingles: np.ndarray) -> int | None:
 
 
 def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles (size of the set) and set_id (equal for equal sets) per document."""
+    """doc_id, text_hash, n_shingles (size of the set) and set_id (equal for equal sets) per document."""
 
     def name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,11 +48,11 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
                 sizes.append(len(shingles))
                 names.append(set_hash(shingles))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())], schema=_SET_COLUMNS
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())], schema=_SET_COLUMNS
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        name_sets, "doc_id long, n_shingles long, set_id long"
+    return documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        name_sets, "doc_id long, text_hash long, n_shingles long, set_id long"
     )
 
 
@@ -219,7 +219,7 @@ def _verified_links(documents: DataFrame, clustered: DataFrame, width: int, perc
 def linked_documents(
     documents: DataFrame, width: int, percent: int, keys: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """doc_id, n_shingles and component_id per document; see `ngram_join.similar_documents`."""
+    """doc_id, text_hash, n_shingles and component_id per document; see `ngram_join.similar_documents`."""
     sets = stored(shingle_sets(documents, width), "shingle-sets")
     members = stored(
         sets.filter("set_id IS NOT NULL").groupBy("set_id")
@@ -240,5 +240,5 @@ def linked_documents(
     lowest = rooted.groupBy(F.col("root").alias("of")).agg(F.min("doc_id").alias("component_id"))
     named = stored(rooted.join(lowest, F.col("root") == F.col("of")).select("member", "component_id"), "components")
     return sets.join(named, F.col("set_id") == F.col("member"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
