@@ -124,7 +124,7 @@ def co_train(
     return tuple(_calibrated(view, side[apart], quality[apart]) for view, side in zip(views, sides))
 
 
-def fit_quality_model(documents: DataFrame, labels: DataFrame, examples: int = 8000, unlabelled: int = 8000) -> tuple[View, View] | None:
+def fit_quality_model(documents: DataFrame, labels: DataFrame, examples: int = 6000, unlabelled: int = 5000) -> tuple[View, View] | None:
     """Co-train on about `examples` labelled and `unlabelled` further documents, chosen by a hash of doc_id.
 
     `labels` has doc_id and quality (0 or 1). Null labels are ignored; of

@@ -1,33 +1,31 @@
-"""Intermediate tables in the cluster's shared folder, and size-checked broadcasts."""
+"""Landed tables, intermediate tables in the cluster's shared folder, and size-checked broadcasts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from windload.session import job_folder
-
-BROADCAST_ROWS = 100_000
+import os
+import shutil
+import tempfile
 
+from pyspark.sql import DataFrame, SparkSession
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The landed table `name` of a folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+import windload
+from windload.session import broadcast_if_small, stored
 
+__all__ = ["broadcast_if_small", "ship_package", "stored", "table"]
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back.
+_shipped: set[str] = set()
 
-    This computes it once, cuts its lineage and survives lost executors.
-    """
-    path = job_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so they need no copy installed."""
+    context, package = spark.sparkContext, os.path.dirname(windload.__file__)
+    if context.applicationId not in _shipped and os.path.isdir(package):
+        target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="windload-")), "windload")
+        context.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), os.path.basename(package)))
+        _shipped.add(context.applicationId)
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of short rows for broadcast if it has at most `rows` rows.
 
-    Beyond that it is returned as it is, and the join shuffles.
-    """
-    return F.broadcast(df) if df.count() <= rows else df
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The landed table `name` of a folder."""
+    ship_package(spark)
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
