@@ -155,6 +155,29 @@ def test_curtailment_hours(spark):
     rows = [(1, base + dt.timedelta(minutes=10 * i), p, 10.0, 1000.0) for i, p in enumerate([500.0, 600.0, 650.0, 900.0, 690.0, 1000.0])]
     rows.append((1, base + dt.timedelta(minutes=65), 100.0, 10.0, 1000.0))
     rows += [(2, base + dt.timedelta(minutes=10 * i), 100.0, 2.0, 1000.0) for i in range(6)]
+    nan = float("nan")
+    rows += [(1, base + dt.timedelta(minutes=5 + 10 * i), 100.0, 10.0, nan) for i in range(3)]
+    rows += [(3, base + dt.timedelta(minutes=10 * i), p, 10.0, t) for i, (p, t) in enumerate([(1.0, nan), (nan, 900.0), (1.0, None), (1.0, 900.0)])]
     df = spark.createDataFrame(rows, "turbine_id long, datetime timestamp, lv_activepower_kw double, wind_speed_ms double, theoretical_power_curve_kwh double")
     out = curtailment_hours(df).collect()
     assert [(r.turbine_id, r.n_usable, r.n_curtailed, r.lost_kw_sum) for r in out] == [(1, 6, 4, 1560.0)]
+
+
+def test_plain_export_reaches_gold(spark, scratch):
+    import os
+
+    from windload.sources.files import normalize_headers, scan_csv
+
+    path = os.path.join(scratch, "export.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(fx.GOLDEN_CSV)
+    export = normalize_headers(scan_csv(spark, path))
+    for c in MEASURES:
+        export = export.withColumn(c, F.col(c).cast("double"))
+    silver = layers.build_silver(export, None, keys=(), time_column="datetime")
+    assert silver.columns == layers.SILVER_COLUMNS and silver.count() == 8
+    gold = layers.build_gold(silver, keys=()).orderBy("window_start").collect()
+    # Without a register the standard rating of 4000 kW caps the reading of 4200.
+    assert [(g.lv_activepower_kw_hourly_sum, g.n_readings) for g in gold] == [(2300.0, 6), (4000.0, 2)]
+    same = layers.gold_from_readings(export.withColumnRenamed("datetime", "date_time"), None, keys=()).orderBy("window_start").collect()
+    assert [g.lv_activepower_kw_hourly_sum for g in same] == [2300.0, 4000.0]

@@ -41,9 +41,11 @@ def test_lower_median_of_even_count(spark):
     assert lower_quantiles(df, ["g"], "v", {"m": 0.5}).first().m == 2.0
 
 
-def test_narrow_sketch_still_exact(spark):
+def test_many_rounds_and_hot_group_still_exact(spark):
     rng = random.Random(3)
-    rows = [(0, rng.uniform(0, 1)) for _ in range(4000)]
+    rows = [(0, rng.uniform(0, 1) ** 20) for _ in range(6000)]
+    rows += [(1, v) for v in (float("inf"), float("-inf"), 1.0, 2.0, 3.0)]
+    rows += [(None, 5.0), (None, 7.0)]
     df = spark.createDataFrame(rows, "g int, v double")
-    got = lower_quantiles(df, ["g"], "v", {"m": 0.5}, accuracy=500).first().m
-    assert got == _brute([v for _, v in rows], 0.5)
+    got = {r.g: r.m for r in lower_quantiles(df, ["g"], "v", {"m": 0.5}, ranges=4).collect()}
+    assert got == {0: _brute([v for g, v in rows if g == 0], 0.5), 1: 2.0, None: 5.0}

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from windload.operators import readings as rd
-from windload.sources.catalog import read_latest
+from windload.sources.catalog import read_days
 from windload.streaming import forecasts as sf
 from windload.streaming import readings as sr
 
@@ -65,7 +66,7 @@ def test_hourly_energy_stream(spark, scratch):
     src = spark.readStream.schema(fx.READING_SCHEMA).parquet(os.path.join(landing, "*"))
     q = sr.run_hourly_energy(src, fx.turbines(spark), os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
     q.awaitTermination()
-    got = spark.read.parquet(os.path.join(scratch, "out")).collect()
+    got = sr.hourly_energy(spark.read.parquet(os.path.join(scratch, "out"))).collect()
     assert len(got) == 1
     hour = got[0]
     assert hour.n_readings == 2 and hour.power_sum == 4000.0
@@ -98,9 +99,9 @@ def test_latest_upsert_ignores_arrival_order(spark, scratch):
     sf.run_latest_upsert(src, table, ck).awaitTermination()
     _land(spark, landing, "d1", [(1, 1, early, "a.json", "metric", body(3))], fx.DOC_SCHEMA)
     sf.run_latest_upsert(src, table, ck).awaitTermination()
-    rows = read_latest(spark, table).collect()
+    rows = read_days(spark, table).collect()
     assert [(r.doc_id, r.wind_speed_ms_hourly_avg) for r in rows] == [(2, 8.0)]
-    assert read_latest(spark, table).where(F.col("day").isNull()).count() == 0
+    assert read_days(spark, table).where(F.col("day").isNull()).count() == 0
 
 
 def test_hourly_energy_state_survives_restarts(spark, scratch):
@@ -110,8 +111,9 @@ def test_hourly_energy_state_survives_restarts(spark, scratch):
     src = spark.readStream.schema(fx.READING_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     sr.run_hourly_energy(src, fx.turbines(spark), out, ck).awaitTermination()
-    # The hour is still open: nothing is emitted yet.
-    assert spark.read.parquet(out).count() == 0
+    # The hour is still open: it is returned as far as it is known, but not as closed.
+    assert [r.power_sum for r in sr.hourly_energy(spark.read.parquet(out)).collect()] == [10.0]
+    assert sr.hourly_energy(spark.read.parquet(out), closed_only=True).count() == 0
     second = [
         _reading(1, "01 01 2024 00:10", 20.0, t + dt.timedelta(hours=2), 3, "b.csv"),
         _reading(1, "01 01 2024 00:00", 99.0, t + dt.timedelta(hours=3), 2, "c.csv"),
@@ -120,7 +122,40 @@ def test_hourly_energy_state_survives_restarts(spark, scratch):
     _land(spark, landing, "p2", second, fx.READING_SCHEMA)
     sr.run_hourly_energy(src, fx.turbines(spark), out, ck).awaitTermination()
     sr.run_hourly_energy(src, fx.turbines(spark), out, ck).awaitTermination()
-    rows = spark.read.parquet(out).collect()
+    rows = sr.hourly_energy(spark.read.parquet(out), closed_only=True).collect()
     assert [(r.window_start.replace(tzinfo=None), r.power_sum, r.n_readings) for r in rows] == [
         (dt.datetime(2024, 1, 1, 0, 0), 30.0, 2)
     ]
+    assert sr.hourly_energy(spark.read.parquet(out)).count() == 2
+
+
+def test_hourly_energy_does_not_depend_on_file_order(spark, scratch):
+    rng = random.Random(6)
+    start = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = []
+    for line in range(400):
+        at = start + dt.timedelta(minutes=10 * rng.randrange(150))
+        loaded = at + dt.timedelta(hours=rng.choice([1, 5, 30, 47, 48, 49, 80]), minutes=rng.randrange(60))
+        rows.append(_reading(rng.choice([1, 2]), f"{at:%d %m %Y %H:%M}", float(rng.randrange(-5, 90)), loaded, line))
+    first = {}
+    for r in rows:
+        at = dt.datetime.strptime(r[2], "%d %m %Y %H:%M").replace(tzinfo=UTC)
+        hour = at.replace(minute=0)
+        if r[9] <= hour + dt.timedelta(hours=49):
+            first[r[0], at] = min(first.get((r[0], at), r), r, key=lambda x: (x[9], x[7], x[8]))
+    want = {}
+    for (turbine, at), r in first.items():
+        total, n = want.get((turbine, at.replace(minute=0, tzinfo=None)), (0.0, 0))
+        want[turbine, at.replace(minute=0, tzinfo=None)] = (total + max(0.0, r[3]), n + 1)
+    ordered = sorted(rows, key=lambda r: r[9])
+    shuffled = rng.sample(rows, len(rows))
+    for name, files in (("one", [rows]), ("ordered", [ordered[:100], ordered[100:]]), ("shuffled", [shuffled[i::4] for i in range(4)])):
+        landing = os.path.join(scratch, name, "landing")
+        for i, part in enumerate(files):
+            _land(spark, landing, f"p{i}", part, fx.READING_SCHEMA)
+        src = spark.readStream.schema(fx.READING_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
+        out = os.path.join(scratch, name, "out")
+        for _ in range(2):
+            sr.run_hourly_energy(src, fx.turbines(spark), out, os.path.join(scratch, name, "ck")).awaitTermination()
+        got = {(r.turbine_id, r.window_start.replace(tzinfo=None)): (r.power_sum, r.n_readings) for r in sr.hourly_energy(spark.read.parquet(out)).collect()}
+        assert got == want, name

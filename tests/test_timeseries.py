@@ -55,29 +55,27 @@ def test_fill_linear_matches_python(spark):
                 assert math.isclose(got[(k, t)], v0 + (v1 - v0) * (t - t0) / (t1 - t0))
 
 
-def test_gap_runs_match_python(spark):
+def test_gap_runs_match_the_dense_grid(spark):
     rng = random.Random(4)
     rows = []
-    for k in range(2):
-        for i in range(600):
-            rows.append((k, 1_700_000_000 + 600 * i, rng.random() < 0.3))
-    df = spark.createDataFrame(rows, "turbine_id int, timestamp long, is_gap boolean")
-    got = sorted(tuple(r) for r in ts.gap_runs(df).collect())
-    want = []
-    for k in range(2):
-        run = None
-        for _, t, g in [r for r in rows if r[0] == k]:
-            if g and run is None:
-                run = [t, t]
-            elif g:
-                run[1] = t
-            elif run is not None:
-                want.append((k, run[0], run[1], (run[1] - run[0]) // 600 + 1))
-                run = None
-        if run is not None:
-            want.append((k, run[0], run[1], (run[1] - run[0]) // 600 + 1))
-    assert got == sorted(want)
-
+    for k in range(4):
+        start = 1_700_000_000 + rng.randrange(600)
+        rows += [(k, start + 600 * i + (0 if rng.random() < 0.9 else 60)) for i in range(500) if i == 0 or rng.random() < 0.6]
+    rows.append((9, 1_700_000_000))  # one reading alone has no grid
+    cur = spark.createDataFrame(rows, "turbine_id int, t long").selectExpr("turbine_id", "timestamp_seconds(t) AS datetime")
+    got = sorted(tuple(r) for r in ts.gap_runs(cur).collect())
+    grid = ts.time_grid(ts.time_bounds(cur.selectExpr("*", "unix_timestamp(datetime) AS epoch")))
+    dense = ts.densify(grid, cur, measures=[]).orderBy("turbine_id", "timestamp").collect()
+    want, run = [], None
+    for row in dense:
+        if run and row.is_gap and run[0] == row.turbine_id and run[2] == row.timestamp - 600:
+            run[2] = row.timestamp
+        elif row.is_gap:
+            run = [row.turbine_id, row.timestamp, row.timestamp]
+            want.append(run)
+        else:
+            run = None
+    assert len(want) > 100 and got == sorted((k, a, b, (b - a) // 600 + 1) for k, a, b in want)
 
 def test_grid_ends_and_one_reading(spark):
     bounds = spark.createDataFrame([(1, 0, 1800), (2, 100, 100), (3, 0, 1000)], "turbine_id long, first_epoch long, last_epoch long")

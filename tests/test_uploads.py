@@ -32,7 +32,7 @@ def test_clean_header_rule():
 
 def test_csv_records_quirks():
     text = '\ufeffa,"b c"\r\n1,"x, ""y""\nz"\r\n\r\n2,3\n4,"open'
-    assert up.csv_records(text) == [["a", "b c"], ["1", 'x, "y"\nz'], ["2", "3"]]
+    assert list(up.csv_records(text)) == [["a", "b c"], ["1", 'x, "y"\nz'], ["2", "3"]]
 
 
 def _zip(members):
@@ -66,12 +66,47 @@ def test_rows_and_quarantine(spark):
     assert [(r.upload_id, r.member, r.row_no) for r in rows] == [(1, None, 1), (1, None, 2), (2, "d1.csv", 1)]
     assert rows[0].lv_activepower_kw == 10.5 and rows[0].datetime == "01 03 2024 00:00"
     assert rows[1].lv_activepower_kw is None and rows[1].wind_speed_ms is None and rows[1].wind_direction == 2.0
-    rejected = {(r.upload_id, r.member): r.reason for r in up.rejected_members(layout, _uploads(spark)).collect()}
+    rejected = {(r.upload_id, r.member): r.reason for r in up.rejected_members(layout, records).collect()}
     assert rejected[(4, None)] == "unreadable_file"
     assert rejected[(2, "d2.csv")] == "repeated_column"
     assert rejected[(3, None)].startswith("missing_column")
 
 
+def test_csv_text_with_stray_and_unclosed_quotes():
+    assert list(up.csv_records('a,b\n5" pipe,1\n2,3\n')) == [["a", "b"], ['5" pipe', "1"], ["2", "3"]]
+    long = "x" * 300_000
+    assert list(up.csv_records(f'a,b\n1,2\n3,"{long}\n4,5')) == [["a", "b"], ["1", "2"]]
+    assert list(up.csv_records("")) == [] == list(up.csv_records("\n\n"))
+
+
+def test_bad_members_leave_good_ones(spark):
+    """Deliberately damaged, encrypted and empty members stand beside good ones."""
+    row = GOOD + "02 03 2024 00:00,1,2,3,4\n"
+    content = bytearray(_zip([("good.csv", row), ("bad.csv", row * 3), ("empty.csv", "")]))
+    with zipfile.ZipFile(io.BytesIO(bytes(content))) as z:
+        at = z.getinfo("bad.csv").header_offset
+    content[at + 30 + len("bad.csv") + 20] ^= 255
+    secret = bytearray(_zip([("secret.csv", row), ("open.csv", row)]))
+    secret[6] |= 1
+    secret[secret.index(b"PK\x01\x02") + 8] |= 1
+    uploads = spark.createDataFrame(
+        [(1, "a.zip", 7, AT, "z", None, bytes(content)), (2, "b.zip", 7, AT, "z", None, bytes(secret)), (3, "c.csv", 7, AT, "t", None, None),
+         (4, "d.csv", 7, AT, "t", row, None)], UPLOAD_SCHEMA)
+    records = up.upload_records(uploads)
+    layout = up.member_layout(records)
+    assert sorted((r.upload_id, r.member or "") for r in up.upload_rows(records, layout).collect()) == [(1, "good.csv"), (2, "open.csv"), (4, "")]
+    assert {(r.upload_id, r.member): r.reason for r in up.rejected_members(layout, records).collect()} == {
+        (1, "bad.csv"): "damaged_member", (1, "empty.csv"): "empty_member", (2, "secret.csv"): "encrypted_member", (3, None): "unreadable_file",
+    }
+
+
+def test_both_header_rules_agree(spark):
+    names = ["Te\u0301mp (°C)", "Fläche m²", "a\tb_", "tail_\n", "x__", "Wind-Speed", "ａＢ‿c", "٣ Σ", "½ (kW)", " lead"]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string")
+    got = [r.c for r in df.select("i", up.clean_header_col(df.n).alias("c")).orderBy("i").collect()]
+    assert got == [clean_header(n) for n in names]
+
+
 def test_header_names(spark):
     names = up.header_names(up.upload_records(_uploads(spark)))
     dup = names.where("upload_id = 2 and member = 'd2.csv' and is_duplicate").collect()

@@ -7,14 +7,17 @@ before the shuffle, and the model is a table of (turbine, slope, intercept).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windload.functions.hashing import md5_percent
 from windload.functions.power import is_missing
 from windload.functions.time import epoch_seconds
+from windload.session import join_on
 
 FEATURE = "wind_speed_ms_hourly_avg"
 LABEL = "lv_activepower_kw_hourly_sum"
@@ -75,6 +78,52 @@ def predict_linear(rows: DataFrame, model: DataFrame, keys: Sequence[str] = ("tu
     return joined.withColumn("prediction", F.col("intercept") + F.col("slope") * F.col(x)).drop("slope", "intercept")
 
 
+def fit_linear_features(
+    rows: DataFrame, features: Sequence[str], label: str = LABEL, keys: Sequence[str] = ("turbine_id",)
+) -> DataFrame:
+    """Ordinary least squares of label on several features with an intercept, per key.
+
+    Rows with a missing feature or label are left out. Returns keys, coefficients
+    (in the order of features), intercept and n_train; the first two are null
+    where features depend on each other. Covariances are aggregated by Spark; only
+    one small system per key is solved in Python.
+    """
+    keys, features, k = list(keys), list(features), len(features)
+    for column in (*features, label):
+        rows = rows.where(~is_missing(column))
+    pairs = [F.covar_pop(a, b) for a in features for b in (*features, label)]
+    moments = rows.groupBy(*keys).agg(
+        F.array(*pairs).alias("_cov"), F.array(*[F.avg(c) for c in (*features, label)]).alias("_mean"), F.count(F.lit(1)).alias("n_train")
+    )
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            coefficients, intercepts = [], []
+            for cov, mean in zip(batch.pop("_cov"), batch.pop("_mean")):
+                system = np.array(cov).reshape(k, k + 1)
+                scale = np.sqrt(np.diag(system))
+                found = None
+                if scale.all() and np.linalg.matrix_rank(system[:, :k] / np.outer(scale, scale), tol=1e-10) == k:
+                    found = np.linalg.solve(system[:, :k], system[:, k])
+                coefficients.append(None if found is None else found.tolist())
+                intercepts.append(None if found is None else float(mean[-1] - found @ np.array(mean[:-1])))
+            yield batch.assign(coefficients=pd.Series(coefficients, dtype=object, index=batch.index), intercept=pd.Series(intercepts, dtype=float, index=batch.index))
+
+    schema = ", ".join([*(f"{key} {moments.schema[key].dataType.simpleString()}" for key in keys), "n_train long", "coefficients array<double>", "intercept double"])
+    return moments.mapInPandas(solve, schema).select(
+        *keys, "coefficients", F.when(F.col("coefficients").isNotNull(), F.col("intercept")).alias("intercept"), "n_train"
+    )
+
+
+def predict_linear_features(
+    rows: DataFrame, model: DataFrame, features: Sequence[str], keys: Sequence[str] = ("turbine_id",)
+) -> DataFrame:
+    """Appends prediction, the intercept plus each coefficient times its feature, for keys with a fitted model."""
+    fitted = model.where(F.col("coefficients").isNotNull()).select(*keys, "coefficients", "intercept")
+    terms = [F.col("coefficients")[i] * F.col(name) for i, name in enumerate(features)]
+    return join_on(rows, fitted, list(keys)).withColumn("prediction", sum(terms, F.col("intercept"))).drop("coefficients", "intercept")
+
+
 def regression_metrics(scored: DataFrame, keys: Sequence[str] = ("turbine_id",)) -> DataFrame:
     """n_test, mean label, RMSE and R^2 = 1 - SSE/SST per key; R^2 null when SST is 0."""
     err = F.col("label") - F.col("prediction")

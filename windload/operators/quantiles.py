@@ -1,98 +1,84 @@
 """Exact lower quantiles per group without gathering a group in one task.
 
 The p-quantile of a group of n values is its ceil(p*n)-th smallest value (the
-lower median for p = 0.5: 2 for 1, 2, 3, 4). A global sort or percentile_disc
-would hold a whole group in one task, so a group holding a third of all rows
-would stall the job. Instead:
-
-1. One aggregation builds a mergeable quantile sketch per group
-   (percentile_approx with relative error e = 1/accuracy) and counts n.
-   Partial aggregation merges sketches before the shuffle.
-2. Spark guarantees the sketch's answer for p has a rank within
-   [floor((p - e)n), ceil((p + e)n)]. So the answers for p - 3e and p + 3e
-   bound a value band that holds the ceil(p*n)-th value whenever n >= 2/e;
-   smaller groups use their whole range [min, max].
-3. A second aggregation counts the values below the band and each distinct
-   value inside it, keyed by (group, value), so it spreads over tasks.
-4. A running sum over the band's distinct values (a few thousandths of a
-   large group, fewer with ties) finds the exact value. Should the band ever
-   miss, the query fails rather than return a wrong value.
+lower median for p = 0.5: 2 for 1, 2, 3, 4). Sorting a group would hold it in
+one task, so a group with a third of all rows would stall the job. Instead the
+range that holds the value is narrowed: each round counts a group's values in
+equal ranges between the known bounds, and the range with the wanted rank gives
+the next bounds. Counting is aggregated before the shuffle, so a round moves a
+bounded number of rows per group and task however large the group is. Ranges
+shrink by three orders of magnitude a round; measured data takes two or three.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from windload.session import broadcast_if_small, stored
+
+RANGES = 1024
+
 
 def lower_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Mapping[str, float],
-    accuracy: int = 10000,
+    df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], ranges: int = RANGES
 ) -> DataFrame:
     """Exact ceil(p*n)-th smallest non-null, non-NaN value per group and probability.
 
     Returns keys, n (the number of values), min, max and one column per name
-    in probs. Groups without values are absent.
+    in probs. Groups without values are absent. The values are written once to
+    the shared folder and read again in each round.
     """
-    keys = list(keys)
-    names = list(probs)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
+    keys, names = list(keys), list(probs)
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    values = stored(values, "quantile-values")
+    groups = stored(
+        values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max")),
+        "quantile-groups",
     )
-    margin = 3.0 / accuracy
-    lo_p = [max(probs[n] - margin, 0.0) for n in names]
-    hi_p = [min(probs[n] + margin, 1.0) for n in names]
-    sketch = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", lo_p + hi_p, accuracy).alias("_q"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-    )
-    small = F.col("_n") < 2 * accuracy
-    bounds = [
-        F.struct(
-            F.lit(name).alias("name"),
-            F.greatest(F.ceil(F.lit(probs[name]) * F.col("_n")), F.lit(1)).cast("long").alias("k"),
-            (F.col("_min") if lo_p[i] == 0.0 else F.when(small, F.col("_min")).otherwise(F.col("_q")[i])).alias("lo"),
-            (F.col("_max") if hi_p[i] == 1.0
-             else F.when(small, F.col("_max")).otherwise(F.col("_q")[len(names) + i])).alias("hi"),
-        )
-        for i, name in enumerate(names)
+    ranks = [
+        F.struct(F.lit(name).alias("_name"), F.greatest(F.ceil(F.lit(p) * F.col("n")), F.lit(1)).cast("long").alias("_rank"))
+        for name, p in probs.items()
     ]
-    targets = sketch.select(*keys, "_n", "_min", "_max", F.explode(F.array(*bounds)).alias("_t")).select(
-        *keys, "_n", "_min", "_max", "_t.*"
-    )
-    # One row per value and probability whose band it falls in or below;
-    # values below the band count under a null bucket.
-    marked = vals.join(targets, keys).where(F.col("_v") <= F.col("hi"))
-    bucket = F.when(F.col("_v") >= F.col("lo"), F.col("_v"))
-    counts = marked.groupBy(*keys, "name", "k", bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys, "name").orderBy(F.col("_b").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    bounds = groups.select(*keys, F.explode(F.array(*ranks)).alias("_r"), F.col("min").alias("_low"), F.col("max").alias("_high"))
+    bounds = stored(bounds.select(*keys, "_r.*", "_low", "_high"), "quantile-bounds")
+    found = []
+    while True:
+        found.append(bounds.where("_low = _high").select(*keys, "_name", F.col("_low").alias("_answer")))
+        bounds = bounds.where("_low < _high")
+        if bounds.isEmpty():
+            break
+        bounds = stored(_narrowed(values, bounds, keys, ranges), "quantile-bounds")
+    answers = reduce(DataFrame.unionByName, found).groupBy(*keys).pivot("_name", names).agg(F.first("_answer"))
+    same = [groups[k].eqNullSafe(answers[k]) for k in keys] or [F.lit(True)]
+    return groups.join(answers, reduce(lambda a, b: a & b, same)).select(
+        *[groups[k] for k in keys], "n", "min", "max", *names
     )
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w))
-    picked = (
-        ranked.where(F.col("_b").isNotNull() & (F.col("_cum") >= F.col("k")))
-        .groupBy(*keys, "name")
-        .agg(F.min("_b").alias("_ans"))
+
+
+def _narrowed(values: DataFrame, bounds: DataFrame, keys: list[str], ranges: int) -> DataFrame:
+    """The range, between the given bounds, that holds the wanted rank, and the rank within it.
+
+    Both bounds count on their own, so every round leaves fewer values even if
+    all others fall into one range.
+    """
+    v, low, high = F.col("_v"), F.col("_low"), F.col("_high")
+    share = (v - low) / (high - low)
+    place = F.when(v == low, -1).when(v == high, ranges).otherwise(
+        F.least(F.coalesce(F.floor(F.nanvl(share, F.lit(0.0)) * ranges), F.lit(0)), F.lit(ranges - 1))
     )
-    below = ranked.where(F.col("_b").isNull()).select(*keys, "name", F.col("_c").alias("_below"))
-    checked = (
-        targets.join(picked, [*keys, "name"], "left")
-        .join(below, [*keys, "name"], "left")
-        .withColumn("_below", F.coalesce("_below", F.lit(0)))
+    wanted = broadcast_if_small(bounds.select(*[F.col(k).alias(f"_of_{k}") for k in keys], "_name", "_rank", "_low", "_high"))
+    inside = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys], v.between(low, high))
+    counted = (
+        values.join(wanted, inside).groupBy(*keys, "_name", "_rank", place.cast("int").alias("_place"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(v).alias("_low"), F.max(v).alias("_high"))
     )
-    ok = F.col("_ans").isNotNull() & (F.col("_below") < F.col("k"))
-    answer = F.when(ok, F.col("_ans")).otherwise(F.raise_error(F.lit("quantile band missed its target")))
+    running = F.sum("_n").over(Window.partitionBy(*keys, "_name").orderBy("_place"))
     return (
-        checked.withColumn("_ans", answer)
-        .groupBy(*keys, F.col("_n").alias("n"), F.col("_min").alias("min"), F.col("_max").alias("max"))
-        .pivot("name", names)
-        .agg(F.first("_ans"))
-        .select(*keys, "n", "min", "max", *names)
+        counted.withColumn("_before", running - F.col("_n"))
+        .where((F.col("_before") < F.col("_rank")) & (F.col("_rank") <= F.col("_before") + F.col("_n")))
+        .select(*keys, "_name", (F.col("_rank") - F.col("_before")).alias("_rank"), "_low", "_high")
     )

@@ -44,7 +44,7 @@ def parse_times(readings: DataFrame) -> DataFrame:
     )
 
 
-def current_readings(readings: DataFrame, measures=MEASURES, extra=()) -> DataFrame:
+def current_readings(readings: DataFrame, measures=MEASURES, extra=(), keys=("turbine_id",)) -> DataFrame:
     """One reading per turbine and parsed time: the latest load wins.
 
     Among rows sharing turbine_id and time, the row with the latest ingested_at,
@@ -53,18 +53,15 @@ def current_readings(readings: DataFrame, measures=MEASURES, extra=()) -> DataFr
     aggregation on (turbine, time), so partial aggregation collapses repeats
     before the shuffle and a turbine with many rows still spreads over many
     tasks. Applying it to its own output changes nothing. Columns named in
-    extra are taken from the winning row too.
+    extra are taken from the winning row too. A plain export has no load
+    columns; of its rows for one time, that with the largest measures is kept.
     """
+    order = [c for c in CURRENT_ORDER if c in readings.columns]
     parsed = with_parsed_time(readings).where(F.col("datetime").isNotNull())
-    latest = F.max(F.struct(*CURRENT_ORDER, *measures, *extra)).alias("_w")
-    agg = parsed.groupBy("turbine_id", "datetime").agg(latest, F.count(F.lit(1)).alias("n_copies"))
-    return agg.select(
-        "turbine_id",
-        "datetime",
-        *[F.col(f"_w.{m}").alias(m) for m in measures],
-        *[F.col(f"_w.{c}").alias(c) for c in ["source_file", "line_no", "ingested_at", *extra]],
-        "n_copies",
-    )
+    latest = F.max(F.struct(*order, *measures, *extra)).alias("_w")
+    agg = parsed.groupBy(*keys, "datetime").agg(latest, F.count(F.lit(1)).alias("n_copies"))
+    loads = [c for c in ("source_file", "line_no", "ingested_at") if c in order]
+    return agg.select(*keys, "datetime", *[F.col(f"_w.{c}").alias(c) for c in [*measures, *loads, *extra]], "n_copies")
 
 
 def with_turbine_limits(df: DataFrame, turbines: DataFrame, spec: TurbineSpec = DEFAULT_SPEC) -> DataFrame:

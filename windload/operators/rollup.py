@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windload.functions.power import is_missing
 from windload.functions.time import utc_day, utc_month
 from windload.spec import DEFAULT_SPEC, POWER, WIND, TurbineSpec
 
@@ -81,8 +82,9 @@ def curtailment_hours(
     usable = (
         (F.pmod(e, F.lit(spec.step_s)) == 0)
         & F.col(WIND).between(F.lit(spec.cut_in_ms), F.lit(spec.cut_out_ms))
+        & ~is_missing("theoretical_power_curve_kwh")
         & (F.col("theoretical_power_curve_kwh") >= min_theoretical_kw)
-        & F.col(POWER).isNotNull()
+        & ~is_missing(POWER)
     )
     curtailed = usable & (F.col(POWER) < share * F.col("theoretical_power_curve_kwh"))
     lost = F.when(curtailed, F.col("theoretical_power_curve_kwh") - F.col(POWER))

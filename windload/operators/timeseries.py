@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from windload.functions.power import is_missing, nan_to_null
 from windload.functions.time import epoch_seconds, from_epoch
 from windload.operators.quantiles import lower_quantiles
+from windload.session import join_on
 from windload.spec import MEASURES, POWER
 
 CHUNK_S = 86400
@@ -145,7 +146,7 @@ def column_medians(df: DataFrame, keys: Sequence[str], measures: Sequence[str] =
         *keys,
         F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])).alias("_m"),
     ).select(*keys, "_m.measure", "_m.value")
-    med = lower_quantiles(long, [*keys, "measure"], "value", {"median": 0.5}, accuracy=2000)
+    med = lower_quantiles(long, [*keys, "measure"], "value", {"median": 0.5})
     return med.groupBy(*keys).pivot("measure", list(measures)).agg(F.first("median"))
 
 
@@ -164,7 +165,7 @@ def impute_median(
     keys = list(keys)
     source = df if values is None else values
     med = column_medians(source, keys, measures).select(*keys, *[F.col(m).alias(f"_med_{m}") for m in measures])
-    out = df.join(med, keys, "left")
+    out = join_on(df, med, keys, "left")
     for m in measures:
         out = out.withColumn(m, F.coalesce(nan_to_null(m), F.col(f"_med_{m}")))
     return out.drop(*[f"_med_{m}" for m in measures])
@@ -222,24 +223,36 @@ def neighbor_interpolation(neighbors: DataFrame, keys: Sequence[str] = ("turbine
     )
 
 
-def gap_runs(dense: DataFrame, keys: Sequence[str] = ("turbine_id",), step_s: int = 600) -> DataFrame:
-    """Each maximal run of consecutive gap slots: first and last slot and its length."""
+def gap_runs(current: DataFrame, keys: Sequence[str] = ("turbine_id",), step_s: int = 600) -> DataFrame:
+    """Each maximal run of consecutive empty slots of a series: first and last slot and its length.
+
+    Slots are those of time_grid. Only readings that fill a slot are looked at: a
+    gap lies between each of them and the next, or the last slot, if these are
+    more than a slot apart. current holds one reading per key and time and is
+    read more than once, so pass a stored table.
+    """
     keys = list(keys)
-    df = dense.select(*keys, "timestamp", "is_gap")
-    prev = F.struct(F.col("timestamp").alias("t"), F.col("is_gap").alias("g"))
-    df = neighbor_values(df, keys, "timestamp", {"_prev": prev}, "previous")
-    starts = F.col("is_gap") & ~(
-        F.coalesce(F.col("_prev.g"), F.lit(False)) & (F.col("_prev.t") == F.col("timestamp") - step_s)
-    )
-    df = df.where("is_gap").withColumn("_start", F.when(starts, F.col("timestamp")))
-    df = neighbor_values(df, keys, "timestamp", {"run": F.col("_start")}, "previous", inclusive=True)
+    readings = current.select(*keys, epoch_seconds("datetime").alias("epoch"))
+    placed = placed_in_grid(readings, time_bounds(readings, keys), keys, step_s)
+    ends = neighbor_values(placed, keys, "epoch", {"_next": F.col("epoch")}, "next")
+    last_slot = F.col("first_epoch") + (F.ceil((F.col("last_epoch") - F.col("first_epoch")) / step_s) - 1) * step_s
     return (
-        df.groupBy(*keys, F.col("run").alias("gap_start"))
-        .agg(F.max("timestamp").alias("gap_end"))
-        .withColumn("n_slots", ((F.col("gap_end") - F.col("gap_start")) / step_s + 1).cast("long"))
+        ends.withColumn("gap_start", F.col("epoch") + step_s)
+        .withColumn("gap_end", F.coalesce(F.col("_next") - step_s, last_slot))
+        .where("gap_start <= gap_end")
+        .select(*keys, "gap_start", "gap_end", (F.floor((F.col("gap_end") - F.col("gap_start")) / step_s) + 1).cast("long").alias("n_slots"))
     )
 
 
+def placed_in_grid(
+    readings: DataFrame, bounds: DataFrame, keys: Sequence[str], step_s: int = 600, include_end: bool = False
+) -> DataFrame:
+    """Readings whose `epoch` is a slot of their series' grid, with first_epoch and last_epoch."""
+    before_end = F.col("epoch") <= F.col("last_epoch") if include_end else F.col("epoch") < F.col("last_epoch")
+    on_grid = F.pmod(F.col("epoch") - F.col("first_epoch"), F.lit(step_s)) == 0
+    return join_on(readings, bounds.select(*keys, "first_epoch", "last_epoch"), list(keys)).where(on_grid & before_end)
+
+
 def first_readings(current: DataFrame, keys: Sequence[str] = ("turbine_id",), ts: str = "datetime", n: int = 10) -> DataFrame:
     """The n earliest rows of each key, ranked from 1; times are unique per key.
 

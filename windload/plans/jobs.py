@@ -3,17 +3,20 @@
 Each job takes a SparkSession and the folder holding the landed Parquet
 tables, and returns its result as a DataFrame. Jobs that publish tables write
 them below the session's shared checkpoint folder (spark.checkpoint.dir), in
-a new folder per run.
+a new folder per run. Given a root of their own, they go on from the tables,
+models and stream checkpoints that an earlier run left there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windload.functions.power import clamp_power as clamp_expr
 from windload.functions.power import is_missing
-from windload.functions.time import epoch_seconds
+from windload.functions.time import epoch_seconds, utc_day
 from windload.operators import forecast as fc
 from windload.operators import forest as fr
 from windload.operators import model as md
@@ -24,10 +27,10 @@ from windload.operators import timeseries as ts
 from windload.operators import merge as mg
 from windload.plans import forecasts as fp
 from windload.plans import layers, training
-from windload.session import job_folder, use_utc
+from windload.session import job_folder, stored, use_utc
 from windload.sources import tables
 from windload.sources import uploads as up
-from windload.sources.catalog import publish_table, read_latest
+from windload.sources.catalog import day_locations, latest_version, publish_table, read_days, write_days
 from windload.spec import MEASURES, POWER, WIND
 from windload.streaming import forecasts as sf
 from windload.streaming import readings as sr
@@ -159,7 +162,7 @@ def turbine_time_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dense(spark: SparkSession, folder: str) -> DataFrame:
-    cur = _current(spark, folder).select("turbine_id", "datetime", *MEASURES)
+    cur = stored(_current(spark, folder).select("turbine_id", "datetime", *MEASURES), "current-readings")
     bounds = ts.time_bounds(cur.withColumn("epoch", epoch_seconds("datetime")))
     return ts.densify(ts.time_grid(bounds), cur)
 
@@ -173,21 +176,20 @@ def densify_readings(spark: SparkSession, folder: str) -> DataFrame:
 def gap_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive missing slots per turbine."""
     _start(spark)
-    return ts.gap_runs(_dense(spark, folder))
+    return ts.gap_runs(stored(_current(spark, folder).select("turbine_id", "datetime"), "current-readings"))
 
 
 def impute_median_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Current readings with missing measures set to the turbine's lower median."""
     _start(spark)
-    cur = _current(spark, folder).select("turbine_id", "datetime", *MEASURES)
-    return ts.impute_median(cur)
+    return ts.impute_median(stored(_current(spark, folder).select("turbine_id", "datetime", *MEASURES), "current-readings"))
 
 
 def linear_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """The clamped, gridded series with missing measures filled on the line between neighbours."""
     _start(spark)
     cur = layers.clean_current(tables.readings(spark, folder), tables.turbines(spark, folder))
-    cur = cur.select("turbine_id", "datetime", *MEASURES)
+    cur = stored(cur.select("turbine_id", "datetime", *MEASURES), "current-readings")
     bounds = ts.time_bounds(cur.withColumn("epoch", epoch_seconds("datetime")))
     dense = ts.densify(ts.time_grid(bounds), cur)
     return ts.fill_linear(dense).select("turbine_id", "timestamp", *MEASURES, "is_gap")
@@ -570,13 +572,18 @@ def score_forecast_linear(spark: SparkSession, folder: str) -> DataFrame:
     return _score_linear(spark, folder)
 
 
-def score_forecast_forest(spark: SparkSession, folder: str) -> DataFrame:
+def _stored_model(spark: SparkSession, folder: str, path: str, fit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The model stored at path; it is fitted and stored first if there is none."""
+    if latest_version(spark, path) is None:
+        fr.save_model(fit(_split(spark, folder).where(F.col("split") == "train")), path)
+    return fr.load_model(spark, path)
+
+
+def score_forecast_forest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each turbine's predicted hourly power sum for in-range forecast hours, by its stored forest."""
     _start(spark)
-    path = f"{job_folder(spark, 'models')}/forest"
-    fr.save_model(fr.fit_forest(_split(spark, folder).where(F.col("split") == "train")), path)
-    rows = _operating_turbine_hours(spark, folder)
-    scored = fr.predict_forest(rows, fr.load_model(spark, path), x="wind_speed_ms_hourly_avg")
+    model = _stored_model(spark, folder, f"{root or job_folder(spark, 'models')}/forest", fr.fit_forest)
+    scored = fr.predict_forest(_operating_turbine_hours(spark, folder), model, x="wind_speed_ms_hourly_avg")
     return scored.select("site_id", "turbine_id", "timestamp", "wind_speed_ms_hourly_avg", "doc_id", "prediction")
 
 
@@ -615,13 +622,13 @@ def upload_header_names(spark: SparkSession, folder: str) -> DataFrame:
     return up.header_names(records)
 
 
-def ingest_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_upload_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every usable upload's records bound to the reading columns, published as a
     table; unusable files and members go to a quarantine list with the reason."""
     _start(spark)
     records, layout = _upload_parts(spark, folder)
-    root = job_folder(spark, "uploads")
-    publish_table(up.rejected_members(layout, tables.uploads(spark, folder)), root, "windfarm", "upload_quarantine")
+    root = root or job_folder(spark, "uploads")
+    publish_table(up.rejected_members(layout, records), root, "windfarm", "upload_quarantine")
     rows = up.upload_rows(records, layout).drop("uploaded_at")
     return publish_table(rows, root, "windfarm", "upload_bronze")
 
@@ -645,26 +652,34 @@ def upload_reading_differences(spark: SparkSession, folder: str) -> DataFrame:
     return mg.upload_differences(_upload_current(spark, folder), _current(spark, folder))
 
 
-def merge_uploads_into_bronze(spark: SparkSession, folder: str) -> DataFrame:
+def merge_uploads_into_bronze(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stored readings upserted with accepted uploads, an upload replacing the reading
-    of the same turbine and time; merging again changes nothing."""
-    _start(spark)
-    root = job_folder(spark, "merge")
-    store = publish_table(_current(spark, folder).select("turbine_id", "datetime", *MEASURES,
-                                                         F.lit("readings").alias("source")),
-                          root, "windfarm", "reading_store")
-    merged = mg.merge_uploads(store, _upload_current(spark, folder))
-    return publish_table(merged, root, "windfarm", "reading_store")
+    of the same turbine and time; merging again changes nothing. Only the days that
+    the uploads touch are written anew."""
+    _start(spark)
+    store = f"{root or job_folder(spark, 'merge')}/reading_store"
+    day = utc_day("datetime").alias("day")
+    if not day_locations(spark, store):
+        readings = _current(spark, folder).select("turbine_id", "datetime", *MEASURES, F.lit("readings").alias("source"), day)
+        write_days(readings, store)
+    uploads = stored(_upload_current(spark, folder), "current-uploads")
+    days = [row.day for row in uploads.select(day).distinct().collect()]
+    touched = read_days(spark, store, days)
+    if touched is None:
+        touched = read_days(spark, store).limit(0)
+    if days:
+        write_days(mg.merge_uploads(touched.drop("day"), uploads).withColumn("day", day), store)
+    return read_days(spark, store).drop("day")
 
 
 # Streams and incremental landing ------------------------------------------------------
 
 
-def stream_bronze_readings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_bronze_readings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Readings ingested as a stream: valid rows appended to bronze, the rest to
     quarantine, exactly once across restarts; returns the bronze table."""
     _start(spark)
-    root = job_folder(spark, "stream-bronze")
+    root = root or job_folder(spark, "stream-bronze")
     queries = sr.stream_bronze(
         tables.stream_table(spark, folder, "scada_readings"), tables.turbines(spark, folder),
         f"{root}/bronze", f"{root}/quarantine", f"{root}/checkpoint",
@@ -674,47 +689,47 @@ def stream_bronze_readings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/bronze")
 
 
-def stream_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly power sums per turbine kept from arriving readings, each hour emitted
-    once it closes 48 hours after its end; returns the emitted hours."""
+def stream_hourly_energy(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Hourly power sums per turbine from readings as they arrive, up to 48 hours after
+    an hour's end; hours still open are returned with the readings so far."""
     _start(spark)
-    root = job_folder(spark, "stream-hourly")
+    root = root or job_folder(spark, "stream-hourly")
     q = sr.run_hourly_energy(
         tables.stream_table(spark, folder, "scada_readings"), tables.turbines(spark, folder),
-        f"{root}/hourly", f"{root}/checkpoint",
+        f"{root}/arrivals", f"{root}/checkpoint",
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/hourly")
+    return sr.hourly_energy(spark.read.schema(sr.ARRIVAL_SCHEMA).parquet(f"{root}/arrivals"))
 
 
-def stream_score_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_forecasts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Forecast documents scored as they land with each turbine's stored line and
     appended to a table, exactly once across restarts; returns the table."""
     _start(spark)
-    root = job_folder(spark, "stream-score")
-    fr.save_model(md.fit_linear(_split(spark, folder).where(F.col("split") == "train")), f"{root}/linear")
+    root = root or job_folder(spark, "stream-score")
+    model = _stored_model(spark, folder, f"{root}/linear", md.fit_linear)
     q = sf.run_scored_forecasts(
         tables.stream_table(spark, folder, "forecast_docs"), tables.turbines(spark, folder),
-        fr.load_model(spark, f"{root}/linear"), f"{root}/scored", f"{root}/checkpoint",
+        model, f"{root}/scored", f"{root}/checkpoint",
     )
     q.awaitTermination()
     return spark.read.parquet(f"{root}/scored")
 
 
-def upsert_latest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_latest_forecasts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The latest forecast per site and hour, kept by merging each landed batch of
     documents into a stored table; returns the table."""
     _start(spark)
-    root = job_folder(spark, "stream-latest")
+    root = root or job_folder(spark, "stream-latest")
     q = sf.run_latest_upsert(tables.stream_table(spark, folder, "forecast_docs"), f"{root}/latest", f"{root}/checkpoint")
     q.awaitTermination()
-    return read_latest(spark, f"{root}/latest").drop("day")
+    return read_days(spark, f"{root}/latest").drop("day")
 
 
-def ingest_forecast_documents(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_forecast_documents(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Forecast documents landed once each as a table of hours; invalid ones quarantined."""
     _start(spark)
-    return fp.ingest_documents(tables.forecast_docs(spark, folder), job_folder(spark, "forecasts"))
+    return fp.ingest_documents(tables.forecast_docs(spark, folder), root or job_folder(spark, "forecasts"))
 
 
 # Sensor and curve checks ----------------------------------------------------------------

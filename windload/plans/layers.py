@@ -20,9 +20,11 @@ from windload.operators.timeseries import (
     densify,
     fill_linear,
     impute_median,
+    placed_in_grid,
     time_bounds,
     time_grid,
 )
+from windload.session import join_on, stored
 from windload.sources.catalog import publish_table
 from windload.spec import DEFAULT_SPEC, MEASURES, POWER, WIND, TurbineSpec
 
@@ -39,16 +41,22 @@ def build_bronze(readings: DataFrame) -> DataFrame:
     return readings.select(*cols)
 
 
-def clean_current(readings: DataFrame, turbines: DataFrame, spec: TurbineSpec = DEFAULT_SPEC) -> DataFrame:
-    """Current readings (latest load per turbine and time) with power clamped to [0, rating]."""
-    cur = current_readings(readings)
-    cur = with_turbine_limits(cur, turbines, spec)
-    return cur.withColumn(POWER, clamp_expr(POWER, "rated_kw_used"))
+def clean_current(
+    readings: DataFrame, turbines: DataFrame | None, spec: TurbineSpec = DEFAULT_SPEC, keys: Sequence[str] = ("turbine_id",)
+) -> DataFrame:
+    """Current readings (latest load per series and time) with power clamped to [0, rating].
+
+    Without a turbine register the spec's rating holds for all.
+    """
+    cur = current_readings(readings, keys=keys)
+    if turbines is None:
+        return cur.withColumn(POWER, clamp_expr(POWER, F.lit(spec.rated_kw)))
+    return with_turbine_limits(cur, turbines, spec).withColumn(POWER, clamp_expr(POWER, "rated_kw_used"))
 
 
 def build_silver(
     readings: DataFrame,
-    turbines: DataFrame,
+    turbines: DataFrame | None,
     keys: Sequence[str] = ("turbine_id",),
     fill: str = "median",
     include_end: bool = False,
@@ -65,16 +73,19 @@ def build_silver(
     line between neighbours first and the median for the ends.
 
     The current readings feed the bounds, the grid join and the medians; with
-    materialize they are written once to the shared checkpoint folder, so the
-    raw table is scanned and de-duplicated once and a lost executor does not
-    send the job back to the raw scan.
+    materialize they are written once to the shared folder, so the raw table is
+    scanned and de-duplicated once and a lost executor does not send the job
+    back to the raw scan.
+
+    A plain export of one turbine has no key and no load columns: pass keys=()
+    and no register.
     """
     keys = list(keys)
     if time_column != "date_time":
         readings = readings.withColumnRenamed(time_column, "date_time")
-    cur = clean_current(readings, turbines, spec).select(*keys, "datetime", *MEASURES)
+    cur = clean_current(readings, turbines, spec, keys).select(*keys, "datetime", *MEASURES)
     if materialize:
-        cur = cur.checkpoint()
+        cur = stored(cur, "current-readings")
     bounds = time_bounds(cur.withColumn("epoch", epoch_seconds("datetime")), keys)
     grid = time_grid(bounds, keys, spec.step_s, include_end)
     dense = densify(grid, cur, keys)
@@ -85,22 +96,8 @@ def build_silver(
         raise ValueError(f"unknown fill {fill!r}")
     # The readings that find a slot, found from the per-turbine bounds alone, so
     # the medians need no second pass over the grid join.
-    placed = placed_readings(cur, bounds, keys, spec.step_s, include_end)
-    return impute_median(dense, keys, values=placed).select(*keys, *SILVER_COLUMNS)
-
-
-def placed_readings(
-    cur: DataFrame, bounds: DataFrame, keys: Sequence[str], step_s: int, include_end: bool = False
-) -> DataFrame:
-    """Current readings whose time is a slot of their series' grid."""
-    e = epoch_seconds("datetime")
-    before_end = (e <= F.col("last_epoch")) if include_end else (e < F.col("last_epoch"))
-    on_grid = F.pmod(e - F.col("first_epoch"), F.lit(step_s)) == 0
-    return (
-        cur.join(bounds.select(*keys, "first_epoch", "last_epoch"), list(keys))
-        .where(on_grid & before_end)
-        .select(*keys, *MEASURES)
-    )
+    placed = placed_in_grid(cur.withColumn("epoch", epoch_seconds("datetime")), bounds, keys, spec.step_s, include_end)
+    return impute_median(dense, keys, values=placed.select(*keys, *MEASURES)).select(*keys, *SILVER_COLUMNS)
 
 
 def build_gold(
@@ -219,12 +216,10 @@ def gold_from_readings(
     per hour instead of one per slot, with no slot-level join.
     """
     keys = list(keys)
-    cur = clean_current(readings, turbines, spec).select(*keys, "datetime", *MEASURES).checkpoint()
-    bounds = time_bounds(cur.withColumn("epoch", epoch_seconds("datetime")), keys)
-    placed = cur.join(bounds.select(*keys, "first_epoch", "last_epoch"), keys).where(
-        (F.pmod(epoch_seconds("datetime") - F.col("first_epoch"), F.lit(spec.step_s)) == 0)
-        & (epoch_seconds("datetime") < F.col("last_epoch"))
-    )
+    cur = stored(clean_current(readings, turbines, spec, keys).select(*keys, "datetime", *MEASURES), "current-readings")
+    cur = cur.withColumn("epoch", epoch_seconds("datetime"))
+    bounds = time_bounds(cur, keys)
+    placed = placed_in_grid(cur, bounds, keys, spec.step_s)
     med = column_medians(placed.select(*keys, *MEASURES), keys, [POWER, WIND]).select(
         *keys, F.col(POWER).alias("_mp"), F.col(WIND).alias("_mw")
     )
@@ -235,7 +230,7 @@ def gold_from_readings(
         F.sum(known_w).alias("_sw"), F.count(known_w).alias("_nw"),
     )
     hours = hour_slots(bounds, keys, spec.step_s, spec.hour_s)
-    j = hours.join(per_hour, [*keys, "hour"], "left").join(med, keys, "left")
+    j = join_on(hours.join(per_hour, [*keys, "hour"], "left"), med, keys, "left")
     np_, nw = F.coalesce("_np", F.lit(0)), F.coalesce("_nw", F.lit(0))
     power_sum = F.when(F.col("_mp").isNull(), F.col("_sp")).otherwise(
         F.coalesce("_sp", F.lit(0.0)) + (F.col("n_slots") - np_) * F.col("_mp")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 100_000
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -31,3 +34,26 @@ def shared_folder(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/windload/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    This computes it once, cuts its lineage and survives lost executors.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if it has at most `rows` rows.
+
+    Beyond that it is returned as it is, and the join shuffles.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
+def join_on(df: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on the keys of a series; without keys, `other` has one row for all."""
+    return df.join(other, keys, how) if keys else df.join(other, F.lit(True), how)

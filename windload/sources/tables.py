@@ -41,15 +41,15 @@ def forecast_docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "forecast_docs")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table read as a stream of its files as they appear.
 
     The path is matched as a pattern, so the table may be one Parquet file or a
-    folder of them; each micro-batch takes at most max_files_per_trigger files.
+    folder of them. A micro-batch takes all files that have landed, or at most
+    max_files_per_trigger of them.
     """
     schema = read_table(spark, folder, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(table_path(folder, name) + "*")
-    )
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table_path(folder, name) + "*")

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
+import lzma
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,63 +29,92 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECORD_SCHEMA = (
     "upload_id long, turbine_id long, uploaded_at timestamp, member string, "
-    "record_no int, fields array<string>"
+    "record_no int, fields array<string>, fault string"
 )
+ROWS_AT_ONCE = 5000
 
 # Header cleaning as a Spark expression: space to underscore, lower case,
 # delete what is neither a word character nor whitespace, strip one trailing
 # underscore.
-_NOT_WORD_OR_SPACE = r"(?U)[^\w\s]"
+_NOT_WORD_OR_SPACE = r"(?U)[^\p{L}\p{N}_\s]"
 
 
 def clean_header_col(name: Column) -> Column:
     step = F.regexp_replace(F.lower(F.regexp_replace(name, " ", "_")), _NOT_WORD_OR_SPACE, "")
-    return F.regexp_replace(step, "_$", "")
+    return F.regexp_replace(step, r"_\z", "")
 
 
-def csv_records(text: str) -> list[list[str]]:
+def csv_records(text: str) -> Iterator[list[str]]:
     """CSV records of a file's text: quotes, doubled quotes and line breaks inside
     quotes; CR LF ends a line like LF. A leading byte-order mark is dropped, blank
     lines are skipped and a last record left inside an unclosed quote is dropped."""
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
-    if text.count('"') % 2 == 1 and records:
-        records.pop()
-    return records
-
-
-def _members(content: str | None, archive: bytes | None) -> list[tuple[str | None, str]]:
+    csv.field_size_limit(sys.maxsize)
+    # A last line of its own tells whether the text ended inside a quote: it is
+    # then read as part of the record before it.
+    end = "end of file"
+    lines = itertools.chain(io.StringIO(text.removeprefix("\ufeff"), newline=""), ["\n", end])
+    previous = None
+    for record in csv.reader(lines):
+        if previous:
+            yield previous
+        previous = record
+    if previous and previous != [end]:
+        return
+
+
+def _members(content: str | None, archive: bytes | None) -> Iterator[tuple[str | None, str | None, str | None]]:
+    """(member, text, fault) of a plain file or of each file in an archive; text or fault is null."""
     if content is not None:
-        return [(None, content)]
+        yield None, content, None
+        return
     if archive is None:
-        return []
-    out = []
+        yield None, None, "unreadable_file"
+        return
     try:
-        with zipfile.ZipFile(io.BytesIO(archive)) as z:
-            for info in z.infolist():
-                if info.is_dir():
-                    continue
-                out.append((info.filename, z.read(info).decode("utf-8", errors="replace")))
-    except zipfile.BadZipFile:
-        return []
-    return out
+        opened = zipfile.ZipFile(io.BytesIO(archive))
+    except (zipfile.BadZipFile, ValueError, OSError):
+        yield None, None, "unreadable_file"
+        return
+    with opened:
+        members = [info for info in opened.infolist() if not info.is_dir()]
+        if not members:
+            yield None, None, "unreadable_file"
+        for info in members:
+            if info.flag_bits & 1:
+                yield info.filename, None, "encrypted_member"
+                continue
+            try:
+                text = opened.read(info).decode("utf-8", errors="replace")
+            except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError, NotImplementedError):
+                yield info.filename, None, "damaged_member"
+            else:
+                yield info.filename, text, None
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["upload_id", "turbine_id", "uploaded_at", "member", "record_no", "fields", "fault"]
     for pdf in batches:
         rows = []
         for up in pdf.itertuples(index=False):
             archive = up.archive if isinstance(up.archive, (bytes, bytearray)) else None
             content = up.content if isinstance(up.content, str) else None
-            for member, text in _members(content, archive):
-                for i, rec in enumerate(csv_records(text)):
-                    rows.append((up.upload_id, up.turbine_id, up.uploaded_at, member, i, rec))
-        yield pd.DataFrame(rows, columns=["upload_id", "turbine_id", "uploaded_at", "member", "record_no", "fields"])
+            for member, text, fault in _members(content, archive):
+                n = 0
+                for rec in csv_records(text or ""):
+                    rows.append((up.upload_id, up.turbine_id, up.uploaded_at, member, n, rec, None))
+                    n += 1
+                    if len(rows) >= ROWS_AT_ONCE:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+                if not n:
+                    rows.append((up.upload_id, up.turbine_id, up.uploaded_at, member, -1, None, fault or "empty_member"))
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
-    """One row per CSV record of every upload and archive member; record 0 is the header."""
+    """One row per CSV record of every upload and archive member; record 0 is the header.
+
+    A member without records has one row with record_no -1 and its fault."""
     src = uploads.select("upload_id", "turbine_id", "uploaded_at", "content", "archive")
     return src.mapInPandas(_records, RECORD_SCHEMA).withColumn("_mkey", _member_key())
 
@@ -155,16 +187,12 @@ def upload_rows(records: DataFrame, layout: DataFrame, required=UPLOAD_COLUMNS)
     )
 
 
-def rejected_members(layout: DataFrame, uploads: DataFrame | None = None) -> DataFrame:
-    """Members quarantined with their reason, and, given the uploads, files that
-    hold no readable CSV at all (an empty or corrupt archive, no content)."""
+def rejected_members(layout: DataFrame, records: DataFrame) -> DataFrame:
+    """Members quarantined with their reason: an unusable header, or no record that can be read."""
     bad = layout.where(F.col("reason").isNotNull()).select("upload_id", "member", "reason")
-    if uploads is None:
-        return bad
-    unread = uploads.select("upload_id").join(layout.select("upload_id"), "upload_id", "left_anti").select(
-        "upload_id", F.lit(None).cast("string").alias("member"), F.lit("unreadable_file").alias("reason")
+    return bad.unionByName(
+        records.where(F.col("fault").isNotNull()).select("upload_id", "member", F.col("fault").alias("reason"))
     )
-    return bad.unionByName(unread)
 
 
 def infer_column_types(records: DataFrame, layout: DataFrame) -> DataFrame:

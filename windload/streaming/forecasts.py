@@ -10,7 +10,8 @@ from windload.functions.time import from_epoch, utc_day
 from windload.operators.forecast import fan_out_to_turbines, forecast_hours, latest_forecast_hours
 from windload.operators.model import predict_linear
 from windload.operators.readings import operating_range
-from windload.sources.catalog import read_latest, write_version
+from windload.session import stored
+from windload.sources.catalog import read_days, write_days
 
 SCORED_COLUMNS = ["site_id", "turbine_id", "timestamp", "wind_speed_ms_hourly_avg", "doc_id", "prediction", "requested_at"]
 
@@ -68,21 +69,21 @@ def merge_latest(stored: DataFrame | None, hours: DataFrame) -> DataFrame:
 def upsert_batch(batch: DataFrame, table_folder: str) -> None:
     """Merge one micro-batch of documents into the latest-forecast table.
 
-    The merged table is written as a new version of the table folder (see
-    sources.catalog), so a merge stopped part-way leaves the previous version
-    in place and replaying a batch gives the same rows.
+    Only the days that the documents forecast are read and written (see
+    sources.catalog). A merge stopped part-way leaves the table as it was, and
+    replaying a batch gives the same rows.
     """
     spark = batch.sparkSession
     hours = forecast_hours(batch.select("doc_id", "site_id", "requested_at", "body"))
-    hours = hours.where(F.col("timestamp").isNotNull())
-    if hours.isEmpty():
-        return
-    write_version(merge_latest(read_latest(spark, table_folder), hours), table_folder)
+    hours = stored(hours.where(F.col("timestamp").isNotNull()), "forecast-batch")
+    days = [row.day for row in hours.select(utc_day(from_epoch("timestamp")).alias("day")).distinct().collect()]
+    if days:
+        write_days(merge_latest(read_days(spark, table_folder, days), hours), table_folder)
 
 
 def run_latest_upsert(docs: DataFrame, table_folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the latest-forecast table current by merging each landed batch into it;
-    read it with sources.catalog.read_latest(spark, table_folder)."""
+    read it with sources.catalog.read_days(spark, table_folder)."""
     writer = docs.writeStream.foreachBatch(lambda b, _: upsert_batch(b, table_folder)).option(
         "checkpointLocation", checkpoint
     )
