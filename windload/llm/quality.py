@@ -76,14 +76,22 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _regression(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
-    """Logistic regression by Newton steps; the last weight is the constant."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    weights = np.zeros(x.shape[1])
-    ridge = np.full(x.shape[1], penalty)
+    """Logistic regression by Newton steps; the last weight is the constant.
+
+    Sums are taken over some rows at a time, so no further copy of x is held.
+    """
+    size = x.shape[1] + 1
+    weights, ridge = np.zeros(size), np.full(size, penalty)
     ridge[-1] = 1e-6
     for _ in range(12):
-        p = _chance(np.clip(x @ weights, -30, 30))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * weights)
+        slope, curve = -ridge * weights, np.diag(ridge)
+        for start in range(0, len(x), 1024):
+            part = np.ones((min(1024, len(x) - start), size))
+            part[:, :-1] = x[start : start + 1024]
+            p = _chance(np.clip(part @ weights, -30, 30))
+            slope += part.T @ (y[start : start + 1024] - p)
+            curve += (part * (p * (1 - p) + 1e-6)[:, None]).T @ part
+        step = np.linalg.solve(curve, slope)
         weights += step
         if np.abs(step).max() < 1e-5:
             break
@@ -91,7 +99,7 @@ def _regression(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
 
 
 def _fit_view(x: np.ndarray, y: np.ndarray) -> View:
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
+    mean, scale = x.mean(axis=0, dtype=np.float64).astype(np.float32), x.std(axis=0) + np.float32(1e-3)
     weights = _regression((x - mean) / scale, y, penalty=5.0)
     return View(mean, scale, weights[:-1], float(weights[-1]))
 
@@ -110,7 +118,7 @@ def co_train(
     if any(len(np.unique(quality[part])) < 2 for part in (apart, taught)):
         return None
     open_rows = np.flatnonzero(np.isnan(quality))
-    views, sides = [None, None], (content.astype(np.float64), metadata.astype(np.float64))
+    views, sides = [None, None], (content, metadata)
     lessons = [(taught, quality[taught])] * 2
     for _ in range(rounds):
         views = [_fit_view(side[rows], y) for side, (rows, y) in zip(sides, lessons)]
@@ -124,7 +132,7 @@ def co_train(
     return tuple(_calibrated(view, side[apart], quality[apart]) for view, side in zip(views, sides))
 
 
-def fit_quality_model(documents: DataFrame, labels: DataFrame, examples: int = 6000, unlabelled: int = 5000) -> tuple[View, View] | None:
+def fit_quality_model(documents: DataFrame, labels: DataFrame, examples: int = 8000, unlabelled: int = 8000) -> tuple[View, View] | None:
     """Co-train on about `examples` labelled and `unlabelled` further documents, chosen by a hash of doc_id.
 
     `labels` has doc_id and quality (0 or 1). Null labels are ignored; of
