@@ -177,7 +177,8 @@ def test_plain_export_reaches_gold(spark, scratch):
     silver = layers.build_silver(export, None, keys=(), time_column="datetime")
     assert silver.columns == layers.SILVER_COLUMNS and silver.count() == 8
     gold = layers.build_gold(silver, keys=()).orderBy("window_start").collect()
-    # Without a register the standard rating of 4000 kW caps the reading of 4200.
-    assert [(g.lv_activepower_kw_hourly_sum, g.n_readings) for g in gold] == [(2300.0, 6), (4000.0, 2)]
+    # Without a register the standard rating of 4000 kW caps the reading of 4200; the
+    # missing value of the same hour is the median, 400.
+    assert [(g.lv_activepower_kw_hourly_sum, g.n_readings) for g in gold] == [(2300.0, 6), (4400.0, 2)]
     same = layers.gold_from_readings(export.withColumnRenamed("datetime", "date_time"), None, keys=()).orderBy("window_start").collect()
-    assert [g.lv_activepower_kw_hourly_sum for g in same] == [2300.0, 4000.0]
+    assert [g.lv_activepower_kw_hourly_sum for g in same] == [2300.0, 4400.0]
