@@ -36,6 +36,17 @@ def test_clamp_then_cap(spark):
     assert _by_time(out, POWER, "datetime") == [0.0, 100.0, 400.0, 1000.0, 4000.0, None, 50.0]
 
 
+def test_floor_cap_count_and_project(spark):
+    r = fx.golden_readings(spark).withColumn("datetime", rd.parse_reading_time("date_time"))
+    nan = r.withColumn(POWER, F.when(F.col(POWER) == 50, F.lit(float("nan"))).otherwise(F.col(POWER)))
+    assert _by_time(rd.floor_power(nan), POWER, "datetime") == [0.0, 100.0, 400.0, 1000.0, 4200.0, None, None]
+    assert _by_time(rd.cap_power(nan, 900.0), POWER, "datetime") == [-2.0, 100.0, 400.0, 900.0, 900.0, None, None]
+    assert rd.count_readings(r).first().n_readings == 7
+    assert rd.count_readings(r, F.col(POWER) > 90, ["turbine_id"]).first().n_readings == 4
+    named = rd.project_columns(r, {"power": POWER, "again": POWER, "wind_kmh": F.col("wind_speed_ms") * 3.6})
+    assert named.columns == ["power", "again", "wind_kmh"] and named.count() == 7
+
+
 def test_clamp_is_idempotent(spark):
     r = fx.golden_readings(spark)
     once = rd.clamp_power(r, fx.turbines(spark)).drop("rated_kw_used", "cut_in_used", "is_registered")

@@ -13,7 +13,6 @@ from windload.plans import jobs
 from windload.sources.catalog import day_locations
 from windload.spec import POWER
 
-UTC = dt.timezone.utc
 HEADER = "Date/Time,LV ActivePower (kW),Wind Speed (m/s),Theoretical Power Curve (KWh),Wind Direction (°)\n"
 UPLOAD_SCHEMA = (
     "upload_id long, file_name string, turbine_id long, uploaded_at timestamp, content_type string, content string, archive binary"
@@ -114,3 +113,26 @@ def test_jobs_resume_from_their_folder(spark, data_dir, scratch, monkeypatch):
 
     monkeypatch.setattr(forest, "fit_forest", fail)
     assert run("score_forecast_forest", "models") == first
+
+
+def test_exports_reach_gold_file_by_file(spark, landed):
+    """Two plain copies of the seven-row export, one with its columns turned round, give equal series."""
+    lines = [line.split(",") for line in fx.GOLDEN_CSV.strip().splitlines()]
+    turned = "\n".join(",".join(fields[::-1]) for fields in lines).upper()
+    at = fx.LOADED
+    rows = [(1, "a.csv", 1, at, "text/csv", fx.GOLDEN_CSV, None), (2, "b.csv", None, at, "text/csv", turned, None),
+            (3, "c.csv", 1, at, "text/csv", HEADER + "31 01 2018 23:10,111,4,128,355\n", None), (4, "d.csv", 1, at, "text/csv", "a,b\n1,2\n", None)]
+    spark.createDataFrame(rows, UPLOAD_SCHEMA).write.parquet(os.path.join(os.path.dirname(landed), "exports", "scada_uploads.parquet"))
+    gold = jobs.build_gold_from_exports(spark, os.path.join(os.path.dirname(landed), "exports"))
+    got = [(r.upload_id, r.member, r.lv_activepower_kw_hourly_sum, r.n_readings) for r in gold.orderBy("upload_id", "window_start").collect()]
+    assert got == [(k, None, total, n) for k in (1, 2) for total, n in ((2300.0, 6), (4400.0, 2))]
+
+
+def test_several_features_beat_wind_alone(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = {r.turbine_id: r for r in jobs.multi_feature_power_model(spark, folder).collect()}
+    line = {r.turbine_id: r for r in jobs.linear_power_model(spark, folder).collect()}
+    assert set(rows) == set(line) and all(rows[k].n_train == line[k].n_train for k in rows)
+    fitted = [r for r in rows.values() if r.r2 is not None]
+    alone = {r.turbine_id: r.r2 for r in jobs.linear_model_metrics(spark, folder).collect()}
+    assert fitted and sum(r.r2 >= alone[r.turbine_id] for r in fitted) >= len(fitted) / 2

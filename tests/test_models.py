@@ -49,6 +49,7 @@ def test_line_matches_numpy(spark):
 def test_several_features_match_numpy(spark):
     rng = np.random.default_rng(4)
     rows = [(k, float(a), float(b), float(k + 3 * a - 2 * b + e)) for k in (1, 2) for a, b, e in rng.normal(size=(60, 3))]
+    rows += [(4, 7.0, float(i), 3.0 * i + 1) for i in range(5)]  # a constant feature takes no part
     rows += [(3, float(i), 2.0 * i, 1.0) for i in range(5)] + [(1, None, 1.0, 5.0), (1, 1.0, float("nan"), 5.0)]
     df = spark.createDataFrame(rows, "turbine_id long, a double, b double, y double")
     fit = {r.turbine_id: r for r in md.fit_linear_features(df, ["a", "b"], "y").collect()}
@@ -57,8 +58,9 @@ def test_several_features_match_numpy(spark):
         want = np.linalg.lstsq(np.c_[data[:, :2], np.ones(60)], data[:, 2], rcond=None)[0]
         assert np.allclose([*fit[k].coefficients, fit[k].intercept], want) and fit[k].n_train == 60
     assert fit[3].coefficients is None and fit[3].intercept is None
+    assert fit[4].coefficients[0] == 0 and np.allclose([fit[4].coefficients[1], fit[4].intercept], [3, 1])
     scored = md.predict_linear_features(df.where("a is not null"), md.fit_linear_features(df, ["a", "b"], "y"), ["a", "b"])
-    assert {r.turbine_id for r in scored.collect()} == {1, 2}
+    assert {r.turbine_id for r in scored.collect()} == {1, 2, 4}
     assert scored.where("turbine_id = 2").selectExpr("max(abs(prediction - y))").first()[0] < 5
 
 

@@ -136,3 +136,33 @@ def wind_error(latest: DataFrame, gold: DataFrame, turbines: DataFrame) -> DataF
         .select("site_id", "timestamp", F.col("wind_speed_ms_hourly_avg").alias("forecast"), "observed",
                 (F.col("wind_speed_ms_hourly_avg") - F.col("observed")).alias("error"), "n_turbines")
     )
+
+
+# Speed units of the systems a forecast can be requested in.
+UNIT_GROUPS = {"metric": "km/h", "us": "mph"}
+
+
+def forecast_accuracy(hours: DataFrame, gold: DataFrame, turbines: DataFrame, model: DataFrame) -> DataFrame:
+    """Forecast against actual farm production per site and whole days ahead.
+
+    hours are those of forecast_hours with unit_group. Per document and hour the
+    first listing counts; speeds are converted by their unit system and kept from
+    3 to 25 m/s. A farm's lines and production are added up per hour first, so
+    documents never fan out to turbines.
+    """
+    ahead = F.col("timestamp") * 1_000_000 >= F.unix_micros("requested_at")
+    first = hours.where(ahead).groupBy("doc_id", "site_id", "requested_at", "unit_group", "timestamp").agg(
+        F.min(F.struct("day_index", "hour_index", F.col("wind_speed_ms_hourly_avg").alias("speed"))).alias("first")
+    )
+    factor = F.coalesce(*[F.when(F.col("unit_group") == group, F.lit(SPEED_UNITS[unit])) for group, unit in UNIT_GROUPS.items()])
+    speeds = operating_range(first.withColumn("speed", F.col("first.speed") * factor), "speed")
+    lines = turbines.select("turbine_id", "site_id").join(model.where(F.col("slope").isNotNull()), "turbine_id")
+    farms = gold.join(lines, "turbine_id").groupBy("site_id", F.unix_timestamp("window_start").alias("timestamp")).agg(
+        F.sum("slope").alias("slopes"), F.sum("intercept").alias("intercepts"), F.sum("lv_activepower_kw_hourly_sum").alias("actual")
+    )
+    miss = F.col("intercepts") + F.col("slopes") * F.col("speed") - F.col("actual")
+    lead = F.floor((F.col("timestamp") * 1_000_000 - F.unix_micros("requested_at")) / F.lit(86_400_000_000)).cast("int")
+    return speeds.join(farms, ["site_id", "timestamp"]).groupBy("site_id", lead.alias("lead_day")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("actual").alias("actual_mean"), F.avg(miss).alias("bias"),
+        F.avg(F.abs(miss)).alias("mae"), F.sqrt(F.avg(miss * miss)).alias("rmse"),
+    )

@@ -11,12 +11,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windload.functions.hashing import md5_percent
 from windload.functions.power import is_missing
-from windload.functions.time import epoch_seconds
+from windload.functions.time import epoch_seconds, utc_month
 from windload.session import join_on
 
 FEATURE = "wind_speed_ms_hourly_avg"
@@ -84,27 +84,31 @@ def fit_linear_features(
     """Ordinary least squares of label on several features with an intercept, per key.
 
     Rows with a missing feature or label are left out. Returns keys, coefficients
-    (in the order of features), intercept and n_train; the first two are null
-    where features depend on each other. Covariances are aggregated by Spark; only
-    one small system per key is solved in Python.
+    (in the order of features), intercept and n_train. A constant feature has the
+    coefficient 0; coefficients and intercept are null where the others depend on
+    each other. Covariances are aggregated by Spark; only one small system per key
+    is solved in Python.
     """
     keys, features, k = list(keys), list(features), len(features)
     for column in (*features, label):
         rows = rows.where(~is_missing(column))
     pairs = [F.covar_pop(a, b) for a in features for b in (*features, label)]
     moments = rows.groupBy(*keys).agg(
-        F.array(*pairs).alias("_cov"), F.array(*[F.avg(c) for c in (*features, label)]).alias("_mean"), F.count(F.lit(1)).alias("n_train")
+        F.array(*pairs).alias("_cov"), F.array(*[F.avg(c) for c in (*features, label)]).alias("_mean"),
+        F.array(*[F.min(c) < F.max(c) for c in features]).alias("_varies"), F.count(F.lit(1)).alias("n_train"),
     )
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             coefficients, intercepts = [], []
-            for cov, mean in zip(batch.pop("_cov"), batch.pop("_mean")):
-                system = np.array(cov).reshape(k, k + 1)
-                scale = np.sqrt(np.diag(system))
-                found = None
-                if scale.all() and np.linalg.matrix_rank(system[:, :k] / np.outer(scale, scale), tol=1e-10) == k:
-                    found = np.linalg.solve(system[:, :k], system[:, k])
+            for cov, mean, varies in zip(batch.pop("_cov"), batch.pop("_mean"), batch.pop("_varies")):
+                system, used, found = np.array(cov).reshape(k, k + 1), np.flatnonzero(varies), np.zeros(k)
+                square = system[np.ix_(used, used)]
+                scale = np.sqrt(np.diag(square))
+                if len(used) and np.linalg.matrix_rank(square / np.outer(scale, scale), tol=1e-10) < len(used):
+                    found = None
+                elif len(used):
+                    found[used] = np.linalg.solve(square, system[used, k])
                 coefficients.append(None if found is None else found.tolist())
                 intercepts.append(None if found is None else float(mean[-1] - found @ np.array(mean[:-1])))
             yield batch.assign(coefficients=pd.Series(coefficients, dtype=object, index=batch.index), intercept=pd.Series(intercepts, dtype=float, index=batch.index))
@@ -143,6 +147,43 @@ def regression_metrics(scored: DataFrame, keys: Sequence[str] = ("turbine_id",))
     )
 
 
+def walk_forward_errors(hours: DataFrame, keys: Sequence[str] = ("turbine_id",)) -> DataFrame:
+    """Errors of each month's hours under the line fitted to all hours of earlier months, per key.
+
+    hours has feature, label and window_start. Each month is summed up once, by
+    means and covariances about them, and earlier months are put together from
+    these, so near-constant features lose no precision.
+    """
+    keys = list(keys)
+    hours = hours.withColumn("month", utc_month("window_start"))
+    x, y = F.col("feature"), F.col("label")
+    moments = F.struct(
+        F.count(F.lit(1)).alias("n"), F.avg(x).alias("x"), F.avg(y).alias("y"), F.var_pop(x).alias("xx"),
+        F.covar_pop(x, y).alias("xy"), F.min(x).alias("low"), F.max(x).alias("high"),
+    )
+    earlier = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = hours.groupBy(*keys, "month").agg(moments.alias("_m")).withColumn("_past", F.collect_list("_m").over(earlier))
+
+    def total(part) -> Column:
+        return F.aggregate("_past", F.lit(0.0), lambda sum_, m: sum_ + m["n"] * part(m))
+
+    lines = (
+        months.where(F.size("_past") > 0)
+        .withColumn("n_train", total(lambda m: F.lit(1.0)).cast("long"))
+        .withColumn("_x", total(lambda m: m["x"]) / F.col("n_train"))
+        .withColumn("_y", total(lambda m: m["y"]) / F.col("n_train"))
+        .withColumn("_xx", total(lambda m: m["xx"] + (m["x"] - F.col("_x")) * (m["x"] - F.col("_x"))))
+        .withColumn("_xy", total(lambda m: m["xy"] + (m["x"] - F.col("_x")) * (m["y"] - F.col("_y"))))
+        .withColumn("_varies", F.array_min("_past.low") < F.array_max("_past.high"))
+        .withColumn("slope", F.when(F.col("_varies"), F.col("_xy") / F.col("_xx")))
+        .select(*keys, "month", "n_train", "slope", (F.col("_y") - F.col("slope") * F.col("_x")).alias("intercept"))
+    )
+    error = F.col("intercept") + F.col("slope") * x - y
+    return hours.join(lines, [*keys, "month"]).groupBy(*keys, "month", "n_train", "slope", "intercept").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg(y).alias("label_mean"), F.avg(error).alias("bias"), F.sqrt(F.avg(error * error)).alias("rmse")
+    )
+
+
 def rank_models(metrics: DataFrame, keys: Sequence[str] = ("turbine_id",)) -> DataFrame:
     """Flags per key the model with the highest R^2; null R^2 ranks lowest, ties go by name."""
     w = Window.partitionBy(*keys).orderBy(F.col("r2").desc_nulls_last(), F.col("model").asc())

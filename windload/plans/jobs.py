@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from windload.functions.power import clamp_power as clamp_expr
 from windload.functions.power import is_missing
 from windload.functions.time import epoch_seconds, utc_day
+from windload.operators import energy as en
 from windload.operators import forecast as fc
 from windload.operators import forest as fr
 from windload.operators import model as md
@@ -356,7 +357,7 @@ def wind_power_density_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def power_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Current readings whose power lies outside the turbine's box-plot fences."""
     _start(spark)
-    out = pf.flag_outliers(_current(spark, folder))
+    out = pf.flag_outliers(stored(_current(spark, folder).select("turbine_id", "datetime", POWER), "current-readings"))
     return out.select("turbine_id", "datetime", POWER, "q1", "q3", "low_fence", "high_fence")
 
 
@@ -746,7 +747,7 @@ def empirical_power_curve(spark: SparkSession, folder: str) -> DataFrame:
     0.5 m/s wind bin over readings in the 3 to 25 m/s operating range."""
     _start(spark)
     cur = layers.clean_current(tables.readings(spark, folder), tables.turbines(spark, folder))
-    return pf.empirical_power_curve(rd.operating_range(cur))
+    return pf.empirical_power_curve(stored(rd.operating_range(cur).select("turbine_id", WIND, POWER), "operating-readings"))
 
 
 def curtailment_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -755,3 +756,75 @@ def curtailment_hours(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     cur = layers.clean_current(tables.readings(spark, folder), tables.turbines(spark, folder))
     return ru.curtailment_hours(cur)
+
+
+# Reports on energy and model quality ------------------------------------------------------
+
+
+def build_gold_from_exports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Hourly gold from plain export files that name no turbine, each file as one series;
+    bronze, silver and gold are published."""
+    _start(spark)
+    root = root or job_folder(spark, "exports")
+    records, layout = _upload_parts(spark, folder)
+    keys = ["upload_id", "series"]
+    # A plain file has no member name; series are never null, so they can be joined on.
+    series = F.coalesce(F.concat(F.lit("/"), "member"), F.lit("")).alias("series")
+    rows = up.upload_rows(records, layout).select("upload_id", series, F.col("row_no").alias("line_no"), "datetime", *MEASURES)
+    bronze = publish_table(rows, root, "windfarm", "export_bronze")
+    silver = publish_table(layers.build_silver(bronze, None, keys, time_column="datetime"), root, "windfarm", "export_silver")
+    gold = publish_table(layers.build_gold(silver, keys), root, "windfarm", "export_gold")
+    member = F.when(F.col("series") != "", F.expr("substring(series, 2)"))
+    return gold.select("upload_id", member.alias("member"), *[c for c in gold.columns if c not in keys])
+
+
+def forecast_power_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far forecast farm production missed actual production, by days ahead."""
+    _start(spark)
+    turbines, gold = tables.turbines(spark, folder), stored(_gold(spark, folder), "gold")
+    model = md.fit_linear(md.train_test_split(gold).where(F.col("split") == "train"))
+    hours = fc.forecast_hours(tables.forecast_docs(spark, folder), extra=("unit_group",))
+    return fc.forecast_accuracy(hours, gold, turbines, model)
+
+
+def monthly_energy_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each turbine's monthly energy five days after the month and now, with late and corrected readings."""
+    _start(spark)
+    return en.monthly_restatements(tables.readings(spark, folder), tables.turbines(spark, folder))
+
+
+def outage_energy_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy missing from every outage, estimated from the farm's other turbines."""
+    _start(spark)
+    current = stored(_current(spark, folder).select("turbine_id", "datetime", POWER), "current-readings")
+    return en.outage_losses(ts.gap_runs(current), current, tables.turbines(spark, folder))
+
+
+def walk_forward_power_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of each turbine's line when fitted to all earlier months and applied to the next."""
+    _start(spark)
+    return md.walk_forward_errors(_split(spark, folder))
+
+
+def multi_feature_power_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each turbine's hourly power fitted on wind, theoretical power, month and hour of day, with held-out errors."""
+    _start(spark)
+    silver = stored(_silver(spark, folder), "silver")
+    features = ["wind", "theoretical", "month", "hour"]
+    start = F.timestamp_seconds(F.col("timestamp") - F.pmod("timestamp", F.lit(3600)))
+    theoretical = silver.groupBy("turbine_id", start.alias("window_start")).agg(F.sum("theoretical_power_curve_kwh").alias("theoretical"))
+    hours = stored(
+        md.train_test_split(layers.build_gold(silver)).join(theoretical, ["turbine_id", "window_start"])
+        .where(~is_missing("theoretical"))
+        .select("turbine_id", "split", "label", F.col("feature").alias("wind"), "theoretical",
+                F.month("window_start").cast("double").alias("month"), F.hour("window_start").cast("double").alias("hour")),
+        "model-hours",
+    )
+    model = stored(md.fit_linear_features(hours.where("split = 'train'"), features, "label"), "model")
+    test = hours.where("split = 'test'")
+    metrics = md.regression_metrics(md.predict_linear_features(test, model, features)).select("turbine_id", "rmse", "r2")
+    sizes = test.groupBy("turbine_id").agg(F.count(F.lit(1)).alias("n_test"))
+    return model.join(sizes, "turbine_id", "left").join(metrics, "turbine_id", "left").select(
+        "turbine_id", "intercept", *[F.col("coefficients")[i].alias(f"{name}_coef") for i, name in enumerate(features)],
+        "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"), "rmse", "r2",
+    )

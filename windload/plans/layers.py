@@ -29,10 +29,6 @@ from windload.sources.catalog import publish_table
 from windload.spec import DEFAULT_SPEC, MEASURES, POWER, WIND, TurbineSpec
 
 SILVER_COLUMNS = ["timestamp", "datetime", *MEASURES, "is_gap"]
-GOLD_COLUMNS = [
-    "window_start", "window_end", "lv_activepower_kw_hourly_sum", "wind_speed_ms_hourly_avg",
-    "n_readings", "energy_kwh",
-]
 
 
 def build_bronze(readings: DataFrame) -> DataFrame:

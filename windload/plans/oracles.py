@@ -53,6 +53,11 @@ USES = {
     "linear_gap_fill": ["turbine_time_grid", "current_readings"],
     "empirical_power_curve": ["current_readings"],
     "curtailment_hours": ["current_readings"],
+    "forecast_power_accuracy": ["forecast_documents_hours", "build_gold", "linear_power_model"],
+    "forecast_documents_hours": ["forecast_hours"],
+    "monthly_energy_restatements": ["parsed_readings"],
+    "outage_energy_losses": ["gap_runs", "current_readings"],
+    "walk_forward_power_errors": ["train_test_split_hours"],
 }
 
 

@@ -122,10 +122,6 @@ def scan_table(spark: SparkSession, root: str, database: str, name: str) -> Data
     return df
 
 
-def table_exists(spark: SparkSession, root: str, database: str, name: str) -> bool:
-    return latest_version(spark, table_folder(root, database, name)) is not None
-
-
 def append_location(root: str, database: str, name: str) -> str:
     return f"{table_folder(root, database, name)}/appended"
 
