@@ -101,3 +101,18 @@ def test_mined_rules_generalise(spark):
     rules = [("block" if way == "win" else "allow", f"shop{k}.spam.org/{way}/") for k in range(7) for way in ("win", "news")]
     got = {r.page_id: r for r in url_rules.judge_urls(_pages(spark, pages), rules).collect()}
     assert (got[200].rule, got[200].verdict, got[201].verdict) == (None, "block", "allow")
+
+
+def test_parts_common_among_other_urls_block_nothing(spark):
+    pages = [(f"http://a.net/es/{k}", "") for k in range(40)] + [(f"http://b{k % 9}.net/en/{k}", "") for k in range(60)]
+    pages += [(f"http://c.org/win/{k}", "") for k in range(50)] + [("http://d.org/win/1", ""), ("http://c.org/win/good/1", "")]
+    rules = [("block", "net/es/"), ("block", "c.org/win/"), ("allow", "c.org/win/good/")]
+    got = url_rules.judge_urls(_pages(spark, pages), rules).filter("rule IS NULL").collect()
+    assert {r.url for r in got if r.verdict == "block"} == {"http://d.org/win/1"} and len(got) == 61
+
+
+def test_uncovered_urls_do_not_weaken_an_exception(spark):
+    urls = [(["a"], "block")] * 90 + [(["a", "b"], "allow")] * 6 + [(["a", "b"], None)] * 4
+    found = url_rules.mine_rules(spark.createDataFrame(urls, "parts array<string>, verdict string"))
+    best = url_rules.apply_rules(spark.createDataFrame([(["a", "b"],), (["a"],)], "parts array<string>"), found)
+    assert {tuple(r.parts): r.mined for r in best.collect()} == {("a", "b"): "allow", ("a",): "block"}
