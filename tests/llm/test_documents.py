@@ -92,6 +92,22 @@ def test_field_adds_what_has_no_fixed_form():
     assert texts[0][found[0][0][1] : found[0][0][2]].startswith('"77aa')
 
 
+def test_field_finds_groups_and_secrets_of_letters():
+    # Made-up account numbers, passwords and tokens.
+    cases = [
+        ("pay iban [GB82 WEST 1234 5698 7654 32] now", "account"), ("send to [GB29 NWBK 6016 1331 9268 19] today", "account"),
+        ("his password: [sunflower] was old", "secret"), ('a token = "[hGtRfDeSwAqYxCvB]" in there', "secret"), ("set password = [moonlight] here", "secret"),
+    ]
+    field = pii.train_field()
+    for marked, kind in cases:
+        text = marked.replace("[", "").replace("]", "")
+        hidden = marked[marked.index("[") + 1 : marked.index("]")]
+        spans = pii.find_spans([text], field)[0]
+        assert [s[0] for s in spans] == [kind] and text[spans[0][1] : spans[0][2]].strip('"') == hidden, (text, spans)
+    plain = ["the key to success is a secret of the trade", "they lost the password and the token of trust", "THE TEAM WON 3 GAMES IN 2020 AND LOST 4"]
+    assert pii.find_spans(plain, field) == [[], [], []]
+
+
 def test_masking_keeps_rows_and_columns(spark):
     docs = rows.documents(spark, [*rows.ODD_TEXTS, "mail a@b.org or +1 (202) 555-0101 now"], extra=True)
     got = {r.doc_id: r for r in pii.mask_personal_data(docs).collect()}

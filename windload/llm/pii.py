@@ -4,8 +4,9 @@ Patterns find e-mail addresses, IP addresses, card numbers and phone numbers
 exactly as they are defined. A linear-chain conditional random field over word
 shapes, trained from the small labelled table below, adds what has no fixed
 form: secrets, account numbers, and phone numbers or addresses written another
-way. Only a word with a digit or an '@' can be part of such a span, so the chain
-falls apart into short runs of such words; they are decoded together by Viterbi.
+way. It labels words with a digit or an '@', the words around them, and what
+follows a cue such as 'password'; the chain falls apart into short runs of such
+words, and they are decoded together by Viterbi.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -62,6 +64,23 @@ account [account 12-3456-789012] is closed
 account number [account 0012345678] please
 ssn [account 078-05-1120] on the form
 passport [account C01X00T47] expires soon
+iban [account FR14 2004 1010 0505 0001 3M02 606] is ours
+iban: [account MT84 MALT 0110 0001 2345 MTLC AST0 01S] please
+pay to [account NL91 ABNA 0417 1643 00] by friday
+password = [secret swordfish] for all
+password: [secret opensesame] is old
+the password: [secret Wintergarden] was lost
+passwd = [secret letmein] again
+secret = [secret "correcthorsebattery"] in the file
+secret: [secret qwertzuiop] do not share
+token = [secret "kQzWvTxRbNmLpHsD"] was here
+token: [secret abcdefghijkl] de
+api_key = [secret XkPqLmZrTvWn] here
+key = [secret "mnbvcxylkjhg"] stays
+bearer [secret QmFzZVNpeHR5Rm91ckVuY29kZWQ] header
+bearer [secret kjHgFdSaPoIuZtReWqYxCvBnM] header
+[secret password=swordfish] was set
+[secret token="qpwoeiruty"] in the file
 in 1998 the house was sold
 on 12 may 2021 we met
 the year 2024 was warm and 2025 is not
@@ -81,11 +100,30 @@ http://example.org/en/7712?page=2 is a link
 the @ sign and @name are signs
 h2o and co2 and mp3
 ran 26.2 miles in 3:59:59
+the key to the house was lost
+the secret of the old wood is safe
+a token of love and a bearer of news
+enter your password and log in
+the password is required for all users
+on account of the rain we left
+what is an iban and who needs one
+the key = value form is common
+the key: patience and hard work
+account: savings or current
+your account: open it today
+key: see the table below
+IN 1998 THE HOUSE WAS SOLD
+the US had 50 states and the EU 27 members
+NATO met in 2019 in LONDON with 29 flags
 """
 
 _MARK = re.compile(r"\[(\w+) ([^\]]*)\]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _HINT = re.compile(r"[0-9@]")
+_CUE = re.compile(r"(?i)(?<![a-z])(?:passw(?:or[dt]|d)|passphrase|secret|token|(?:api|access)?key|bearer|iban|account|passport)(?![a-z])")
+_AROUND, _AFTER_CUE = 2, 6
+_NEXT = {n: re.compile(rf"(?:[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){{0,{n}}}") for n in (_AROUND, _AFTER_CUE)}
+_GROUP = re.compile(r"[^0-9@]*[0-9@]|[A-Z]{1,6}\W*\Z")
 _DIGIT = re.compile(r"[0-9]")
 _SPACES = " \t\n\x0b\x0c\r"
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -139,21 +177,38 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _runs(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """Runs of neighbouring words with a digit or '@', each with the two words before it."""
-    run, at = [], _HINT.search(text)
-    while at:
-        start, end = at.start(), at.end()
-        while start and text[start - 1] not in _SPACES:
-            start -= 1
+def _places(text: str) -> Iterator[tuple[int, int]]:
+    """From where to where words are labelled around each hint and after each cue, in text order."""
+    done, hint, cue = 0, _HINT.search(text), _CUE.search(text)
+    while hint or cue:
+        is_hint = not cue or hint is not None and hint.start() <= cue.start()
+        start = (hint if is_hint else cue).start()
         end = _WORD.match(text, start).end()
-        if run and text[run[-1][1] : start].strip(_SPACES):
-            yield " ".join(text[max(0, run[0][0] - 40) : run[0][0]].split()[-2:]), run
-            run = []
-        run.append((start, end))
-        at = _HINT.search(text, end)
-    if run:
-        yield " ".join(text[max(0, run[0][0] - 40) : run[0][0]].split()[-2:]), run
+        for step in range(1 + _AROUND * is_hint):
+            while step and start > done and text[start - 1] in _SPACES:
+                start -= 1
+            while start > done and text[start - 1] not in _SPACES:
+                start -= 1
+        done = end
+        yield start, _NEXT[_AROUND if is_hint else _AFTER_CUE].match(text, end).end()
+        hint = _HINT.search(text, end) if hint and hint.start() < end else hint
+        cue = _CUE.search(text, end) if cue and cue.start() < end else cue
+
+
+def _runs(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+    """Runs of neighbouring words to label, each with the two words before it."""
+
+    def run(start: int, end: int) -> tuple[str, list[tuple[int, int]]]:
+        return " ".join(text[max(0, start - 40) : start].split()[-2:]), [m.span() for m in _WORD.finditer(text, start, end)]
+
+    first = last = None
+    for start, end in _places(text):
+        if first is not None and start > last and text[last:start].strip(_SPACES):
+            yield run(first, last)
+            first = None
+        first, last = (start, end) if first is None else (first, max(last, end))
+    if first is not None:
+        yield run(first, last)
 
 
 def _shape(word: str) -> str:
@@ -161,19 +216,39 @@ def _shape(word: str) -> str:
     return "".join(key for key, _ in groupby(marks))
 
 
-def word_features(words: list[str], before: str, i: int) -> list[str]:
-    """Names of the features of the i-th word of a run."""
-    word, shape = words[i], _shape(words[i])
-    digits = sum(c.isdigit() for c in word)
+@lru_cache(1 << 16)
+def _own_features(word: str) -> tuple[str, ...]:
+    shape, digits = _shape(word), sum(c.isdigit() for c in word)
     bare = word.strip("\"'.,;:!?")
-    context = re.findall(r"[a-z_]+", before.lower())
-    return [
+    cue = _CUE.search(word)
+    return (
         "any", f"shape {shape[:12]}", f"size {min(len(word), 40).bit_length()}", f"digits {min(digits, 20).bit_length()}",
         f"share {4 * digits // len(word)}", f"starts {shape[0]}", f"ends {shape[-1]}", f"turns {min(len(shape), 24) // 4}",
         f"hex {len(bare) >= 16 and all(c in '0123456789abcdefABCDEF' for c in bare)}", f"quoted {word[0] == word[-1:] == chr(34)}",
-        f"mail {'@' in word} {'.' in word}", f"place {min(i, 2)}", f"run {min(len(words), 5)}",
-        *(f"after {name}" for name in context), f"after sign {before[-1:] if before[-1:] in '=:' else ''}",
-    ]
+        f"mail {'@' in word} {'.' in word}", f"sets {bool(cue) and word[cue.end() : cue.end() + 1] in ('=', ':') and len(word) > cue.end() + 4}",
+    )
+
+
+def run_features(before: str, words: list[str]) -> Iterator[list[str]]:
+    """Names of the features of each word of a run.
+
+    Neighbouring words with a digit, an '@' or only a few capitals form a group
+    and share what stands before it; any other word is a group of its own.
+    """
+    at = 0
+    while at < len(words):
+        end = at + 1
+        if _GROUP.match(words[at]):
+            while end < len(words) and _GROUP.match(words[end]):
+                end += 1
+        ahead = " ".join([*before.split(), *words[max(0, at - 2) : at]][-2:])
+        sign = ahead[-1:] if ahead[-1:] in ("=", ":") else ""
+        shared = [f"run {min(end - at, 5)}", *(f"after {name}" for name in re.findall(r"[a-z_]+", ahead.lower()))]
+        shared += [f"after sign {sign}", f"told {bool(_CUE.search(ahead))} {bool(sign)}"]
+        for i in range(at, end):
+            plain = not _HINT.search(words[i])
+            yield [*_own_features(words[i]), f"place {min(i - at, 2)}", *shared, f"plain {plain} {shared[-1]} {len(words[i]) > 3}"]
+        at = end
 
 
 @dataclass(frozen=True)
@@ -189,8 +264,8 @@ class Field:
         scores = np.zeros((len(runs), longest, len(_LABELS)))
         scores[:, :, 1:] = -1e9
         for r, (before, words) in enumerate(runs):
-            for i in range(len(words)):
-                known = [self.names[f] for f in word_features(words, before, i) if f in self.names]
+            for i, features in enumerate(run_features(before, words)):
+                known = [self.names[f] for f in features if f in self.names]
                 scores[r, i] = self.weights[known].sum(axis=0)
         return scores
 
@@ -240,10 +315,10 @@ def train_field(table: str = LABELLED, steps: int = 300, penalty: float = 0.02)
     examples = _examples(table)
     names: dict[str, int] = {}
     for before, words, _ in examples:
-        for i in range(len(words)):
-            for feature in word_features(words, before, i):
+        for features in run_features(before, words):
+            for feature in features:
                 names.setdefault(feature, len(names))
-    rows = [[np.array([names[f] for f in word_features(words, before, i)]) for i in range(len(words))] for before, words, _ in examples]
+    rows = [[np.array([names[f] for f in features]) for features in run_features(before, words)] for before, words, _ in examples]
     n = len(_LABELS)
     weights, moves = np.zeros((len(names), n)), np.zeros((n, n))
     squares = [np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)]
