@@ -1,6 +1,7 @@
 """Page text, web archives and URL rules on small tables."""
 
 import gzip
+import hashlib
 
 import numpy as np
 
@@ -81,6 +82,23 @@ def test_salvage_after_damage():
     assert [i.get("record_id") for i in warc.salvage(wrong + plain[1])] == [None, "1"]
 
 
+def test_salvage_of_records_that_share_a_member():
+    payloads = [" ".join(rows.words(k, 9000)).encode() for k in range(6)]
+    plain = [warc.record_bytes(str(k), "http://a.org", p, hashlib.sha256(p).hexdigest()) for k, p in enumerate(payloads)]
+    whole = gzip.compress(b"".join(plain), mtime=0)
+    assert [i["record_id"] for i in warc.salvage(whole + gzip.compress(plain[0] + plain[1]))] == [*"012345", "0", "1"]
+    # Deliberately damaged: a wrong record and left-over bytes inside a member, then a member with a flipped byte.
+    wrong = plain[1][:-9] + b"?" + plain[1][-8:]
+    items = list(warc.salvage(gzip.compress(plain[0] + wrong + plain[2] + b"left over")))
+    assert [i.get("record_id") for i in items] == ["0", None, "2", None]
+    assert items[1]["gap"] == f"wrong block digest (inflated bytes {len(plain[0])} to {len(plain[0] + wrong)})" and "no version line" in items[3]["gap"]
+    for broken in (whole[: len(whole) // 2], whole[: len(whole) // 2] + b"\xff" * 40 + whole[len(whole) // 2 + 40 :]):
+        items = list(warc.salvage(broken + gzip.compress(plain[5])))
+        found = [i.get("record_id") for i in items]
+        assert found[:2] == ["0", "1"] and found[-2:] == [None, "5"] and items[-2]["gap"] and len(found) == len(set(found))
+        assert items[-2]["offset"] == items[0]["offset"] + items[0]["length"]
+
+
 def test_url_rules(spark):
     urls = [
         "http://x.com/a", "https://EXAMPLE.com/en/1?q", "https://www.example.com/en/1", "https://a.www.example.com/en/1", "http://myexample.com/en/",

@@ -1,6 +1,7 @@
 """Web archives: writing pages as WARC records and reading archives back, damaged ones too.
 
-An archive is a series of gzip members, one per record. Pages with equal
+An archive is written as a series of gzip members, one per record; the reader
+takes members of any number of records, and plain records too. Pages with equal
 payloads are stored once; later ones become revisit records that name the first.
 The reader checks every record. After a failed check it looks for the next
 member or version line that does hold a record, goes on from there, and reports
@@ -14,6 +15,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,7 @@ _ARCHIVE_COLUMNS = pa.schema([("content", pa.binary())])
 
 _VERSION = b"WARC/1.1\r\n"
 _MEMBER = b"\x1f\x8b\x08"
+_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _STEP = 1 << 16
 _END_MARK = gzip.compress(b"", mtime=0)
@@ -66,22 +69,22 @@ def record_bytes(record_id: str, uri: str | None, payload: bytes, digest: str, f
     return _VERSION + b"\r\n".join(head) + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _parse(data: bytes) -> tuple[dict, int]:
-    """The record that starts `data` and its length; ValueError if a check fails."""
-    if not re.match(rb"WARC/1\.[01]\r\n", data):
+def _parse(data: bytes, at: int = 0) -> tuple[dict, int]:
+    """The record at `at` and where it ends; ValueError if a check fails."""
+    if not _VERSION_LINE.match(data, at):
         raise ValueError("no version line")
-    head_end = data.find(b"\r\n\r\n")
+    head_end = data.find(b"\r\n\r\n", at)
     if head_end < 0:
         raise ValueError("unfinished header")
-    pairs = (line.partition(b":") for line in data[:head_end].split(b"\r\n")[1:])
+    pairs = (line.partition(b":") for line in data[at:head_end].split(b"\r\n")[1:])
     head = {k.strip().lower().decode("latin-1"): v.strip().decode("utf-8", "replace") for k, _, v in pairs}
     if not head.get("content-length", "").isdigit():
         raise ValueError("no content length")
     start = head_end + 4
     end = start + int(head["content-length"])
-    block = data[start:end]
     if data[end : end + 4] != b"\r\n\r\n":
         raise ValueError("wrong content length")
+    block = data[start:end]
     if head.get("warc-block-digest", "").startswith("sha256:"):
         if hashlib.sha256(block).hexdigest() != head["warc-block-digest"][7:]:
             raise ValueError("wrong block digest")
@@ -101,39 +104,94 @@ def _parse(data: bytes) -> tuple[dict, int]:
     }, end + 4
 
 
-def _inflate(data: memoryview, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at `start` and where it ends; ValueError if it is damaged."""
+def _inflate(data: memoryview, start: int) -> tuple[bytes, int, str]:
+    """The content of the gzip member at `start`, where it ends, and what damage ended it early, if any."""
     stream, pieces, at = zlib.decompressobj(31), [], start
     while not stream.eof:
         if at >= len(data):
-            raise ValueError("unfinished member")
+            return b"".join(pieces), at, "unfinished member"
         try:
             pieces.append(stream.decompress(data[at : at + _STEP]))
-        except zlib.error as error:
-            raise ValueError("damaged member") from error
+        except zlib.error:
+            # What the last step held before the damage comes out byte by byte.
+            pieces.append(_before_damage(data, start, at, sum(map(len, pieces))))
+            return b"".join(pieces), at, "damaged member"
         at += min(_STEP, len(data) - at)
-    return b"".join(pieces), at - len(stream.unused_data)
+    return b"".join(pieces), at - len(stream.unused_data), ""
+
+
+def _before_damage(data: memoryview, start: int, at: int, size: int) -> bytes:
+    """What a damaged member holds beyond its first `size` bytes, which end before `at`."""
+    stream, pieces = zlib.decompressobj(31), []
+    for step in range(start, at, _STEP):
+        stream.decompress(data[step : min(step + _STEP, at)])
+    try:
+        for i in range(at, min(at + _STEP, len(data))):
+            pieces.append(stream.decompress(data[i : i + 1]))
+    except zlib.error:
+        pass
+    return b"".join(pieces)
+
+
+def _reach(data: memoryview, start: int, size: int) -> int:
+    """Where in the archive the first `size` bytes of the member at `start` are complete."""
+    stream, at = zlib.decompressobj(31), start
+    while size > 0:
+        piece = data[at : at + _STEP]
+        size -= len(stream.decompress(piece, size))
+        at += len(piece) - len(stream.unconsumed_tail)
+    return at
+
+
+def _inner_items(data: bytes) -> Iterator[tuple[dict | str, int, int]]:
+    """Every intact record of a member's content, and the failed check of every gap, each with start and end."""
+    at, gap_from, reason = 0, None, ""
+    while at < len(data):
+        try:
+            record, end = _parse(data, at)
+        except ValueError as error:
+            if gap_from is None:
+                gap_from, reason = at, str(error)
+            found = _VERSION_LINE.search(data, at + 1)
+            at = found.start() if found else len(data)
+            continue
+        if gap_from is not None:
+            yield reason, gap_from, at
+            gap_from = None
+        yield record, at, end
+        at = end
+    if gap_from is not None:
+        yield reason, gap_from, len(data)
 
 
 def salvage(content: bytes) -> Iterator[dict]:
     """Every intact record of an archive, in order, and every gap between them.
 
-    Records may be gzip members or plain. Each item has offset and length; a gap
-    has the first failed check as its `gap`.
+    Records may be gzip members, share one, or be plain. Each item has offset and
+    length; a gap has the first failed check as its `gap`. Records and gaps that
+    share a member have the member's offset and length, and such a gap also
+    names its bytes in the inflated content. Of a damaged member, records
+    that others follow before the damage are kept and the rest is a gap.
     """
     view, at, gap_from, reason = memoryview(content), 0, None, ""
     while at < len(content):
         try:
             if content.startswith(_MEMBER, at):
-                data, end = _inflate(view, at)
-                record = _parse(data)[0] if data else None
+                data, end, damage = _inflate(view, at)
+                items, lead = _inner_items(data), []
+                if damage:
+                    kept = [item for item in items if item[2] < len(data)]
+                    end = _reach(view, at, kept[-1][2]) if kept else end
+                    items = iter(kept)
+                while (data or damage) and not (lead and isinstance(lead[-1][0], dict)):
+                    item = next(items, None)
+                    if item is None:
+                        raise ValueError(damage or lead[0][0])
+                    lead.append(item)
+                items = chain(lead, items)
             else:
-                # A header is short; the block is cut out only once its length is known.
-                head = re.compile(rb"(?i)\r\ncontent-length:\s*(\d+)").search(content, at, at + _STEP)
-                first = content.find(b"\r\n\r\n", at, at + _STEP)
-                reach = first + 8 + int(head[1]) if head and 0 <= first else at + _STEP
-                record, size = _parse(content[at : max(reach, at)])
-                end = at + size
+                record, end = _parse(content, at)
+                items, damage = [(record, at, end)], ""
         except ValueError as error:
             if gap_from is None:
                 gap_from, reason = at, str(error)
@@ -143,9 +201,14 @@ def salvage(content: bytes) -> Iterator[dict]:
         if gap_from is not None:
             yield {"offset": gap_from, "length": at - gap_from, "gap": reason}
             gap_from = None
-        if record:
-            yield record | {"offset": at, "length": end - at}
+        for item, start, stop in items:
+            found = item if isinstance(item, dict) else {"gap": f"{item} (inflated bytes {start} to {stop})"}
+            yield found | {"offset": at, "length": end - at}
         at = end
+        if damage and at < len(content):
+            gap_from, reason = at, damage
+            found = _START.search(content, at)
+            at = found.start() if found else len(content)
     if gap_from is not None:
         yield {"offset": gap_from, "length": len(content) - gap_from, "gap": reason}
 
