@@ -42,6 +42,18 @@ def test_repetition_decides_without_an_article(spark):
     assert html_text.extract_text(_pages(spark, pages).filter("page_id < 0")).count() == 0
 
 
+def test_rare_repeats_are_found_on_a_large_host(spark, monkeypatch):
+    notices = [" ".join(rows.words(5000 + k, 12)) for k in range(20)]
+    own = [" ".join(rows.words(k, 20)) for k in range(300)]
+    pages = [("http://a.org/", f"<p>{own[k]}</p><div>{notices[k % 20] if k < 40 else ''}</div>") for k in range(300)]
+    pages += [pages[299], ("http://b.org/", f"<p>{own[0]}</p>"), ("http://a.org/", "<p>few words</p>")]
+    want = [*own, own[299], own[0], "few words"]
+    for together in (html_text.PAGES_TOGETHER, 1000):
+        monkeypatch.setattr(html_text, "PAGES_TOGETHER", together)
+        got = {r.page_id: r.text for r in html_text.extract_text(_pages(spark, pages)).collect()}
+        assert [got[k] for k in range(len(pages))] == want
+
+
 def test_repeated_words_equal_plain_search():
     rng = np.random.default_rng(8)
     for length in (1, 2, 3, 5, 8):
