@@ -25,6 +25,13 @@ def test_language_of_held_out_texts(spark):
     assert len(got) == 30 and all(r.lang_pred == langs[r.doc_id] and 0.5 < r.score <= 1 for r in got)
 
 
+def test_copies_teach_a_language_once(spark):
+    texts = [_text("aa", 1), _text("aa", 2), _text("bb", 3)]
+    once = language.fit_language_model(rows.documents(spark, texts, {0: "aa", 1: "aa", 2: "bb"}))
+    copies = language.fit_language_model(rows.documents(spark, [*texts, *texts[:1] * 50], dict.fromkeys(range(53), "aa") | {2: "bb"}))
+    assert once.languages == copies.languages and np.array_equal(once.weights, copies.weights)
+
+
 def test_language_of_odd_texts(spark):
     docs = rows.documents(spark, [*rows.ODD_TEXTS, "123 !!", _text("aa", 1)], {3: None}, extra=True)
     model = language.fit_language_model(rows.documents(spark, [_text("aa", 1), _text("bb", 2)], {0: "aa", 1: "bb"}))

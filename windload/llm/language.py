@@ -79,13 +79,15 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from `text` and `lang` of the given rows.
 
-    The model is fitted on a sample: about `per_language` rows of each language
-    and `most` in all, chosen by a hash of the text. Rows without a language or
+    The model is fitted on a sample: about `per_language` texts of each
+    language and `most` in all, chosen by a hash of the text. Copies of a text in
+    one language count once. Rows without a language or
     a letter teach nothing; without any examples the model knows no language.
     """
     spark = examples.sparkSession
     known = examples.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {row["lang"]: row["n"] for row in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    texts = known.select("lang", F.xxhash64("text")).distinct()
+    counts = {row["lang"]: row["n"] for row in texts.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     wanted = min(per_language, most / max(1, len(counts)))
     shares = spark.createDataFrame([(k, min(1.0, wanted / n)) for k, n in counts.items()], "lang string, portion double")
 
@@ -100,7 +102,7 @@ def fit_language_model(
 
     place = F.xxhash64("text", F.lit(5)) / F.lit(2.0**64) + 0.5
     sample = (
-        known.join(F.broadcast(shares), "lang").filter(place < F.col("portion")).select("text", "lang")
+        known.join(F.broadcast(shares), "lang").filter(place < F.col("portion")).select("text", "lang").distinct()
         .mapInArrow(encode, "lang string, grams binary").collect()
     )
     if not sample:
