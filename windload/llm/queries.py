@@ -6,10 +6,14 @@ is for, and returns one row per document or page.
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windload.llm import (
+    centroids,
     decontamination,
     html_text,
     language,
@@ -19,9 +23,10 @@ from windload.llm import (
     pii,
     quality,
     url_rules,
+    vector_codes,
     warc,
 )
-from windload.llm.storage import table
+from windload.llm.storage import broadcast_if_small, stored, table
 from windload.session import job_folder
 
 URL_RULES = [
@@ -96,3 +101,31 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """MinHash fingerprints of all documents and of an edited copy of each."""
     return minhash.compare_with_next(table(spark, folder, "documents"))
+
+
+def _digest(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, with the squared error per vector and per label, and a digest of the codebooks."""
+    found = vector_codes.compress_vectors(table(spark, folder, "embeddings"))
+    byte = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))
+    coded = stored(found.codes.select("vec_id", "label", F.array_join(byte, "").alias("code"), "error"), "vector-codes")
+    per_label = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(broadcast_if_small(per_label), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(_digest(found.codebooks)).alias("codebooks_sha256")
+    )
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with squared distances per vector, per cluster and in all."""
+    found = centroids.cluster_vectors(table(spark, folder, "embeddings"))
+    members = stored(found.members, "cluster-members")
+    per_cluster = members.groupBy("cluster").agg(F.sum("distance").alias("distance")).collect()  # one row per centroid
+    total = sum(row.distance for row in per_cluster)
+    facts = spark.createDataFrame(
+        [(row.cluster, row.distance, total, _digest(found.centroids[row.cluster])) for row in per_cluster],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return members.join(F.broadcast(facts), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
