@@ -22,6 +22,7 @@ from windload.llm import (
     ngram_join,
     pii,
     quality,
+    repeats,
     url_rules,
     vector_codes,
     warc,
@@ -129,3 +130,10 @@ def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
     )
     return members.join(F.broadcast(facts), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in passages of 20 words or more that occur earlier, and a digest of the rest."""
+    return repeats.remove_repeats(table(spark, folder, "documents"), length=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )

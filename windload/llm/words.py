@@ -1,7 +1,7 @@
 """Words and word shingles of whole texts as 64-bit hashes, in numpy.
 
 A word is a maximal run of anything but the ASCII white space characters; A-Z
-count as a-z. Texts are hashed in segments, so memory stays a small multiple of
+count as a-z unless asked otherwise. Texts are hashed in segments, so memory stays a small multiple of
 the text however long it is.
 """
 
@@ -20,6 +20,7 @@ _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _random = np.random.default_rng(20240607)
 _CODE = _random.integers(1, 2**63, 256, dtype=np.uint64)
+_CASED_CODE = _CODE.copy()
 _CODE[65:91] = _CODE[97:123]
 _ODD = _random.integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -50,18 +51,18 @@ def _segments(data: bytes):
         start = end
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit hash per word, in text order; empty for a null or blank text."""
+def word_hashes(text: str | None, fold_case: bool = True) -> np.ndarray:
+    """One 64-bit hash per word, in text order; empty for a null or blank text. Without fold_case, A-Z differ from a-z."""
     if not text:
         return np.empty(0, np.uint64)
-    found = []
+    found, code = [], _CODE if fold_case else _CASED_CODE
     for part in _segments(text.encode("utf-8", "surrogatepass")):
         codes = np.frombuffer(part, np.uint8)
         edges = np.flatnonzero(np.diff(~_IS_SPACE[codes], prepend=False, append=False))
         starts, ends = edges[::2], edges[1::2]
         powers, inverse = _power_tables(len(codes) + 1)
         sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(_CODE[codes] * powers[: len(codes)], out=sums[1:])
+        np.cumsum(code[codes] * powers[: len(codes)], out=sums[1:])
         found.append(mix((sums[ends] - sums[starts]) * inverse[starts]))
     return found[0] if len(found) == 1 else np.concatenate(found)
 
