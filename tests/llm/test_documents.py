@@ -25,6 +25,22 @@ def test_language_of_held_out_texts(spark):
     assert len(got) == 30 and all(r.lang_pred == langs[r.doc_id] and 0.5 < r.score <= 1 for r in got)
 
 
+def test_scores_equal_a_regression_on_the_explicit_kernel(spark):
+    langs = {i: ("aa", "bb", "cc")[i % 3] for i in range(40)}
+    texts = [_text(langs[i], i) for i in range(40)]
+    docs = rows.documents(spark, texts, langs)
+    grams = [set(np.flatnonzero(language.present_grams(text))) for text in texts]
+    kernel = np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in grams[:30]] for a in grams])
+    values, vectors = np.linalg.eigh(kernel[:30])
+    features = np.hstack([kernel @ (vectors / np.sqrt(values)), np.ones((40, 1))])
+    goal = np.where(np.arange(30)[:, None] % 3 == np.arange(3), 1.0, -1.0)
+    known = features[:30]
+    weights = np.linalg.solve(known.T @ known + 0.05 * 30 / 31 * np.eye(31), known.T @ goal)
+    want = np.clip(((features @ weights).max(axis=1) + 1) / 2, 0, 1)
+    got = language.identify_languages(docs, language.fit_language_model(docs.filter("doc_id < 30"))).orderBy("doc_id").collect()
+    assert np.allclose([r.score for r in got], want, atol=1e-4)
+
+
 def test_copies_teach_a_language_once(spark):
     texts = [_text("aa", 1), _text("aa", 2), _text("bb", 3)]
     once = language.fit_language_model(rows.documents(spark, texts, {0: "aa", 1: "aa", 2: "bb"}))

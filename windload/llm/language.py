@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 LONGEST = 4
 _BITS = 15
 _BATCH = 64
+_SLICE = 256
 _OTHER = 32
 
 _SAMPLE_COLUMNS = pa.schema([("lang", pa.string()), ("grams", pa.binary())])
@@ -69,9 +70,17 @@ def present_grams(text: str | None) -> np.ndarray | None:
     return present
 
 
-def _kernel(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    norms = np.sqrt(first.sum(axis=1))[:, None] * np.sqrt(second.sum(axis=1))[None, :]
-    return (first @ second.T) / norms
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    return np.unpackbits(packed, axis=1).astype(np.float32)
+
+
+def presence_kernel(packed: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The kernel of texts, given as packed bits of present n-grams, with others as unpacked rows; some texts at a time to save memory."""
+    parts, sizes = [np.empty((0, len(others)), np.float32)], np.sqrt(others.sum(axis=1))
+    for start in range(0, len(packed), _SLICE):
+        grams = _unpacked(packed[start : start + _SLICE])
+        parts.append((grams @ others.T) / (np.sqrt(grams.sum(axis=1))[:, None] * sizes))
+    return np.concatenate(parts)
 
 
 def fit_language_model(
@@ -109,13 +118,14 @@ def fit_language_model(
         return LanguageModel([], np.zeros(((1 << _BITS) + 1, 0), np.float32))
     sample.sort(key=lambda row: (row["grams"], row["lang"]))
     languages = sorted({row["lang"] for row in sample})
-    grams = np.unpackbits(np.array([np.frombuffer(row["grams"], np.uint8) for row in sample]), axis=1).astype(np.float32)
+    grams = np.array([np.frombuffer(row["grams"], np.uint8) for row in sample])
     labels = np.array([languages.index(row["lang"]) for row in sample])
-    chosen = grams[np.random.default_rng(3).permutation(len(grams))[:landmarks]]
-    values, vectors = np.linalg.eigh(_kernel(chosen, chosen).astype(np.float64))
+    landmark = np.random.default_rng(3).permutation(len(grams))[:landmarks]
+    chosen = _unpacked(grams[landmark])
+    values, vectors = np.linalg.eigh(presence_kernel(grams[landmark], chosen).astype(np.float64))
     solid = values > 1e-6 * values.max()
     whiten = vectors[:, solid] / np.sqrt(values[solid])
-    features = np.hstack([_kernel(grams, chosen) @ whiten, np.ones((len(grams), 1))])
+    features = np.hstack([presence_kernel(grams, chosen) @ whiten, np.ones((len(grams), 1))])
     weight = (1 / np.bincount(labels, minlength=len(languages)))[labels][:, None] * len(labels) / len(languages)
     goal = np.where(labels[:, None] == np.arange(len(languages)), 1.0, -1.0)
     scale = ridge * len(labels) / features.shape[1]
