@@ -143,7 +143,7 @@ def test_masking_keeps_rows_and_columns(spark):
 def test_benchmark_items_are_found_through_edits(spark):
     items = [rows.words(500 + k, 15 + 9 * k) for k in range(6)]
     benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)] + [(90, None), (91, "too short")], "item_id long, text string")
-    texts, want = [*rows.ODD_TEXTS, "this is too short to tell"], set()
+    texts, want = [*rows.ODD_TEXTS, "this is too short to tell"], {(9, 91, 0)}
     for k, item in enumerate(items):
         for edits in (0, 1, 2):
             changed = list(item)
@@ -160,6 +160,33 @@ def test_benchmark_items_are_found_through_edits(spark):
     assert decontamination.find_contamination(docs, benchmark.filter("item_id < 0")).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 2)
+    texts = ["so Kata  miru sona then", "kata miru", "kata miru sano", "hito", None, " ".join(rows.words(1, 90_000)) + " kata miru sona"]
+    items = [(1, "kata miru sona"), (2, "Hito"), (3, "kata miru sona"), (4, "of seven words there is no copy"), (5, " "), (6, None)]
+    docs = rows.documents(spark, texts, extra=True)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {tuple(r) for r in decontamination.find_contamination(docs, benchmark).collect()}
+    assert found == {(0, 1, 1, 3, 0), (0, 3, 1, 3, 0), (3, 2, 0, 1, 0), (5, 1, 90_000, 3, 0), (5, 3, 90_000, 3, 0)}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {1, 2, 4}
+
+
+@pytest.mark.parametrize("length", [30, 59])
+def test_recall_at_the_edit_limit(length):
+    rng, items, texts = np.random.default_rng(length), [], []
+    for k in range(150):
+        item = rows.words(1000 + k, length)
+        items.append((k, " ".join(item)))
+        edited = list(item)
+        places = rng.choice(length, length // 5, replace=False) if k % 2 else np.arange(length // 5) * 5
+        for place in sorted(places, reverse=True):
+            edited[place : place + 1] = [[f"new{place}"], [], [edited[place], f"more{place}"]][k % 3]
+        texts.append(decontamination.word_hashes(" ".join(rows.words(5000 + k, 70) + edited + rows.words(9000 + k, 70))))
+    index = decontamination.build_index(items, 0.7, 0.95)
+    found = {(text, item) for text, item, *_ in decontamination.find_items(index, texts, 0.2)}
+    assert found <= {(k, k) for k in range(150)} and len(found) >= 0.95 * 150
+
+
 def test_alignment_equals_plain_edit_distance():
     rng = np.random.default_rng(2)
     for _ in range(200):

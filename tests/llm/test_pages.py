@@ -6,12 +6,36 @@ import hashlib
 import numpy as np
 
 from tests.llm import rows
+import pytest
+
 from windload.llm import html_text, url_rules, warc
 from windload.llm.queries import URL_RULES
 
 PAGE_SCHEMA = "page_id long, url string, html string, host string, size int"
 
 
+ARTICLE_IN = {
+    '<div class="layout has-sidebar"><article><p>Kept</p></article></div>': ["Kept"],
+    '<div class="no-footer"><main><p>Kept</p></main></div>': ["Kept"],
+    '<form id="page"><div class="sidebar-layout related"><article><p>Kept</p></article><div class="comments"><article>No</article></div></div></form>': ["Kept"],
+    '<article><p class="share-price">Up 3 %</p></article>': ["Up 3 %"],
+    '<article><p>See <a class="related">this</a> too</p></article>': ["See this too"],
+    "<article><p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then</p></article>": ["If x=2 then"],
+    '<article><p>Kept</p><div class="site-footer">No</div><ul class="share links"><li>No</li></ul></article><div class="comments"><article>No</article></div>': ["Kept"],
+}
+
+
+@pytest.mark.parametrize("html", ARTICLE_IN)
+def test_articles_are_kept_whole(html):
+    blocks, declared = html_text.text_blocks(html)
+    assert declared and [block for block in blocks if block != "No"] == ARTICLE_IN[html]
+
+
+def test_very_long_page():
+    text = "word " * 400_000
+    assert html_text.text_blocks(f"<nav>menu</nav><article><p>{text}</p></article>") == ([text.strip()], True)
+
+
 def _pages(spark, pages):
     return spark.createDataFrame([(i, url, html, "theirs", 0) for i, (url, html) in enumerate(pages)], PAGE_SCHEMA)
 

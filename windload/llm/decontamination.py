@@ -13,13 +13,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windload.llm.words import mix, word_hashes
+from windload.llm.storage import stored
+from windload.llm.words import mix, shingle_hashes, word_hashes
 
 _SAMPLED = 4
 _BATCH_WORDS = 400_000
@@ -86,21 +88,30 @@ def walk_agreement(walk: Walk, words: np.ndarray, at: np.ndarray, others: np.nda
 
 @dataclass(frozen=True)
 class Index:
-    """Items as word hashes laid end to end, and for each walk the words it may see first and its sorted keys with their windows."""
+    """Items as word hashes laid end to end, and for each walk the words it may see first and its sorted keys with their windows.
+
+    `short` has the items of fewer than LEAST_WORDS words by length: their sorted hashes, and their ids in the same order.
+    """
 
     ids: list[int]
     words: np.ndarray
     ends: np.ndarray
     similarity: float
     tables: list[tuple[Walk, np.ndarray, np.ndarray, np.ndarray]]
+    short: dict[int, tuple[np.ndarray, list[int]]]
 
 
 def build_index(items: list[tuple[int, str]], similarity: float, recall: float) -> Index:
     """Index items so that a window as similar as `similarity` is met with probability `recall`.
 
-    Items of fewer than LEAST_WORDS words are left out: clean texts contain them too.
+    Items of fewer than LEAST_WORDS words are too short to be recognised when edited; they are matched as they are.
     """
-    known = [(i, words) for i, text in items if len(words := _folded_words(text)) >= LEAST_WORDS]
+    hashed = [(i, _folded_words(text)) for i, text in items]
+    known = [(i, words) for i, words in hashed if len(words) >= LEAST_WORDS]
+    short = {}
+    for length in {len(words) for _, words in hashed if 0 < len(words) < LEAST_WORDS}:
+        found = sorted((int(shingle_hashes(words, length)[0]), i) for i, words in hashed if len(words) == length)
+        short[length] = np.array([key for key, _ in found], np.uint64), [i for _, i in found]
     repeats = math.ceil(math.log(1 - recall) / math.log(1 - similarity**_SAMPLED))
     random, tables = np.random.default_rng(41), []
     lengths = np.array([len(words) for _, words in known], np.int64)
@@ -117,7 +128,7 @@ def build_index(items: list[tuple[int, str]], similarity: float, recall: float)
             seen[_first_samples(walk, words, starts) >> np.uint64(64 - _MAP_BITS)] = True
             order = np.argsort(keys, kind="stable")
             tables.append((walk, seen, keys[order], starts[order]))
-    return Index([i for i, _ in known], words, ends, similarity, tables)
+    return Index([i for i, _ in known], words, ends, similarity, tables, short)
 
 
 def _first_samples(walk: Walk, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -144,8 +155,21 @@ def aligned_edits(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(origin[end]), end
 
 
+def _short_items(index: Index, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
+    for text, words in enumerate(texts):
+        for length, (keys, ids) in index.short.items():
+            if len(words) < length:
+                continue
+            found, first = np.unique(shingle_hashes(words, length), return_index=True)
+            low, high = np.searchsorted(keys, found, "left"), np.searchsorted(keys, found, "right")
+            for at in np.flatnonzero(high > low):
+                for item in range(low[at], high[at]):
+                    yield text, ids[item], int(first[at]), length, 0
+
+
 def find_items(index: Index, texts: list[np.ndarray], most_edits: float) -> Iterator[tuple[int, int, int, int, int]]:
     """(text, item, first word, words, edits) for each item found in a list of word-hash arrays; at most one per pair."""
+    yield from _short_items(index, texts)
     ends = np.cumsum([len(words) for words in texts])
     words = np.concatenate(texts) if texts else np.empty(0, np.uint64)
     begins, candidates, grids = ends - [len(t) for t in texts], set(), {}
@@ -193,11 +217,11 @@ def _in_batches(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
 
 
 def _indexes(benchmark: DataFrame, similarity: float, recall: float) -> list:
-    """Broadcast indexes, each of at most ITEMS_AT_ONCE items; a larger benchmark takes more of them."""
+    """Broadcast indexes, each of about ITEMS_AT_ONCE items. A larger benchmark takes more of them, and a task holds one at a time."""
     context = benchmark.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("long"), "text").filter("text IS NOT NULL").distinct()
-    rounds = math.ceil(items.count() / ITEMS_AT_ONCE)
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, rounds)))
+    rounds = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(rounds))
     return [
         context.broadcast(build_index([tuple(row) for row in items.filter(part == r).collect()], similarity, recall))
         for r in range(rounds)
@@ -213,41 +237,47 @@ def find_contamination(
     n_words (where in the document) and edits (word insertions, deletions and
     replacements), one row per document and item, if edits are at most
     `most_edits` of the item's words. Case and white space do not count.
-    Items of fewer than LEAST_WORDS words are ignored.
+    Items of fewer than LEAST_WORDS words are found only without edits.
 
     `similarity` is the share of walk steps that a window with edits keeps, and
     `recall` the chance to meet such a window; a passage with a window free of
     edits is always found. Null or blank texts match nothing; repeated rows
     match alike; empty tables give an empty result; other columns are ignored.
     """
-    indexes = _indexes(benchmark, similarity, recall)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for first, texts in _in_batches(batch.column("text")):
-                for index in indexes:
+    def finder(index):
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = []
+                for first, texts in _in_batches(batch.column("text")):
                     for text, *match in find_items(index.value, texts, most_edits):
                         rows.append(dict(zip(_MATCH_COLUMNS.names, (batch.column("doc_id")[first + text].as_py(), *match))))
-            yield pa.RecordBatch.from_pylist(rows, _MATCH_COLUMNS)
+                yield pa.RecordBatch.from_pylist(rows, _MATCH_COLUMNS)
+
+        return find
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        find, "doc_id long, item_id long, first_word long, n_words long, edits long"
-    )
+    texts, schema = documents.select(F.col("doc_id").cast("long"), "text"), "doc_id long, item_id long, first_word long, n_words long, edits long"
+    found = [texts.mapInArrow(finder(index), schema) for index in _indexes(benchmark, similarity, recall)]
+    return reduce(DataFrame.unionByName, found)
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, most_edits: float = 0.2, similarity: float = 0.7, recall: float = 0.95
 ) -> DataFrame:
     """The documents in which `find_contamination` finds nothing, with all their columns."""
-    indexes = _indexes(benchmark, similarity, recall)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            clean = np.ones(len(batch), bool)
-            for first, texts in _in_batches(batch.column("text")):
-                for index in indexes:
+    def keeper(index):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(len(batch), bool)
+                for first, texts in _in_batches(batch.column("text")):
                     clean[[first + text for text, *_ in find_items(index.value, texts, most_edits)]] = False
-            yield batch.filter(pa.array(clean))
+                yield batch.filter(pa.array(clean))
+
+        return keep
 
-    return documents.mapInArrow(keep, documents.schema)
+    first, *others = _indexes(benchmark, similarity, recall)
+    kept = documents.mapInArrow(keeper(first), documents.schema)
+    for index in others:
+        kept = stored(kept, "clean-documents").mapInArrow(keeper(index), documents.schema)
+    return kept
