@@ -28,12 +28,13 @@ def test_document_summary(spark):
 def test_only_one_json_object_is_valid(spark):
     one = '{"days": [{"hours": [{"datetimeEpoch": 1, "windspeed": 4}]}]}'
     bodies = [one, f" {one}\n", f"{one} trailing", one + one, f"{one},{one}", one.replace('"windspeed": 4', '"windspeed": 3, "windspeed": 4'),
-              '{"days": 1, "days": []}', "{}", "", None, "null", one + "]", one + "}", "{", '{"a": "}"}']
+              '{"days": 1, "days": []}', "{}", "", None, "null", one + "]", one + "}", "{", '{"a": "}"}',
+              '{"days":[]},"x":{}', f'{one},"body":{one}', one + "], 1", one + ', 1], "', '{"a": 1}]']
     docs = spark.createDataFrame([(i, 1, T0, "f", "metric", b) for i, b in enumerate(bodies)], fx.DOC_SCHEMA)
     got = {r.doc_id: (r.is_valid, r.n_hours) for r in fc.document_summary(docs).collect()}
     no = (False, None)
     assert [got[i] for i in range(len(bodies))] == [
-        (True, 1), (True, 1), no, no, no, (True, 1), (True, 0), (True, None), no, no, no, no, no, no, (True, None)]
+        (True, 1), (True, 1), no, no, no, (True, 1), (True, 0), (True, None), no, no, no, no, no, no, (True, None), no, no, no, no, no]
     assert sorted((r.doc_id, r.wind_speed_ms_hourly_avg) for r in fc.forecast_hours(docs).collect()) == [(0, 4.0), (1, 4.0), (5, 4.0)]
 
 

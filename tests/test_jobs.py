@@ -10,7 +10,6 @@ import pytest
 from tests import fixtures as fx
 from windload.operators import forest
 from windload.plans import jobs
-from windload.sources.catalog import day_locations
 from windload.spec import POWER
 
 HEADER = "Date/Time,LV ActivePower (kW),Wind Speed (m/s),Theoretical Power Curve (KWh),Wind Direction (°)\n"
@@ -75,6 +74,10 @@ def test_actual_and_theoretical_sums(spark, landed):
     assert [(r.actual_sum, r.theoretical_sum, r.actual_minus_theoretical) for r in rows] == [(2300.0, 1840.0, 460.0), (4400.0, 3600.0, 800.0)]
 
 
+def _files_by_day(table):
+    return {day: sorted(os.listdir(os.path.join(table, day))) for day in os.listdir(table) if day.startswith("day=")}
+
+
 def test_uploads_are_compared_and_merged_by_day(spark, landed, scratch):
     differences = jobs.upload_reading_differences(spark, landed).collect()
     assert [(r.measure, r.upload_value, r.stored_value) for r in differences] == [(POWER, 111.0, 100.0)]
@@ -83,11 +86,20 @@ def test_uploads_are_compared_and_merged_by_day(spark, landed, scratch):
     got = {(r.turbine_id, r.datetime.replace(tzinfo=None)): (r.lv_activepower_kw, r.source) for r in merged.collect()}
     assert len(got) == 10 and got[1, _at("31 01 2018 23:10")] == (111.0, "upload") and got[1, _at("05 02 2018 00:00")] == (7.0, "upload")
     assert got[1, _at("31 01 2018 23:00")] == (-2.0, "readings")
-    before = day_locations(spark, f"{root}/reading_store")
+    before = _files_by_day(f"{root}/reading_store")
     again = jobs.merge_uploads_into_bronze(spark, landed, root)
     assert {(r.turbine_id, r.datetime.replace(tzinfo=None)): (r.lv_activepower_kw, r.source) for r in again.collect()} == got
-    after = day_locations(spark, f"{root}/reading_store")
-    assert {day for day in after if after[day] != before.get(day)} == {dt.date(2018, 1, 31), dt.date(2018, 2, 5)}
+    after = _files_by_day(f"{root}/reading_store")
+    assert {day for day in after if after[day] != before.get(day)} == {"day=2018-01-31", "day=2018-02-05"}
+
+
+def test_merges_of_empty_tables_are_empty(spark, landed, scratch):
+    for name in os.listdir(landed):
+        spark.read.parquet(os.path.join(landed, name)).limit(0).write.parquet(os.path.join(scratch, "empty", name))
+    for job in (jobs.merge_uploads_into_bronze, jobs.upsert_latest_forecasts):
+        for _ in range(2):
+            got = job(spark, os.path.join(scratch, "empty"), os.path.join(scratch, job.__name__))
+            assert got.count() == 0 and got.columns == job(spark, landed).columns
 
 
 def test_training_ranks_models_by_their_error(spark, data_dir):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from windload.operators import readings as rd
-from windload.sources.catalog import read_days
 from windload.streaming import forecasts as sf
 from windload.streaming import readings as sr
 
@@ -99,9 +98,9 @@ def test_latest_upsert_ignores_arrival_order(spark, scratch):
     sf.run_latest_upsert(src, table, ck).awaitTermination()
     _land(spark, landing, "d1", [(1, 1, early, "a.json", "metric", body(3))], fx.DOC_SCHEMA)
     sf.run_latest_upsert(src, table, ck).awaitTermination()
-    rows = read_days(spark, table).collect()
+    rows = sf.latest_forecasts(spark, table).collect()
     assert [(r.doc_id, r.wind_speed_ms_hourly_avg) for r in rows] == [(2, 8.0)]
-    assert read_days(spark, table).where(F.col("day").isNull()).count() == 0
+    assert sf.latest_forecasts(spark, table).where(F.col("day").isNull()).count() == 0
 
 
 def test_hourly_energy_state_survives_restarts(spark, scratch):

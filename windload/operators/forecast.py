@@ -21,16 +21,18 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Adds is_valid (the body is one JSON object) and _days (its days array, or null).
 
     The parser takes the first value of a text and ignores the rest. So the body
-    is parsed as a field of a larger object, where anything after it is an error.
-    Of a repeated key the last value holds.
+    is parsed as the first of two elements of an array, the second being the
+    body's hash: it comes second only if the body is exactly one value. Of a
+    repeated key the last value holds.
     """
     docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    whole = F.try_parse_json(F.concat(F.lit('{"body":'), F.col(body), F.lit(',"body_ends":true}')))
+    end = F.xxhash64(body)
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(","), end.cast("string"), F.lit("]")))
     is_object = F.col(body).rlike(r"^\s*\{")
     return (
         docs.withColumn("_v", whole)
-        .withColumn("is_valid", F.coalesce(F.try_variant_get("_v", "$.body_ends", "boolean") & is_object, F.lit(False)))
-        .withColumn("_days", F.when(F.col("is_valid"), F.try_variant_get("_v", "$.body.days", "array<variant>")))
+        .withColumn("is_valid", F.coalesce((F.try_variant_get("_v", "$[1]", "bigint") == end) & is_object, F.lit(False)))
+        .withColumn("_days", F.when(F.col("is_valid"), F.try_variant_get("_v", "$[0].days", "array<variant>")))
         .drop("_v")
     )
 

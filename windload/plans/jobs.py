@@ -31,7 +31,7 @@ from windload.plans import layers, training
 from windload.session import job_folder, stored, use_utc
 from windload.sources import tables
 from windload.sources import uploads as up
-from windload.sources.catalog import day_locations, latest_version, publish_table, read_days, write_days
+from windload.sources.catalog import latest_version, publish_table, replace_days, scan_days
 from windload.spec import MEASURES, POWER, WIND
 from windload.streaming import forecasts as sf
 from windload.streaming import readings as sr
@@ -40,6 +40,8 @@ RAW_COLUMNS = [
     "turbine_id", "site_code", "date_time", *MEASURES, "source_file", "line_no", "ingested_at",
 ]
 
+STORE_SCHEMA = f"turbine_id long, datetime timestamp, {', '.join(f'{m} double' for m in MEASURES)}, source string"
+
 
 def _start(spark: SparkSession) -> None:
     use_utc(spark)
@@ -660,17 +662,14 @@ def merge_uploads_into_bronze(spark: SparkSession, folder: str, root: str | None
     _start(spark)
     store = f"{root or job_folder(spark, 'merge')}/reading_store"
     day = utc_day("datetime").alias("day")
-    if not day_locations(spark, store):
-        readings = _current(spark, folder).select("turbine_id", "datetime", *MEASURES, F.lit("readings").alias("source"), day)
-        write_days(readings, store)
+    if scan_days(spark, store, STORE_SCHEMA).isEmpty():
+        replace_days(_current(spark, folder).select("turbine_id", "datetime", *MEASURES, F.lit("readings").alias("source"), day), store)
     uploads = stored(_upload_current(spark, folder), "current-uploads")
     days = [row.day for row in uploads.select(day).distinct().collect()]
-    touched = read_days(spark, store, days)
-    if touched is None:
-        touched = read_days(spark, store).limit(0)
     if days:
-        write_days(mg.merge_uploads(touched.drop("day"), uploads).withColumn("day", day), store)
-    return read_days(spark, store).drop("day")
+        touched = scan_days(spark, store, STORE_SCHEMA, days).drop("day")
+        replace_days(mg.merge_uploads(touched, uploads).withColumn("day", day), store)
+    return scan_days(spark, store, STORE_SCHEMA).drop("day")
 
 
 # Streams and incremental landing ------------------------------------------------------
@@ -724,7 +723,7 @@ def upsert_latest_forecasts(spark: SparkSession, folder: str, root: str | None =
     root = root or job_folder(spark, "stream-latest")
     q = sf.run_latest_upsert(tables.stream_table(spark, folder, "forecast_docs"), f"{root}/latest", f"{root}/checkpoint")
     q.awaitTermination()
-    return read_days(spark, f"{root}/latest").drop("day")
+    return sf.latest_forecasts(spark, f"{root}/latest").drop("day")
 
 
 def ingest_forecast_documents(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

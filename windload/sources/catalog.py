@@ -8,23 +8,23 @@ step, a publish stopped part-way leaves the previous version in place, and no
 earlier version is ever deleted (retention is left to the operator). The
 table is also registered in the session catalog as database.name.
 
-Tables kept up to date by small changes are written by day instead: a change
-writes the days it touches and leaves the files of all others as they are.
+Tables kept up to date by small changes are one Parquet table partitioned by day
+and version instead: a change adds a version of the days it touches and leaves
+the files of all others as they are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST = "_versions"
-DAY_MANIFEST = "_days"
 MANIFEST_SCHEMA = "location string, format string, published_at timestamp"
 
 
@@ -66,35 +66,30 @@ def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
     return None if found is None else spark.read.format(found[1]).load(found[0])
 
 
-def write_days(df: DataFrame, folder: str) -> None:
-    """Replace the days that occur in df's `day` column; all other days keep their files."""
-    stamp = dt.datetime.now(dt.timezone.utc)
-    location = f"{folder.rstrip('/')}/d{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").partitionBy("day").parquet(location)
-    written = df.sparkSession.read.schema(df.schema).parquet(location).select("day").distinct()
-    entries = written.select("day", F.lit(location).alias("location"), F.lit(stamp).alias("published_at"))
-    entries.coalesce(1).write.mode("append").parquet(f"{folder.rstrip('/')}/{DAY_MANIFEST}")
+def replace_days(df: DataFrame, folder: str) -> None:
+    """Make df the rows of the days that occur in its `day` column; all other days keep their files.
+
+    The rows are appended as a newer version of these days, so whoever reads the
+    table meanwhile sees the old ones, and a write that stops half-way changes nothing.
+    """
+    version = F.lit(time.time_ns() // 1000).alias("version")
+    df.select("*", version).write.mode("append").partitionBy("day", "version").parquet(folder)
 
 
-def day_locations(spark: SparkSession, folder: str) -> dict[dt.date, str]:
-    """Where the newest rows of each day of a table written by write_days are; one entry per calendar day."""
+def scan_days(spark: SparkSession, folder: str, schema: str, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The rows of a table written by replace_days, of all days or the given ones; empty before the first write.
+
+    `schema` lists the columns but for the day, which comes last. Day and version
+    are partition columns: files of other days are not opened.
+    """
     try:
-        manifest = spark.read.schema("day date, location string, published_at timestamp").parquet(f"{folder.rstrip('/')}/{DAY_MANIFEST}")
-        newest = manifest.groupBy("day").agg(F.max_by("location", F.struct("published_at", "location")).alias("location"))
-        return {row.day: row.location for row in newest.collect()}
+        table = spark.read.schema(f"{schema}, day date, version long").parquet(folder)
     except AnalysisException:
-        return {}
-
-
-def read_days(spark: SparkSession, folder: str, days: Iterable[dt.date] | None = None) -> DataFrame | None:
-    """The newest rows of a table written by write_days, of all days or the given ones; None if there are none."""
-    wanted = None if days is None else set(days)
-    by_location: dict[str, list[dt.date]] = {}
-    for day, location in day_locations(spark, folder).items():
-        if wanted is None or day in wanted:
-            by_location.setdefault(location, []).append(day)
-    parts = [spark.read.parquet(location).where(F.col("day").isin(days)) for location, days in by_location.items()]
-    return reduce(DataFrame.unionByName, parts) if parts else None
+        table = spark.createDataFrame([], f"{schema}, day date, version long")
+    if days is not None:
+        table = table.where(F.col("day").isin(list(days)))
+    newest = table.groupBy("day").agg(F.max("version").alias("version"))
+    return table.join(F.broadcast(newest), ["day", "version"], "left_semi").drop("version")
 
 
 def publish_table(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +14,7 @@ from windload.operators.forecast import fan_out_to_turbines, forecast_hours, lat
 from windload.operators.model import predict_linear
 from windload.operators.readings import operating_range
 from windload.session import stored
-from windload.sources.catalog import read_days, write_days
+from windload.sources.catalog import replace_days, scan_days
 
 SCORED_COLUMNS = ["site_id", "turbine_id", "timestamp", "wind_speed_ms_hourly_avg", "doc_id", "prediction", "requested_at"]
 
@@ -46,10 +49,10 @@ def run_scored_forecasts(
     return writer.start(path)
 
 
-LATEST_COLUMNS = ["site_id", "timestamp", "wind_speed_ms_hourly_avg", "doc_id", "requested_at", "day"]
+LATEST_SCHEMA = "site_id long, timestamp long, wind_speed_ms_hourly_avg double, doc_id long, requested_at timestamp"
 
 
-def merge_latest(stored: DataFrame | None, hours: DataFrame) -> DataFrame:
+def merge_latest(stored: DataFrame, hours: DataFrame) -> DataFrame:
     """Stored latest forecasts merged with new documents' hours.
 
     A document's hour replaces the stored row of its site and timestamp only
@@ -58,7 +61,7 @@ def merge_latest(stored: DataFrame | None, hours: DataFrame) -> DataFrame:
     """
     new = latest_forecast_hours(hours).drop("n_revisions")
     new = new.withColumn("day", utc_day(from_epoch("timestamp")))
-    both = new if stored is None else new.unionByName(stored.select(*LATEST_COLUMNS))
+    both = new.unionByName(stored)
     best = F.max(F.struct("requested_at", "doc_id", "wind_speed_ms_hourly_avg")).alias("_b")
     return both.groupBy("site_id", "timestamp", "day").agg(best).select(
         "site_id", "timestamp", F.col("_b.wind_speed_ms_hourly_avg").alias("wind_speed_ms_hourly_avg"),
@@ -66,6 +69,11 @@ def merge_latest(stored: DataFrame | None, hours: DataFrame) -> DataFrame:
     )
 
 
+def latest_forecasts(spark: SparkSession, table_folder: str, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The latest-forecast table as merged so far, of all days or the given ones."""
+    return scan_days(spark, table_folder, LATEST_SCHEMA, days)
+
+
 def upsert_batch(batch: DataFrame, table_folder: str) -> None:
     """Merge one micro-batch of documents into the latest-forecast table.
 
@@ -78,12 +86,12 @@ def upsert_batch(batch: DataFrame, table_folder: str) -> None:
     hours = stored(hours.where(F.col("timestamp").isNotNull()), "forecast-batch")
     days = [row.day for row in hours.select(utc_day(from_epoch("timestamp")).alias("day")).distinct().collect()]
     if days:
-        write_days(merge_latest(read_days(spark, table_folder, days), hours), table_folder)
+        replace_days(merge_latest(latest_forecasts(spark, table_folder, days), hours), table_folder)
 
 
 def run_latest_upsert(docs: DataFrame, table_folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the latest-forecast table current by merging each landed batch into it;
-    read it with sources.catalog.read_days(spark, table_folder)."""
+    read it with latest_forecasts."""
     writer = docs.writeStream.foreachBatch(lambda b, _: upsert_batch(b, table_folder)).option(
         "checkpointLocation", checkpoint
     )
