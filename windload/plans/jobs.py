@@ -18,6 +18,7 @@ from windload.functions.power import clamp_power as clamp_expr
 from windload.functions.power import is_missing
 from windload.functions.time import epoch_seconds, utc_day
 from windload.operators import energy as en
+from windload.operators import feature_forest as ff
 from windload.operators import forecast as fc
 from windload.operators import forest as fr
 from windload.operators import model as md
@@ -805,25 +806,60 @@ def walk_forward_power_errors(spark: SparkSession, folder: str) -> DataFrame:
     return md.walk_forward_errors(_split(spark, folder))
 
 
-def multi_feature_power_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each turbine's hourly power fitted on wind, theoretical power, month and hour of day, with held-out errors."""
-    _start(spark)
+FEATURES = ["wind", "theoretical", "month", "hour"]
+
+
+def _feature_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each turbine's split gold hours with wind, theoretical power, month and hour of day."""
     silver = stored(_silver(spark, folder), "silver")
-    features = ["wind", "theoretical", "month", "hour"]
     start = F.timestamp_seconds(F.col("timestamp") - F.pmod("timestamp", F.lit(3600)))
     theoretical = silver.groupBy("turbine_id", start.alias("window_start")).agg(F.sum("theoretical_power_curve_kwh").alias("theoretical"))
-    hours = stored(
+    return stored(
         md.train_test_split(layers.build_gold(silver)).join(theoretical, ["turbine_id", "window_start"])
         .where(~is_missing("theoretical"))
-        .select("turbine_id", "split", "label", F.col("feature").alias("wind"), "theoretical",
+        .select("turbine_id", "window_start", "split", "label", F.col("feature").alias("wind"), "theoretical",
                 F.month("window_start").cast("double").alias("month"), F.hour("window_start").cast("double").alias("hour")),
         "model-hours",
     )
-    model = stored(md.fit_linear_features(hours.where("split = 'train'"), features, "label"), "model")
+
+
+def multi_feature_power_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each turbine's hourly power fitted on wind, theoretical power, month and hour of day, with held-out errors."""
+    _start(spark)
+    hours = _feature_hours(spark, folder)
+    model = stored(md.fit_linear_features(hours.where("split = 'train'"), FEATURES, "label"), "model")
     test = hours.where("split = 'test'")
-    metrics = md.regression_metrics(md.predict_linear_features(test, model, features)).select("turbine_id", "rmse", "r2")
+    metrics = md.regression_metrics(md.predict_linear_features(test, model, FEATURES)).select("turbine_id", "rmse", "r2")
     sizes = test.groupBy("turbine_id").agg(F.count(F.lit(1)).alias("n_test"))
     return model.join(sizes, "turbine_id", "left").join(metrics, "turbine_id", "left").select(
-        "turbine_id", "intercept", *[F.col("coefficients")[i].alias(f"{name}_coef") for i, name in enumerate(features)],
+        "turbine_id", "intercept", *[F.col("coefficients")[i].alias(f"{name}_coef") for i, name in enumerate(FEATURES)],
         "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"), "rmse", "r2",
     )
+
+
+def multi_feature_forest_model(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Held-out hours scored by each turbine's forest on wind, theoretical power, month and hour
+    of day, beside the linear model on the same features; the forests are stored and reloaded to
+    score, and both models' errors per turbine are published as power_model_errors."""
+    _start(spark)
+    root = root or job_folder(spark, "feature-forest")
+    hours = _feature_hours(spark, folder)
+    train, test = hours.where("split = 'train'"), hours.where("split = 'test'").drop("split")
+    fr.save_model(ff.fit_feature_forest(train, FEATURES), f"{root}/forests")
+    lines = md.fit_linear_features(train, FEATURES, "label")
+    scored = stored(
+        ff.predict_feature_forest(test, fr.load_model(spark, f"{root}/forests"), FEATURES)
+        .join(md.predict_linear_features(test, lines, FEATURES).select("turbine_id", "window_start", F.col("prediction").alias("linear_prediction")),
+              ["turbine_id", "window_start"], "left"),
+        "scored-hours",
+    )
+    errors = [
+        md.regression_metrics(scored.where(F.col(name).isNotNull()).select("turbine_id", "label", F.col(name).alias("prediction")))
+        .withColumn("model", F.lit(model))
+        for name, model in (("prediction", "forest"), ("linear_prediction", "linear"))
+    ]
+    publish_table(errors[0].unionByName(errors[1]), root, "windfarm", "power_model_errors")
+    return scored.select(
+        "turbine_id", "window_start", "label", "wind", "theoretical", F.col("month").cast("int").alias("month"),
+        F.col("hour").cast("int").alias("hour"), "prediction", "linear_prediction",
+    )
