@@ -58,6 +58,20 @@ def test_large_groups_are_split_into_blocks(spark, monkeypatch):
     assert [got[i] for i in range(len(texts))] == rows.components(texts, 3, 90)
 
 
+def test_texts_on_one_template_stand_alone(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "BLOCK_SETS", 8)
+    compared = []
+    with_texts = similar_sets._links_in_blocks
+    monkeypatch.setattr(similar_sets, "_links_in_blocks", lambda documents, placed, *rest: compared.append(placed.count()) or with_texts(documents, placed, *rest))
+    template = rows.words(7, 150)
+    texts = [" ".join(template + rows.words(300 + k, 100)) for k in range(120)]
+    texts += [texts[5] + " end", texts[6] + " last words", None, ""]
+    for width, percent in ((3, 90), (5, 80)):
+        got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(rows.documents(spark, texts), width, percent).collect()}
+        assert [got[i] for i in range(len(texts))] == rows.components(texts, width, percent)
+    assert max(compared) <= 8
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     docs = rows.documents(spark, texts, extra=True)
     kept = ngram_join.distinct_documents(docs.unionByName(docs.filter("doc_id > 20")))

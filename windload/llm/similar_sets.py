@@ -2,9 +2,10 @@
 
 Two ways of finding candidates (`ngram_join` and `minhash`) share what follows
 here. Documents with equal shingle sets count once. Sets that share a candidate
-key form clusters; clusters are dealt into blocks of bounded size, and in each
-block one sparse matrix product of document by shingle incidence gives all
-overlaps. Only links that connect something leave a block, so rows stay in
+key form clusters. Unrelated sets can be chained into a large one, so large ones
+are split where no rare shingle is shared. Clusters are dealt into blocks of
+bounded size, and in each block one sparse matrix product of document by shingle
+incidence gives all overlaps. Only links that connect something leave a block, so rows stay in
 proportion to documents however large a group of near copies is.
 """
 
@@ -14,11 +15,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windload.llm.components import connected_components
-from windload.llm.storage import stored
+from windload.llm.hot_keys import join_counted
+from windload.llm.storage import broadcast_if_small, stored
 from windload.llm.words import mix, shingle_set
 
 BLOCK_SETS = 1024
@@ -154,22 +156,79 @@ def _block_links(width: int, percent: int):
     return link
 
 
+def _with_texts(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """`sets` (doc_id and text_hash of a document that has the set) with that document's text."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("text_id"), F.xxhash64("text").alias("hash_of_text"), "text")
+    same = F.col("doc_id").eqNullSafe(F.col("text_id")) & (F.col("text_hash") == F.col("hash_of_text"))
+    return sets.join(texts, same).drop("text_id", "hash_of_text")
+
+
 def _links_in_blocks(documents: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
-    """`placed` has doc_id, set_id, cluster and blocks (an array of block numbers) per set."""
-    texts = documents.select(F.col("doc_id").cast("long").alias("text_id"), "text")
+    """`placed` has doc_id, text_hash, set_id, cluster and blocks (an array of block numbers) per set."""
     return stored(
-        placed.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id")))
+        _with_texts(documents, placed)
         .select("set_id", "text", "cluster", F.explode("blocks").alias("block"))
         .groupBy("cluster", "block").applyInArrow(_block_links(width, percent), "a long, b long"),
         "block-links",
     )
 
 
+def _blocks() -> Column:
+    """How many blocks a group of sets fills."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
+
+
+def _sharing(keys: DataFrame, on: list[str]) -> DataFrame:
+    """Links (a, b) from each set to the first one that has the same key; `keys` is a stored table with set_id."""
+    several = F.min("set_id") < F.max("set_id")
+    firsts = keys.groupBy(*on).agg(F.count("*").alias("n"), F.min("set_id").alias("b"), several.alias("several")).filter("several").drop("several")
+    return join_counted(keys, stored(firsts, "shared-keys"), on).select(F.col("set_id").alias("a"), "b")
+
+
+def _split_clusters(documents: DataFrame, clustered: DataFrame, width: int, percent: int) -> DataFrame:
+    """`clustered` with clusters of several blocks split into parts that no link can join.
+
+    A set of n shingles shares at least percent * n / 100 of them with any set it
+    links to. So if all order their shingles alike, two linked sets share one of the
+    first n - percent * n / 100 + 1. The order here is by how many sets of the
+    cluster have a shingle, rare ones first: what many texts have in common (phrases,
+    a site's template) joins nothing, and most sets stand alone afterwards.
+    """
+    large = stored(clustered.groupBy(F.col("cluster").alias("of")).agg(_blocks().alias("n_blocks")).filter("n_blocks > 2").select("of"), "large-clusters")
+    if large.isEmpty():
+        return clustered
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, rows = [], 0
+            for row, (cluster, name, text) in enumerate(zip(*batch.columns), 1):
+                shingles = shingle_set(text.as_py(), width).view(np.int64)
+                found.append((np.full(len(shingles), cluster.as_py()), shingles, np.full(len(shingles), name.as_py())))
+                rows += len(shingles)
+                if rows > 1 << 19 or row == len(batch):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], names=["cluster", "shingle", "set_id"])
+                    found, rows = [], 0
+
+    members = stored(clustered.join(broadcast_if_small(large), F.col("cluster") == F.col("of")).drop("of"), "large-cluster-sets")
+    texts = _with_texts(documents, members).select("cluster", "set_id", "text")
+    found = stored(texts.mapInArrow(emit, "cluster long, shingle long, set_id long"), "set-shingles")
+    counts = stored(found.groupBy("cluster", "shingle").agg(F.count("*").alias("n")).filter("n > 1"), "shingle-counts")
+    shared = join_counted(found, counts, ["cluster", "shingle"]).groupBy("set_id").agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("shared"))
+    # Shingles of no other set come first and join nothing; the rest of the first ones are keys.
+    alone = F.col("n_shingles") - F.size("shared")
+    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    keys = members.join(shared, "set_id").select(
+        "cluster", "set_id", F.explode(F.slice("shared", 1, F.greatest(first - alone, F.lit(0)).cast("int"))).alias("key")
+    ).select("cluster", F.col("key.shingle").alias("shingle"), "set_id")
+    parts = connected_components(_sharing(stored(keys, "rare-shingles"), ["cluster", "shingle"]))
+    split = members.join(parts, F.col("set_id") == F.col("node")).select(*[c for c in clustered.columns if c != "cluster"], F.col("component").alias("cluster"))
+    return stored(clustered.join(broadcast_if_small(large), F.col("cluster") == F.col("of"), "left_anti").unionByName(split), "split-clusters")
+
+
 def _verified_links(documents: DataFrame, clustered: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links among the sets of each cluster; `clustered` has set_id, doc_id, n_shingles and cluster."""
-    weight = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
-    clusters = stored(clustered.groupBy(F.col("cluster").alias("of")).agg(weight.alias("n_blocks"), F.count("*").alias("n")), "clusters")
-    total = clustered.agg(weight).first()[0] or 1
+    """Links among the sets of each cluster; `clustered` has set_id, doc_id, text_hash, n_shingles and cluster."""
+    clusters = stored(clustered.groupBy(F.col("cluster").alias("of")).agg(_blocks().alias("n_blocks"), F.count("*").alias("n")), "clusters")
+    total = clustered.agg(_blocks()).first()[0] or 1
     joined = clustered.join(clusters, F.col("cluster") == F.col("of")).withColumn(
         "own", F.pmod(F.xxhash64("set_id"), F.col("n_blocks"))
     )
@@ -181,7 +240,7 @@ def _verified_links(documents: DataFrame, clustered: DataFrame, width: int, perc
     links = _links_in_blocks(
         documents,
         joined.select(
-            "doc_id", "set_id", F.when(small, F.lit(0)).otherwise(F.col("cluster")).alias("cluster"),
+            "doc_id", "text_hash", "set_id", F.when(small, F.lit(0)).otherwise(F.col("cluster")).alias("cluster"),
             F.when(small, shared).otherwise(with_first).alias("blocks"),
         ),
         width, percent,
@@ -193,14 +252,14 @@ def _verified_links(documents: DataFrame, clustered: DataFrame, width: int, perc
     found = connected_components(links)
     grouped = stored(
         large.join(found, F.col("set_id") == F.col("node"), "left")
-        .select("doc_id", "set_id", "n_shingles", "cluster", "n_blocks", "own", F.coalesce("component", "set_id").alias("part")),
+        .select("doc_id", "text_hash", "set_id", "n_shingles", "cluster", "n_blocks", "own", F.coalesce("component", "set_id").alias("part")),
         "cluster-parts",
     )
     main = grouped.groupBy("cluster", "part").agg(F.count("*").alias("n")).groupBy(F.col("cluster").alias("of")).agg(
         F.max_by("part", F.struct("n", "part")).alias("main")
     )
     marked = grouped.join(main, F.col("cluster") == F.col("of")).withColumn("apart", F.col("part") != F.col("main")).drop("of")
-    apart = marked.filter("apart").groupBy(F.col("cluster").alias("of")).agg(weight.alias("n_apart"))
+    apart = marked.filter("apart").groupBy(F.col("cluster").alias("of")).agg(_blocks().alias("n_apart"))
     dealt = marked.join(apart, F.col("cluster") == F.col("of"))
     slot = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("n_apart"))
     whole = F.transform(F.expr("sequence(0L, n_apart - 1)"), lambda s: s * F.col("n_blocks") + F.col("own"))
@@ -208,7 +267,7 @@ def _verified_links(documents: DataFrame, clustered: DataFrame, width: int, perc
     rest = _links_in_blocks(
         documents,
         dealt.select(
-            "doc_id", "set_id", "cluster",
+            "doc_id", "text_hash", "set_id", "cluster",
             F.when(F.col("apart"), F.array_distinct(F.concat(whole, across))).otherwise(whole).alias("blocks"),
         ),
         width, percent,
@@ -221,18 +280,18 @@ def linked_documents(
 ) -> DataFrame:
     """doc_id, text_hash, n_shingles and component_id per document; see `ngram_join.similar_documents`."""
     sets = stored(shingle_sets(documents, width), "shingle-sets")
+    first = F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "text_hash"))
     members = stored(
-        sets.filter("set_id IS NOT NULL").groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")),
+        sets.filter("set_id IS NOT NULL").groupBy("set_id").agg(first.alias("first"), F.first("n_shingles").alias("n_shingles"))
+        .select("set_id", "first.doc_id", "first.text_hash", "n_shingles"),
         "distinct-sets",
     )
-    first = F.min("set_id").over(Window.partitionBy("key"))
-    pairs = candidate_keys(documents, width, keys).select(F.col("set_id").alias("a"), first.alias("b"))
-    clusters = connected_components(pairs)
+    clusters = connected_components(_sharing(stored(candidate_keys(documents, width, keys), "candidate-keys"), ["key"]))
     clustered = stored(
-        members.join(clusters, F.col("set_id") == F.col("node")).select("set_id", "doc_id", "n_shingles", F.col("component").alias("cluster")),
+        members.join(clusters, F.col("set_id") == F.col("node")).select("set_id", "doc_id", "text_hash", "n_shingles", F.col("component").alias("cluster")),
         "clustered-sets",
     )
+    clustered = _split_clusters(documents, clustered, width, percent)
     groups = connected_components(_verified_links(documents, clustered, width, percent))
     rooted = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
         F.col("set_id").alias("member"), "doc_id", F.coalesce("component", "set_id").alias("root")
