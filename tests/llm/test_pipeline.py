@@ -1,6 +1,10 @@
 """The corpus pipeline keeps clean documents and applies every stage."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tests.llm import rows
+from windload.llm import mixing, ngram_join
 from windload.llm.storage import table
 
 
@@ -19,3 +23,11 @@ def test_stages_on_empty_documents(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, f"{data_dir}/sf0.001")
         assert docs.count() == 0
+
+
+def test_columns_named_like_those_of_stages(spark):
+    docs = rows.documents(spark, [" ".join(rows.words(k, 30)) for k in range(4)]).withColumn("number", F.lit("theirs")).withColumn("copies", F.lit("theirs"))
+    kept = ngram_join.distinct_documents(docs.unionByName(docs))
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.select("number", "copies").collect()} == {("theirs", "theirs")}
+    mixed = mixing.mixed_documents(kept).collect()
+    assert len(mixed) == 4 and all(r.copies >= 1 and r.number == "theirs" for r in mixed)

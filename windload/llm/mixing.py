@@ -151,10 +151,10 @@ def mixed_documents(
 ) -> DataFrame:
     """The documents that the mix takes, with all their columns and `copies`, how often each is taken.
 
-    Texts are not shuffled: what decides is one row per source.
+    A column of that name which the documents already have is replaced. Texts are not shuffled: what decides is one row per source.
     """
     kept = documents.select("doc_id", "source", "text", F.struct(*documents.columns).alias("row"))
     last_places = _last_places(_sized(documents.select("doc_id", "source", "text"), seed), weights, share, most)
     return _with_copies(_sized(kept, seed), last_places).filter("copies > 0").select(
-        *(F.col("row").getField(name).alias(name) for name in documents.columns), "copies"
+        *(F.col("row").getField(name).alias(name) for name in documents.columns if name.lower() != "copies"), "copies"
     )

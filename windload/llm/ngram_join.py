@@ -97,4 +97,4 @@ def distinct_documents(documents: DataFrame, width: int = 5, percent: int = 80)
     # Rows that share a doc_id may share a text too: number them and keep the first.
     copy = F.row_number().over(Window.partitionBy("doc_id", text_hash).orderBy(F.length("text")))
     single = F.col("doc_id").isNull() | F.col("text").isNull()
-    return kept.withColumn("number_of_copy", F.when(single, 1).otherwise(copy)).filter("number_of_copy = 1").select(documents.columns)
+    return kept.select(F.struct("*").alias("row"), F.when(single, 1).otherwise(copy).alias("number")).filter("number = 1").select("row.*")

@@ -133,7 +133,7 @@ def co_train(
 
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame, examples: int = 8000, unlabelled: int = 8000) -> tuple[View, View] | None:
-    """Co-train on about `examples` labelled and `unlabelled` further documents, chosen by a hash of doc_id.
+    """Co-train on about `examples` labelled and `unlabelled` further documents, chosen by a hash of doc_id (of the text where it is null).
 
     `labels` has doc_id and quality (0 or 1). Null labels are ignored; of
     conflicting ones the majority holds, and a tie counts as good.
@@ -146,7 +146,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, examples: int = 8
         .agg(F.round(F.avg("quality")).cast("double").alias("quality"))
     )
     texts = documents.select(F.col("doc_id").cast("long"), "text", "lang", "source")
-    pool = F.xxhash64("doc_id", F.lit(14)) / F.lit(2.0**64) + 0.5 < F.lit(unlabelled / max(1, documents.count()))
+    pool = F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.lit(14)) / F.lit(2.0**64) + 0.5 < F.lit(unlabelled / max(1, documents.count()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
