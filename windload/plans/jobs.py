@@ -27,6 +27,7 @@ from windload.operators import readings as rd
 from windload.operators import rollup as ru
 from windload.operators import timeseries as ts
 from windload.operators import merge as mg
+from windload.operators import vanes
 from windload.plans import forecasts as fp
 from windload.plans import layers, training
 from windload.session import job_folder, stored, use_utc
@@ -742,6 +743,12 @@ def stuck_wind_runs(spark: SparkSession, folder: str) -> DataFrame:
     return ts.stuck_runs(_current(spark, folder))
 
 
+def wind_vane_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each turbine's wind direction sits from that of its farm's other turbines, per month."""
+    _start(spark)
+    return vanes.vane_offsets(_current(spark, folder), tables.turbines(spark, folder))
+
+
 def empirical_power_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Measured power curve per turbine: median and quartiles of clamped power per
     0.5 m/s wind bin over readings in the 3 to 25 m/s operating range."""
