@@ -65,7 +65,7 @@ def test_hourly_energy_stream(spark, scratch):
     src = spark.readStream.schema(fx.READING_SCHEMA).parquet(os.path.join(landing, "*"))
     q = sr.run_hourly_energy(src, fx.turbines(spark), os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
     q.awaitTermination()
-    got = sr.hourly_energy(spark.read.parquet(os.path.join(scratch, "out"))).collect()
+    got = sr.hourly_energy(spark, os.path.join(scratch, "out"), os.path.join(scratch, "ck")).collect()
     assert len(got) == 1
     hour = got[0]
     assert hour.n_readings == 2 and hour.power_sum == 4000.0
@@ -111,8 +111,8 @@ def test_hourly_energy_state_survives_restarts(spark, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     sr.run_hourly_energy(src, fx.turbines(spark), out, ck).awaitTermination()
     # The hour is still open: it is returned as far as it is known, but not as closed.
-    assert [r.power_sum for r in sr.hourly_energy(spark.read.parquet(out)).collect()] == [10.0]
-    assert sr.hourly_energy(spark.read.parquet(out), closed_only=True).count() == 0
+    assert [r.power_sum for r in sr.hourly_energy(spark, out, ck).collect()] == [10.0]
+    assert sr.hourly_energy(spark, out, ck, closed_only=True).count() == 0
     second = [
         _reading(1, "01 01 2024 00:10", 20.0, t + dt.timedelta(hours=2), 3, "b.csv"),
         _reading(1, "01 01 2024 00:00", 99.0, t + dt.timedelta(hours=3), 2, "c.csv"),
@@ -121,11 +121,11 @@ def test_hourly_energy_state_survives_restarts(spark, scratch):
     _land(spark, landing, "p2", second, fx.READING_SCHEMA)
     sr.run_hourly_energy(src, fx.turbines(spark), out, ck).awaitTermination()
     sr.run_hourly_energy(src, fx.turbines(spark), out, ck).awaitTermination()
-    rows = sr.hourly_energy(spark.read.parquet(out), closed_only=True).collect()
+    rows = sr.hourly_energy(spark, out, ck, closed_only=True).collect()
     assert [(r.window_start.replace(tzinfo=None), r.power_sum, r.n_readings) for r in rows] == [
         (dt.datetime(2024, 1, 1, 0, 0), 30.0, 2)
     ]
-    assert sr.hourly_energy(spark.read.parquet(out)).count() == 2
+    assert sr.hourly_energy(spark, out, ck).count() == 2
 
 
 def test_hourly_energy_does_not_depend_on_file_order(spark, scratch):
@@ -154,7 +154,19 @@ def test_hourly_energy_does_not_depend_on_file_order(spark, scratch):
             _land(spark, landing, f"p{i}", part, fx.READING_SCHEMA)
         src = spark.readStream.schema(fx.READING_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
         out = os.path.join(scratch, name, "out")
+        ck = os.path.join(scratch, name, "ck")
         for _ in range(2):
-            sr.run_hourly_energy(src, fx.turbines(spark), out, os.path.join(scratch, name, "ck")).awaitTermination()
-        got = {(r.turbine_id, r.window_start.replace(tzinfo=None)): (r.power_sum, r.n_readings) for r in sr.hourly_energy(spark.read.parquet(out)).collect()}
+            sr.run_hourly_energy(src, fx.turbines(spark), out, ck).awaitTermination()
+        got = {(r.turbine_id, r.window_start.replace(tzinfo=None)): (r.power_sum, r.n_readings) for r in sr.hourly_energy(spark, out, ck).collect()}
         assert got == want, name
+        table = spark.read.parquet(out)
+        repeated = table.groupBy("turbine_id", "window_start").count().where("count > 1").count()
+        assert repeated == 0 or name == "shuffled"  # read in load order, each hour is written once
+
+
+def test_hourly_energy_before_anything_landed(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, name) for name in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    src = spark.readStream.schema(fx.READING_SCHEMA).parquet(landing)
+    sr.run_hourly_energy(src, fx.turbines(spark), out, ck).awaitTermination()
+    assert sr.hourly_energy(spark, out, ck).count() == 0

@@ -698,10 +698,10 @@ def stream_hourly_energy(spark: SparkSession, folder: str, root: str | None = No
     root = root or job_folder(spark, "stream-hourly")
     q = sr.run_hourly_energy(
         tables.stream_table(spark, folder, "scada_readings"), tables.turbines(spark, folder),
-        f"{root}/arrivals", f"{root}/checkpoint",
+        f"{root}/hours", f"{root}/open-hours",
     )
     q.awaitTermination()
-    return sr.hourly_energy(spark.read.schema(sr.ARRIVAL_SCHEMA).parquet(f"{root}/arrivals"))
+    return sr.hourly_energy(spark, f"{root}/hours", f"{root}/open-hours")
 
 
 def stream_score_forecasts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

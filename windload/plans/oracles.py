@@ -14,6 +14,7 @@ USES = {
     "parse_reading_times": ["parsed_readings"],
     "validate_readings": ["parsed_readings"],
     "late_arrivals": ["parsed_readings"],
+    "stream_hourly_energy": ["parsed_readings"],
     "duplicate_readings": ["parsed_readings"],
     "reading_counts": ["parsed_readings"],
     "turbine_time_bounds": ["parsed_readings"],
