@@ -85,6 +85,25 @@ def test_scored_stream_matches_batch_and_restarts(spark, scratch):
     assert got == [(1, 1704070800, 31.0), (1, 1704153600, 251.0)]
 
 
+def test_document_landed_again_adds_no_rows(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, name) for name in ("docs", "scored", "ck"))
+    t = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    turbines = fx.turbines(spark, rows=[(1, "A", 1, "m", 4000.0, 3.0, 25.0)])
+    model = spark.createDataFrame([(1, 10.0, 1.0)], "turbine_id long, slope double, intercept double")
+    src = spark.readStream.schema(fx.DOC_SCHEMA).parquet(os.path.join(landing, "*"))
+    # Document 1 first arrives cut off (made up for this test), then whole, then twice again.
+    cut = fx.GOLDEN_FORECAST[:20]
+    for part, docs in enumerate([
+        [(1, 1, t, "a.json", "metric", cut)],
+        [(1, 1, t, "a.json", "metric", fx.GOLDEN_FORECAST), (1, 1, t, "b.json", "metric", fx.GOLDEN_FORECAST)],
+        [(1, 1, t, "c.json", "metric", fx.GOLDEN_FORECAST), (2, 1, t, "d.json", "metric", fx.GOLDEN_FORECAST)],
+    ]):
+        _land(spark, landing, f"d{part}", docs, fx.DOC_SCHEMA)
+        sf.run_scored_forecasts(src, turbines, model, out, ck).awaitTermination()
+    got = sorted((r.doc_id, r.timestamp) for r in spark.read.parquet(out).collect())
+    assert got == [(1, 1704070800), (1, 1704153600), (2, 1704070800), (2, 1704153600)]
+
+
 def test_latest_upsert_ignores_arrival_order(spark, scratch):
     early = dt.datetime(2024, 1, 1, tzinfo=UTC)
     late = dt.datetime(2024, 1, 2, tzinfo=UTC)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windload.functions.time import from_epoch, utc_day
-from windload.operators.forecast import fan_out_to_turbines, forecast_hours, latest_forecast_hours
+from windload.operators.forecast import fan_out_to_turbines, forecast_hours, latest_forecast_hours, parse_documents
 from windload.operators.model import predict_linear
 from windload.operators.readings import operating_range
 from windload.session import stored
@@ -21,8 +21,13 @@ SCORED_COLUMNS = ["site_id", "turbine_id", "timestamp", "wind_speed_ms_hourly_av
 
 def scored_forecast_stream(docs: DataFrame, turbines: DataFrame, linear_model: DataFrame) -> DataFrame:
     """Every in-range hour of each valid landed document, per turbine of its site with a
-    fitted line, with the predicted hourly power sum. Stateless: no revision merging."""
-    hours = forecast_hours(docs.select("doc_id", "site_id", "requested_at", "body"), extra=())
+    fitted line, with the predicted hourly power sum. Revisions are not merged.
+
+    A doc_id that has landed in a valid document before adds nothing, whatever file
+    it comes in: the stream keeps the doc_ids it has seen, and only these.
+    """
+    valid = parse_documents(docs).where("is_valid").select("doc_id", "site_id", "requested_at", "body")
+    hours = forecast_hours(valid.dropDuplicates(["doc_id"]), extra=())
     hours = operating_range(hours.where(F.col("timestamp").isNotNull()), "wind_speed_ms_hourly_avg")
     rows = fan_out_to_turbines(hours, turbines)
     scored = predict_linear(rows, linear_model, x="wind_speed_ms_hourly_avg")
