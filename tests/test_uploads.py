@@ -2,8 +2,10 @@
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 
+import pandas as pd
 import pytest
 
 from windload.functions.headers import clean_header, clean_headers
@@ -137,3 +139,24 @@ def test_landed_zip_and_csv_files(spark, scratch):
     plain = normalize_headers(scan_csv(spark, os.path.join(scratch, "b.csv")))
     assert plain.columns == ["datetime", "lv_activepower_kw", "wind_speed_ms", "theoretical_power_curve_kwh", "wind_direction"]
     assert dict(plain.dtypes)["lv_activepower_kw"] == "int"
+
+
+def test_member_larger_than_the_memory_it_takes():
+    n, field = 60_000, "x" * 1000
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive, archive.open("big.csv", "w") as member:
+        member.write("\ufeffname,value\r\n".encode())
+        for i in range(n):
+            member.write(f"{field},{i}\r\n".encode())
+    upload = pd.DataFrame([(1, 1, None, None, packed.getvalue())], columns=["upload_id", "turbine_id", "uploaded_at", "content", "archive"])
+    tracemalloc.start()
+    try:
+        rows, last = 0, None
+        for part in up._records(iter([upload])):
+            rows += len(part)
+            last = part.fields.iloc[-1] if len(part) else last
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == n + 1 and last == [field, str(n - 1)]
+    assert peak < n * len(field) / 2

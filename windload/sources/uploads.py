@@ -15,6 +15,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import TextIO
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -32,6 +33,7 @@ RECORD_SCHEMA = (
     "record_no int, fields array<string>, fault string"
 )
 ROWS_AT_ONCE = 5000
+UNPACKED_AT_ONCE = 1 << 20
 
 # Header cleaning as a Spark expression: space to underscore, lower case,
 # delete what is neither a word character nor whitespace, strip one trailing
@@ -44,15 +46,16 @@ def clean_header_col(name: Column) -> Column:
     return F.regexp_replace(step, r"_\z", "")
 
 
-def csv_records(text: str) -> Iterator[list[str]]:
-    """CSV records of a file's text: quotes, doubled quotes and line breaks inside
+def csv_records(text: str | TextIO) -> Iterator[list[str]]:
+    """CSV records of a text or of an open text file, which is read line by line: quotes, doubled quotes and line breaks inside
     quotes; CR LF ends a line like LF. A leading byte-order mark is dropped, blank
     lines are skipped and a last record left inside an unclosed quote is dropped."""
     csv.field_size_limit(sys.maxsize)
     # A last line of its own tells whether the text ended inside a quote: it is
     # then read as part of the record before it.
     end = "end of file"
-    lines = itertools.chain(io.StringIO(text.removeprefix("\ufeff"), newline=""), ["\n", end])
+    lines = io.StringIO(text, newline="") if isinstance(text, str) else text
+    lines = itertools.chain([next(lines, "").removeprefix("\ufeff")], lines, ["\n", end])
     previous = None
     for record in csv.reader(lines):
         if previous:
@@ -62,8 +65,13 @@ def csv_records(text: str) -> Iterator[list[str]]:
         return
 
 
-def _members(content: str | None, archive: bytes | None) -> Iterator[tuple[str | None, str | None, str | None]]:
-    """(member, text, fault) of a plain file or of each file in an archive; text or fault is null."""
+def _members(content: str | None, archive: bytes | None) -> Iterator[tuple[str | None, str | TextIO | None, str | None]]:
+    """(member, text, fault) of a plain file or of each file in an archive; text or fault is null.
+
+    A member's text is an open file, to be read before the next member is asked
+    for. So members may be larger than memory. Each is unpacked twice: its
+    checksum, which comes last, decides whether any of it counts.
+    """
     if content is not None:
         yield None, content, None
         return
@@ -84,11 +92,14 @@ def _members(content: str | None, archive: bytes | None) -> Iterator[tuple[str |
                 yield info.filename, None, "encrypted_member"
                 continue
             try:
-                text = opened.read(info).decode("utf-8", errors="replace")
+                with opened.open(info) as member:
+                    while member.read(UNPACKED_AT_ONCE):
+                        pass
             except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError, NotImplementedError):
                 yield info.filename, None, "damaged_member"
             else:
-                yield info.filename, text, None
+                with io.TextIOWrapper(opened.open(info), "utf-8", errors="replace", newline="") as text:
+                    yield info.filename, text, None
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
