@@ -29,7 +29,7 @@ from windload.operators import timeseries as ts
 from windload.operators import merge as mg
 from windload.operators import vanes
 from windload.plans import forecasts as fp
-from windload.plans import layers, training
+from windload.plans import layers, refresh, training
 from windload.session import job_folder, stored, use_utc
 from windload.sources import tables
 from windload.sources import uploads as up
@@ -734,6 +734,13 @@ def ingest_forecast_documents(spark: SparkSession, folder: str, root: str | None
     return fp.ingest_documents(tables.forecast_docs(spark, folder), root or job_folder(spark, "forecasts"))
 
 
+def refresh_layers_by_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Silver and gold brought up to date with each day's loads, writing only the turbine days a
+    load changes; returns what each load did to each turbine's layers."""
+    _start(spark)
+    return refresh.apply_loads(tables.readings(spark, folder), tables.turbines(spark, folder), root or job_folder(spark, "layers-by-load"))
+
+
 # Sensor and curve checks ----------------------------------------------------------------
 
 
