@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from windload.functions.power import clamp_power as clamp_expr
 from windload.functions.power import is_missing
 from windload.functions.time import epoch_seconds, utc_day
+from windload.operators import dispatch as dp
 from windload.operators import energy as en
 from windload.operators import feature_forest as ff
 from windload.operators import forecast as fc
@@ -801,6 +802,24 @@ def forecast_power_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return fc.forecast_accuracy(hours, gold, turbines, model)
 
 
+def farm_load_forecast_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly load each farm can provide by its newest forecast, with the range past errors make likely."""
+    _start(spark)
+    turbines, gold = tables.turbines(spark, folder), stored(_gold(spark, folder), "gold")
+    model = md.fit_linear(md.train_test_split(gold).where(F.col("split") == "train"))
+    hours = fc.forecast_hours(tables.forecast_docs(spark, folder), extra=("unit_group",))
+    return dp.load_forecast_ranges(stored(hours, "forecast-hours"), gold, turbines, model)
+
+
+def day_ahead_imbalances(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy each farm scheduled from the last forecast before a local day against what it produced."""
+    _start(spark)
+    turbines, gold = tables.turbines(spark, folder), stored(_gold(spark, folder), "gold")
+    model = md.fit_linear(md.train_test_split(gold).where(F.col("split") == "train"))
+    hours = fc.forecast_hours(tables.forecast_docs(spark, folder), extra=("unit_group",))
+    return dp.settled_days(hours, gold, turbines, tables.sites(spark, folder), model)
+
+
 def monthly_energy_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Each turbine's monthly energy five days after the month and now, with late and corrected readings."""
     _start(spark)

@@ -55,6 +55,8 @@ USES = {
     "empirical_power_curve": ["current_readings"],
     "curtailment_hours": ["current_readings"],
     "forecast_power_accuracy": ["forecast_documents_hours", "build_gold", "linear_power_model"],
+    "farm_load_forecast_ranges": ["forecast_hours", "forecast_documents_hours", "build_gold", "linear_power_model"],
+    "day_ahead_imbalances": ["forecast_hours", "build_gold", "linear_power_model"],
     "forecast_documents_hours": ["forecast_hours"],
     "monthly_energy_restatements": ["parsed_readings"],
     "outage_energy_losses": ["gap_runs", "current_readings"],
