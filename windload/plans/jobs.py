@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from windload.functions.power import clamp_power as clamp_expr
 from windload.functions.power import is_missing
-from windload.functions.time import epoch_seconds, utc_day
+from windload.functions.time import epoch_seconds, parse_reading_time, utc_day
 from windload.operators import dispatch as dp
 from windload.operators import energy as en
 from windload.operators import feature_forest as ff
@@ -28,6 +28,7 @@ from windload.operators import readings as rd
 from windload.operators import rollup as ru
 from windload.operators import timeseries as ts
 from windload.operators import merge as mg
+from windload.operators import sketches as sk
 from windload.operators import vanes
 from windload.plans import forecasts as fp
 from windload.plans import layers, refresh, training
@@ -742,6 +743,24 @@ def refresh_layers_by_load(spark: SparkSession, folder: str, root: str | None =
     return refresh.apply_loads(tables.readings(spark, folder), tables.turbines(spark, folder), root or job_folder(spark, "layers-by-load"))
 
 
+def yearly_measure_quartiles(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Approximate quartiles of each turbine's measures per year, merged from stored daily sketches;
+    a further run sketches only the days that newer loads touch."""
+    _start(spark)
+    store = f"{root or job_folder(spark, 'sketches')}/daily_sketches"
+    readings = tables.readings(spark, folder)
+    loaded_to = scan_days(spark, store, sk.SKETCH_SCHEMA).agg(F.max("loaded_to").alias("at")).first().at
+    if loaded_to is not None:
+        day = utc_day(parse_reading_time("date_time"))
+        new_days = readings.where(F.col("ingested_at") > F.lit(loaded_to)).select(day.alias("_day")).distinct()
+        readings = readings.join(new_days, day == F.col("_day"), "left_semi")
+    sketches = stored(sk.daily_sketches(rd.current_readings(readings)), "new-sketches")
+    if not sketches.isEmpty():
+        replace_days(sketches, store)
+    by_year = scan_days(spark, store, sk.SKETCH_SCHEMA).withColumn("year", F.year("day"))
+    return sk.sketch_quantiles(by_year, ["turbine_id", "measure", "year"], {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+
+
 # Sensor and curve checks ----------------------------------------------------------------
 
 
