@@ -3,6 +3,7 @@
 import math
 import random
 
+from windload.operators import quantiles
 from windload.operators.quantiles import lower_quantiles
 
 
@@ -49,3 +50,20 @@ def test_many_rounds_and_hot_group_still_exact(spark):
     df = spark.createDataFrame(rows, "g int, v double")
     got = {r.g: r.m for r in lower_quantiles(df, ["g"], "v", {"m": 0.5}, ranges=4).collect()}
     assert got == {0: _brute([v for g, v in rows if g == 0], 0.5), 1: 2.0, None: 5.0}
+
+
+def test_large_groups_are_narrowed_and_others_sorted(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SORTED_VALUES", 4)
+    rng = random.Random(3)
+    rows = [(0, rng.uniform(0, 1) ** 20) for _ in range(6000)]
+    rows += [(1, v) for v in (float("inf"), float("-inf"), 1.0, 2.0, 3.0)]
+    rows += [(None, v) for v in (5.0, 7.0, 5.0, 6.0, 9.0)] + [(2, 4.0), (2, 3.0)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: r.m for r in lower_quantiles(df, ["g"], "v", {"m": 0.5}, ranges=4).collect()}
+    assert got == {0: _brute([v for g, v in rows if g == 0], 0.5), 1: 2.0, None: 6.0, 2: 3.0}
+
+
+def test_small_groups_take_one_pass_after_counting(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_narrowed", lambda *args: 1 / 0)
+    df = spark.range(5000).selectExpr("id % 50 AS g", "cast(id AS double) AS v")
+    assert {r.g: r.m for r in lower_quantiles(df, ["g"], "v", {"m": 0.5}).collect()} == {g: 49 * 50.0 + g for g in range(50)}

@@ -1,13 +1,13 @@
-"""Exact lower quantiles per group without gathering a group in one task.
+"""Exact lower quantiles per group, however large a group is.
 
 The p-quantile of a group of n values is its ceil(p*n)-th smallest value (the
-lower median for p = 0.5: 2 for 1, 2, 3, 4). Sorting a group would hold it in
-one task, so a group with a third of all rows would stall the job. Instead the
-range that holds the value is narrowed: each round counts a group's values in
-equal ranges between the known bounds, and the range with the wanted rank gives
-the next bounds. Counting is aggregated before the shuffle, so a round moves a
-bounded number of rows per group and task however large the group is. Ranges
-shrink by three orders of magnitude a round; measured data takes two or three.
+lower median for p = 0.5: 2 for 1, 2, 3, 4). Most groups are sorted, many of
+them in one task. A group of more than SORTED_VALUES would stall its task, so
+there the range that holds the value is narrowed instead: each round counts the
+group's values in equal ranges between the known bounds, and the range with the
+wanted rank gives the next bounds. Counting is aggregated before the shuffle, so
+a round moves a bounded number of rows per group and task. Ranges shrink by
+three orders of magnitude a round; measured data takes two or three.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from windload.session import broadcast_if_small, stored
 
 RANGES = 1024
+SORTED_VALUES = 2_000_000
 
 
 def lower_quantiles(
@@ -29,16 +30,49 @@ def lower_quantiles(
     """Exact ceil(p*n)-th smallest non-null, non-NaN value per group and probability.
 
     Returns keys, n (the number of values), min, max and one column per name
-    in probs. Groups without values are absent. The values are written once to
-    the shared folder and read again in each round.
+    in probs. Groups without values are absent. df is read more than once, so
+    pass a stored table or a plain choice of its rows.
     """
     keys, names = list(keys), list(probs)
     values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    values = stored(values, "quantile-values")
     groups = stored(
         values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max")),
         "quantile-groups",
     )
+    large = groups.where(F.col("n") > SORTED_VALUES)
+    if large.isEmpty():
+        return _sorted_quantiles(values, groups, keys, probs)
+    of_large = F.broadcast(large.select(*[F.col(k).alias(f"_of_{k}") for k in keys]))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys], F.lit(True))
+    rest = _sorted_quantiles(values.join(of_large, same, "left_anti"), groups.where(F.col("n") <= SORTED_VALUES), keys, probs)
+    values = stored(values.join(of_large, same, "left_semi"), "quantile-values")
+    return _narrowed_quantiles(values, large, keys, probs, ranges).unionByName(rest)
+
+
+def _sorted_quantiles(values: DataFrame, groups: DataFrame, keys: list[str], probs: Mapping[str, float]) -> DataFrame:
+    """Quantiles by rank in the sorted group; a row with the group's size goes before its values."""
+    rows = values.withColumn("_n", F.lit(None).cast("long")).unionByName(
+        groups.select(*keys, F.lit(None).cast("double").alias("_v"), F.col("n").alias("_n"))
+    )
+    order = Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first())
+    ranked = rows.select(
+        *keys, "_v", (F.row_number().over(order) - 1).alias("_rank"),
+        F.max("_n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
+    )
+    wanted = {name: F.greatest(F.ceil(F.lit(p) * F.col("n")), F.lit(1)) for name, p in probs.items()}
+    return (
+        ranked.where(F.col("_rank").isin(1, F.col("n"), *wanted.values()))
+        .groupBy(*keys)
+        .agg(F.max("n").alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max"),
+             *[F.max(F.when(F.col("_rank") == rank, F.col("_v"))).alias(name) for name, rank in wanted.items()])
+    )
+
+
+def _narrowed_quantiles(
+    values: DataFrame, groups: DataFrame, keys: list[str], probs: Mapping[str, float], ranges: int
+) -> DataFrame:
+    """Quantiles by narrowing the range that holds them."""
+    names = list(probs)
     ranks = [
         F.struct(F.lit(name).alias("_name"), F.greatest(F.ceil(F.lit(p) * F.col("n")), F.lit(1)).cast("long").alias("_rank"))
         for name, p in probs.items()
