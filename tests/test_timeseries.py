@@ -130,3 +130,14 @@ def test_stuck_runs_match_python(spark):
                 want.append((k, run[0][0], run[-1][0], len(run), run[0][1]))
             run = [(t, v)]
     assert got == sorted(want)
+
+
+def test_grid_rows_equal_the_joined_grid(spark):
+    times = {1: [600 * k for k in (140, 141, 143, 146, 600)] + [600 * 142 + 60], 2: [86399, 86400 * 3 + 5], 3: [1200], 4: [-900, 300, 86400]}
+    rows = [(k, t, None if t % 7 else float(t)) for k, found in times.items() for t in found]
+    cur = spark.createDataFrame(rows, "turbine_id long, t long, v double").selectExpr("turbine_id", "timestamp_seconds(t) AS datetime", "v")
+    bounds = ts.time_bounds(cur.selectExpr("*", "unix_timestamp(datetime) AS epoch"))
+    for include_end in (False, True):
+        want = ts.densify(ts.time_grid(bounds, include_end=include_end), cur, measures=["v"])
+        got = ts.grid_rows(cur, bounds, measures=["v"], include_end=include_end)
+        assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))

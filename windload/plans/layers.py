@@ -17,14 +17,13 @@ from windload.functions.time import epoch_seconds, floor_epoch, from_epoch
 from windload.operators.readings import current_readings, operating_range, with_turbine_limits
 from windload.operators.timeseries import (
     column_medians,
-    densify,
     fill_linear,
+    grid_rows,
     impute_median,
     placed_in_grid,
     time_bounds,
-    time_grid,
 )
-from windload.session import join_on, stored
+from windload.session import broadcast_if_small, join_on, stored
 from windload.sources.catalog import publish_table
 from windload.spec import DEFAULT_SPEC, MEASURES, POWER, WIND, TurbineSpec
 
@@ -82,16 +81,15 @@ def build_silver(
     cur = clean_current(readings, turbines, spec, keys).select(*keys, "datetime", *MEASURES)
     if materialize:
         cur = stored(cur, "current-readings")
-    bounds = time_bounds(cur.withColumn("epoch", epoch_seconds("datetime")), keys)
-    grid = time_grid(bounds, keys, spec.step_s, include_end)
-    dense = densify(grid, cur, keys)
+    bounds = stored(time_bounds(cur.withColumn("epoch", epoch_seconds("datetime")), keys), "series-bounds")
+    dense = grid_rows(cur, bounds, keys, MEASURES, spec.step_s, include_end)
     if fill == "linear":
-        dense = fill_linear(dense, keys)
+        dense = stored(fill_linear(dense, keys), "filled-slots")
         return impute_median(dense, keys).select(*keys, *SILVER_COLUMNS)
     if fill != "median":
         raise ValueError(f"unknown fill {fill!r}")
     # The readings that find a slot, found from the per-turbine bounds alone, so
-    # the medians need no second pass over the grid join.
+    # the medians need no pass over the empty slots.
     placed = placed_in_grid(cur.withColumn("epoch", epoch_seconds("datetime")), bounds, keys, spec.step_s, include_end)
     return impute_median(dense, keys, values=placed.select(*keys, *MEASURES)).select(*keys, *SILVER_COLUMNS)
 
@@ -214,7 +212,7 @@ def gold_from_readings(
     keys = list(keys)
     cur = stored(clean_current(readings, turbines, spec, keys).select(*keys, "datetime", *MEASURES), "current-readings")
     cur = cur.withColumn("epoch", epoch_seconds("datetime"))
-    bounds = time_bounds(cur, keys)
+    bounds = stored(time_bounds(cur, keys), "series-bounds")
     placed = placed_in_grid(cur, bounds, keys, spec.step_s)
     med = column_medians(placed.select(*keys, *MEASURES), keys, [POWER, WIND]).select(
         *keys, F.col(POWER).alias("_mp"), F.col(WIND).alias("_mw")
@@ -226,7 +224,7 @@ def gold_from_readings(
         F.sum(known_w).alias("_sw"), F.count(known_w).alias("_nw"),
     )
     hours = hour_slots(bounds, keys, spec.step_s, spec.hour_s)
-    j = join_on(hours.join(per_hour, [*keys, "hour"], "left"), med, keys, "left")
+    j = join_on(hours.join(per_hour, [*keys, "hour"], "left"), broadcast_if_small(stored(med, "medians")), keys, "left")
     np_, nw = F.coalesce("_np", F.lit(0)), F.coalesce("_nw", F.lit(0))
     power_sum = F.when(F.col("_mp").isNull(), F.col("_sp")).otherwise(
         F.coalesce("_sp", F.lit(0.0)) + (F.col("n_slots") - np_) * F.col("_mp")
