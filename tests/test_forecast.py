@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests import fixtures as fx
 from windload.operators import forecast as fc
 
@@ -85,3 +87,14 @@ def test_landing_skips_documents_already_landed(spark, scratch):
     assert again == first
     quarantined = sorted(r.doc_id for r in scan_appended(spark, scratch, "windfarm", "forecast_quarantine").collect())
     assert quarantined == [2, 3, 4]
+
+
+def test_documents_of_one_file_are_parsed_by_several_tasks(spark, capsys):
+    body = '{"days": [{"hours": [{"datetimeEpoch": 0, "windspeed": 5}]}]}'
+    docs = spark.range(40).coalesce(1).selectExpr("id AS doc_id", "id AS site_id", "timestamp_seconds(id) AS requested_at", f"'{body}' || repeat(' ', int(id)) AS body")
+    hours = fc.forecast_hours(docs)
+    assert hours.count() == 40 and hours.select(F.spark_partition_id()).distinct().count() > 1
+    capsys.readouterr()
+    hours.explain()
+    dealt, _, read = capsys.readouterr().out.lower().replace("_", "").rpartition("exchange")
+    assert "parsejson" in dealt and "parsejson" not in read

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from windload.functions.time import from_epoch, utc_day
 from windload.operators.readings import operating_range
+from windload.session import spread
 
 DOC_COLUMNS = ["doc_id", "site_id", "requested_at"]
 
@@ -23,14 +24,15 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     The parser takes the first value of a text and ignores the rest. So the body
     is parsed as the first of two elements of an array, the second being the
     body's hash: it comes second only if the body is exactly one value. Of a
-    repeated key the last value holds.
+    repeated key the last value holds. Documents are dealt over all tasks first.
     """
     docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     end = F.xxhash64(body)
     whole = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(","), end.cast("string"), F.lit("]")))
     is_object = F.col(body).rlike(r"^\s*\{")
+    # A generated column is parsed once and where the documents were dealt to; filters on a plain one would be moved, parser and all, ahead of that.
     return (
-        docs.withColumn("_v", whole)
+        spread(docs).select("*", F.explode_outer(F.array(whole)).alias("_v"))
         .withColumn("is_valid", F.coalesce((F.try_variant_get("_v", "$[1]", "bigint") == end) & is_object, F.lit(False)))
         .withColumn("_days", F.when(F.col("is_valid"), F.try_variant_get("_v", "$[0].days", "array<variant>")))
         .drop("_v")
