@@ -7,6 +7,7 @@ import zipfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from windload.functions.headers import clean_header, clean_headers
 from windload.sources import uploads as up
@@ -160,3 +161,11 @@ def test_member_larger_than_the_memory_it_takes():
         tracemalloc.stop()
     assert rows == n + 1 and last == [field, str(n - 1)]
     assert peak < n * len(field) / 2
+
+
+def test_uploads_of_one_file_are_unpacked_by_several_tasks(spark):
+    uploads = spark.range(40).coalesce(1).selectExpr(
+        "id AS upload_id", "id AS turbine_id", "timestamp_seconds(id) AS uploaded_at", "'a,b\n1,2\n' AS content", "cast(null AS binary) AS archive"
+    )
+    records = up.upload_records(uploads)
+    assert records.count() == 80 and records.select(F.spark_partition_id()).distinct().count() > 1

@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windload.session import spread
 from windload.spec import UPLOAD_COLUMNS
 
 # The per-file code is shipped with each task, so executors need no copy of
@@ -125,8 +126,8 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def upload_records(uploads: DataFrame) -> DataFrame:
     """One row per CSV record of every upload and archive member; record 0 is the header.
 
-    A member without records has one row with record_no -1 and its fault."""
-    src = uploads.select("upload_id", "turbine_id", "uploaded_at", "content", "archive")
+    A member without records has one row with record_no -1 and its fault. Uploads are dealt over all tasks first."""
+    src = spread(uploads.select("upload_id", "turbine_id", "uploaded_at", "content", "archive"))
     return src.mapInPandas(_records, RECORD_SCHEMA).withColumn("_mkey", _member_key())
 
 
