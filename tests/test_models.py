@@ -103,3 +103,27 @@ def test_rank_prefers_forest_on_tie(spark):
     m = spark.createDataFrame([(1, "linear", 0.5), (1, "forest", 0.5), (2, "linear", None), (2, "forest", 0.1)], "turbine_id long, model string, r2 double")
     best = {(r.turbine_id, r.model) for r in md.rank_models(m).where("is_best").collect()}
     assert best == {(1, "forest"), (2, "forest")}
+
+
+def _plain_leaves(w, s, ss, depth):
+    """Leaf means of one tree's bins, by recursion."""
+    mean, best = s.sum() / w.sum(), (1e-9, 0)
+    for cut in range(1, len(w)):
+        parts = (slice(0, cut), slice(cut, None))
+        if all(w[p].sum() for p in parts):
+            gain = sum(s[p].sum() ** 2 / w[p].sum() for p in parts) - s.sum() ** 2 / w.sum()
+            best = max(best, (gain, cut), key=lambda found: found[0])
+    if not depth or not best[1]:
+        return [mean] * len(w)
+    cut = best[1]
+    return _plain_leaves(w[:cut], s[:cut], ss[:cut], depth - 1) + _plain_leaves(w[cut:], s[cut:], ss[cut:], depth - 1)
+
+
+def test_leaves_of_all_trees_equal_plain_trees():
+    rng = np.random.default_rng(2)
+    w = rng.poisson(1.0, (20, 12)).astype(float)
+    w[:, 3] += 1
+    s = w * rng.normal(size=(20, 12))
+    ss = s * s
+    want = [_plain_leaves(w[tree], s[tree], ss[tree], 3) for tree in range(20)]
+    assert np.allclose(fr.leaf_means(w, s, ss, 3), want)

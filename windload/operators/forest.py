@@ -3,8 +3,8 @@
 Training runs per turbine in applyInPandas: a turbine's training rows are its
 gold hours, bounded by the span of its series rather than by its raw row
 count. The rows are binned once on at most max_bins candidate thresholds,
-then every tree is grown on per-bin bootstrap sums (count, sum, sum of
-squares), choosing at each node the threshold with the largest drop in
+then all trees are grown together on per-bin bootstrap sums (count, sum, sum
+of squares), choosing at each node the threshold with the largest drop in
 variance, to depth max_depth.
 
 With one feature every tree is a step function on the bins, and so is the
@@ -46,29 +46,36 @@ def candidate_thresholds(x: np.ndarray, max_bins: int) -> np.ndarray:
     return t[t < u[-1]]
 
 
-def _grow(w: np.ndarray, s: np.ndarray, ss: np.ndarray, lo: int, hi: int, depth: int, max_depth: int, out: np.ndarray) -> None:
-    """Grow one node over bins [lo, hi) from per-bin weight, sum and square sums; write leaf means into out."""
-    n, t = w[lo:hi].sum(), s[lo:hi].sum()
-    if n <= 0:
-        return
-    mean = t / n
-    if depth < max_depth and hi - lo > 1:
-        cw, cs, css = np.cumsum(w[lo:hi])[:-1], np.cumsum(s[lo:hi])[:-1], np.cumsum(ss[lo:hi])[:-1]
-        rw, rs, rss = n - cw, t - cs, ss[lo:hi].sum() - css
-        ok = (cw > 0) & (rw > 0)
-        if ok.any():
-            with np.errstate(divide="ignore", invalid="ignore"):
-                left_sse = css - cs * cs / cw
-                right_sse = rss - rs * rs / rw
-            parent_sse = ss[lo:hi].sum() - t * t / n
-            gain = np.where(ok, parent_sse - left_sse - right_sse, -np.inf)
-            best = int(np.argmax(gain))
-            if gain[best] > 1e-12 * max(abs(parent_sse), 1.0):
-                cut = lo + best + 1
-                _grow(w, s, ss, lo, cut, depth + 1, max_depth, out)
-                _grow(w, s, ss, cut, hi, depth + 1, max_depth, out)
-                return
-    out[lo:hi] = mean
+def leaf_means(w: np.ndarray, s: np.ndarray, ss: np.ndarray, max_depth: int) -> np.ndarray:
+    """Mean label of the leaf that holds each bin, for all trees at once.
+
+    The arrays hold weight, label sum and sum of squares per tree (row) and bin
+    (column); every tree has some weight. A node is a run of bins. Level by level
+    each node is cut after the bin where the variance drops most (ties: the first).
+    """
+    bins = w.shape[1]
+    wb, sb, ssb = (np.c_[np.zeros(len(a)), a.cumsum(axis=1)] for a in (w, s, ss))
+    w_to, s_to = wb[:, 1:].ravel(), sb[:, 1:].ravel()
+    first, place = np.arange(len(w)) * bins, np.arange(w.size)
+    for depth in range(max_depth + 1):
+        sizes = np.diff(np.r_[first, w.size])
+        tree, low = np.divmod(first, bins)
+        n, t, tt = (a[tree, low + sizes] - a[tree, low] for a in (wb, sb, ssb))
+        if depth == max_depth:
+            break
+        node = np.repeat(np.arange(len(first)), sizes)
+        left, left_sum = w_to - wb[tree, low][node], s_to - sb[tree, low][node]
+        right, right_sum = n[node] - left, t[node] - left_sum
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = left_sum**2 / left + right_sum**2 / right - (t**2 / n)[node]
+        gain = np.where((left > 0) & (right > 0), gain, -np.inf)
+        best = np.maximum.reduceat(gain, first)
+        cut = np.minimum.reduceat(np.where(gain == best[node], place, w.size), first)
+        cut = cut[best > 1e-12 * np.maximum(np.abs(tt - t * t / n), 1.0)]
+        if not len(cut):
+            break
+        first = np.sort(np.r_[first, cut + 1])
+    return np.repeat(t / n, sizes).reshape(w.shape)
 
 
 def fit_forest_steps(
@@ -88,20 +95,16 @@ def fit_forest_steps(
     nb = len(thr) + 1
     b = np.searchsorted(thr, x, side="left")
     rng = np.random.default_rng(seed)
-    total = np.zeros(nb)
-    for _ in range(n_trees):
+    centre = y.mean()
+    about = y - centre
+    squares, sums = about * about, np.zeros((3, n_trees, nb))
+    for tree in range(n_trees):
         wt = rng.poisson(1.0, size=len(x)).astype(float)
-        while wt.sum() == 0:
+        while not wt.any():
             wt = rng.poisson(1.0, size=len(x)).astype(float)
-        w = np.bincount(b, weights=wt, minlength=nb)
-        s = np.bincount(b, weights=wt * y, minlength=nb)
-        ss = np.bincount(b, weights=wt * y * y, minlength=nb)
-        leaf = np.full(nb, np.nan)
-        _grow(w, s, ss, 0, nb, 0, max_depth, leaf)
-        # Bins no bootstrap row reached take the nearest reached bin's leaf.
-        leaf = pd.Series(leaf).ffill().bfill().to_numpy()
-        total += leaf
-    return thr, total / n_trees
+        for i, weights in enumerate((wt, wt * about, wt * squares)):
+            sums[i, tree] = np.bincount(b, weights=weights, minlength=nb)
+    return thr, centre + leaf_means(*sums, max_depth).mean(axis=0)
 
 
 def _steps_for_group(keys: tuple, pdf: pd.DataFrame, n_trees: int, max_depth: int, max_bins: int, seed: int) -> pd.DataFrame:
