@@ -4,10 +4,12 @@ import datetime as dt
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx
+from windload.operators.loads import Series
 from windload.plans import jobs, layers, refresh
 from windload.sources import tables
 
@@ -114,3 +116,21 @@ def test_no_readings(spark, scratch, odd_loads):
     assert refresh.apply_loads(odd_loads.limit(0), fx.turbines(spark), scratch).count() == 0
     assert refresh.silver_table(spark, scratch).columns == ["turbine_id", *layers.SILVER_COLUMNS]
     assert refresh.gold_table(spark, scratch).count() == 0
+
+
+def test_a_load_updates_a_series_as_a_rebuild_would():
+    rng, times = np.random.default_rng(5), np.arange(40) * 300
+    series, values, present, slots = Series(times, 2, 600), np.full((40, 2), np.nan), np.zeros(40, bool), {}
+    for _ in range(25):
+        at = rng.choice(np.arange(10, 30) if present.sum() < 12 else 40, 3, replace=False)
+        new = rng.choice([1.0, 2.0, 3.0, np.nan], (3, 2))
+        changed, values[at], present[at] = series.put(at, new), new, True
+        first, last = times[present][0], times[present][-1]
+        grid = {t: values[t // 300] if present[t // 300] else np.full(2, np.nan) for t in range(first, last, 600)}
+        known = [sorted(v[m] for v in grid.values() if not np.isnan(v[m])) for m in range(2)]
+        medians = [k[(len(k) - 1) // 2] if k else np.nan for k in known]
+        now = {t: (*np.nan_to_num(np.where(np.isnan(v), medians, v), nan=-1.0), bool(present[t // 300])) for t, v in grid.items()}
+        assert np.array_equal(series.medians, medians, equal_nan=True)
+        assert (series.n_slots, series.n_placed) == (len(now), sum(v[-1] for v in now.values()))
+        assert changed == sum(now.get(t) != slots.get(t) for t in now.keys() | slots.keys())
+        slots = now
