@@ -148,3 +148,11 @@ def test_several_features_beat_wind_alone(spark, data_dir):
     fitted = [r for r in rows.values() if r.r2 is not None]
     alone = {r.turbine_id: r.r2 for r in jobs.linear_model_metrics(spark, folder).collect()}
     assert fitted and sum(r.r2 >= alone[r.turbine_id] for r in fitted) >= len(fitted) / 2
+
+
+def test_silver_is_stored_by_column_for_the_comparison_with_the_makers_curve(spark, data_dir):
+    """A checkpoint is larger than a stored table, and every reader takes in whole rows."""
+    before = set(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+    assert jobs.compare_to_theoretical(spark, os.path.join(data_dir, "sf0.001")).count()
+    new = set(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:"))) - before
+    assert not [name for name in new if name.startswith("rdd-")]

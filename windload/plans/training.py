@@ -12,6 +12,7 @@ from windload.functions.time import floor_epoch, from_epoch
 from windload.operators import forest as fr
 from windload.operators import model as md
 from windload.plans.layers import refresh_layers
+from windload.session import stored
 from windload.spec import DEFAULT_SPEC, THEORETICAL, TurbineSpec
 
 
@@ -40,7 +41,7 @@ def train_from_raw(
     """
     spark = readings.sparkSession
     layers = refresh_layers(readings, turbines, root, database)
-    split = md.train_test_split(layers.gold).checkpoint()
+    split = stored(md.train_test_split(layers.gold), "split-hours")
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test").select("turbine_id", "window_start", "feature", "label")
     line = md.fit_linear(train)
