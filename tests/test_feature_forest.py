@@ -61,3 +61,15 @@ def test_forest_beats_the_mean_and_is_reported_beside_the_line(spark, data_dir,
         column = mine.prediction if model == "forest" else mine.linear_prediction
         assert np.isclose(row.rmse, np.sqrt(((column - mine.label) ** 2).mean())) and row.n_test == len(mine)
     assert {turbine for turbine, _ in errors} == set(rows.turbine_id)
+
+
+def test_trees_grown_side_by_side_equal_trees_grown_alone():
+    rng = np.random.default_rng(3)
+    x = np.c_[rng.uniform(0, 20, 70), rng.integers(0, 5, 70)]
+    edges = [candidate_thresholds(x[:, f], 8) for f in range(2)]
+    bins = np.stack([np.searchsorted(e, x[:, f], side="left") for f, e in enumerate(edges)], axis=1)
+    weights = np.stack([ff.bootstrap_weights(70, [1, tree]) for tree in range(9)])
+    together = ff.grow_trees(bins, edges, x[:, 0] * x[:, 1], weights, 4)
+    for tree in range(9):
+        alone = ff.grow_trees(bins, edges, x[:, 0] * x[:, 1], weights[tree : tree + 1], 4)
+        assert all(np.array_equal(a[tree], b[0]) for a, b in zip(together, alone))

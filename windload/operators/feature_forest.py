@@ -1,10 +1,10 @@
 """Random-forest regression on several features, one forest per turbine.
 
 A turbine's training hours are bounded by the span of its series, so they meet
-in one task. Features are binned once; then every tree grows level by level. At
-each level, one histogram per feature holds the bootstrap weight and label sum of
-every open node and bin, and each node takes the split that lowers the variance
-most (ties: the first feature, then the lowest threshold).
+in one task. Features are binned once; then many trees grow side by side, level by
+level. At each level, one histogram per feature holds the bootstrap weight and
+label sum of every open node and bin, and each node takes the split that lowers the
+variance most (ties: the first feature, then the lowest threshold).
 
 The model is a table with one row per turbine and tree. Nodes stand in arrays in
 heap order: the children of node i are 2i + 1 and 2i + 2.
@@ -29,6 +29,7 @@ from windload.operators.forest import candidate_thresholds
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TREE_SCHEMA = "turbine_id long, tree int, feature array<int>, threshold array<double>, value array<double>"
+ROWS_TOGETHER = 300_000  # rows of all trees that grow side by side, which bounds a task's memory
 
 
 def bootstrap_weights(n_rows: int, seed: Sequence[int]) -> np.ndarray:
@@ -40,27 +41,31 @@ def bootstrap_weights(n_rows: int, seed: Sequence[int]) -> np.ndarray:
     return weights.astype(float)
 
 
-def grow_tree(bins: np.ndarray, thresholds: Sequence[np.ndarray], y: np.ndarray, weights: np.ndarray, max_depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Feature (-1 at leaves), threshold and mean label of every node of one tree.
+def grow_trees(
+    bins: np.ndarray, thresholds: Sequence[np.ndarray], y: np.ndarray, weights: np.ndarray, max_depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature (-1 at leaves), threshold and mean label of every node, one row per tree.
 
     bins[:, f] is the number of thresholds[f] below each row's feature f. A row
-    goes right if its feature is above the threshold.
+    goes right if its feature is above the threshold. weights holds a row per
+    tree. The trees grow side by side: a level's nodes are numbered tree by tree,
+    so one histogram per feature serves them all.
     """
-    size, centre = 2 ** (max_depth + 1) - 1, y.mean()
-    feature, threshold, value = np.full(size, -1, np.int32), np.zeros(size), np.full(size, centre)
-    seen = weights > 0
-    bins, weights = bins[seen], weights[seen]
-    sums, node = weights * (y[seen] - centre), np.zeros(len(weights), np.int64)
+    trees, size, centre = len(weights), 2 ** (max_depth + 1) - 1, y.mean()
+    feature, threshold, value = np.full((trees, size), -1, np.int32), np.zeros((trees, size)), np.full((trees, size), centre)
+    node, seen = np.nonzero(weights)
+    bins, weights = bins[seen], weights[node, seen]
+    sums = weights * (y[seen] - centre)
     for depth in range(max_depth + 1):
-        start, width = 2**depth - 1, 2**depth
+        level, width = slice(2**depth - 1, 2 ** (depth + 1) - 1), trees * 2**depth
         weight = np.bincount(node, weights, width)
         total = np.bincount(node, sums, width)
-        held = np.flatnonzero(weight)
-        value[start + held] = centre + total[held] / weight[held]
+        mean = np.divide(total, weight, out=np.zeros(width), where=weight > 0)
+        value[:, level] = centre + mean.reshape(trees, -1)
         if depth == max_depth:
             break
-        best = np.full(width, 1e-12 * max(float(np.abs(sums).sum()), 1.0))
-        cut = np.zeros(width, np.int64)
+        best = np.repeat(1e-12 * np.maximum(np.bincount(node >> depth, np.abs(sums), trees), 1.0), 2**depth)
+        chosen, cut, edge = np.full(width, -1, np.int32), np.zeros(width, np.int64), np.zeros(width)
         for f, edges in enumerate(thresholds):
             if not len(edges):
                 continue
@@ -72,14 +77,13 @@ def grow_tree(bins: np.ndarray, thresholds: Sequence[np.ndarray], y: np.ndarray,
                 gain = low**2 / left + high**2 / right - (total**2 / weight)[:, None]
             gain = np.where((left > 0) & (right > 0), gain, -np.inf)
             place = gain.argmax(axis=1)
-            better = np.take_along_axis(gain, place[:, None], axis=1)[:, 0] > best
-            best[better] = gain[better, place[better]]
-            feature[start : start + width][better], cut[better] = f, place[better]
-            threshold[start : start + width][better] = edges[place[better]]
-        split = feature[start + node]
-        goes_on = split >= 0
-        bins, weights, sums, node, split = bins[goes_on], weights[goes_on], sums[goes_on], node[goes_on], split[goes_on]
-        node = 2 * node + (bins[np.arange(len(node)), split] > cut[node])
+            top = gain[np.arange(width), place]
+            better = top > best
+            best[better], chosen[better], cut[better], edge[better] = top[better], f, place[better], edges[place[better]]
+        feature[:, level], threshold[:, level] = chosen.reshape(trees, -1), edge.reshape(trees, -1)
+        goes_on = chosen[node] >= 0
+        bins, weights, sums, node = bins[goes_on], weights[goes_on], sums[goes_on], node[goes_on]
+        node = 2 * node + (bins[np.arange(len(node)), chosen[node]] > cut[node])
     return feature, threshold, np.clip(value, y.min(), y.max())
 
 
@@ -109,10 +113,11 @@ def fit_feature_forest(
         x, y, turbine = group[features].to_numpy(float), group["_y"].to_numpy(float), int(keys[0])
         edges = [candidate_thresholds(x[:, f], max_bins) for f in range(len(features))]
         bins = np.stack([np.searchsorted(e, x[:, f], side="left") for f, e in enumerate(edges)], axis=1)
-        trees = [
-            (turbine, tree, *grow_tree(bins, edges, y, bootstrap_weights(len(y), [seed, turbine & 0x7FFFFFFF, tree]), max_depth))
-            for tree in range(n_trees)
-        ]
+        together, trees = max(1, ROWS_TOGETHER // len(y)), []
+        for start in range(0, n_trees, together):
+            numbers = range(start, min(start + together, n_trees))
+            weights = np.stack([bootstrap_weights(len(y), [seed, turbine & 0x7FFFFFFF, tree]) for tree in numbers])
+            trees += [(turbine, tree, *grown) for tree, *grown in zip(numbers, *grow_trees(bins, edges, y, weights, max_depth))]
         return pd.DataFrame(trees, columns=["turbine_id", "tree", "feature", "threshold", "value"])
 
     # Fitting costs far more than the rows weigh, so the turbines are spread over
