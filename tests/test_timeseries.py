@@ -141,3 +141,14 @@ def test_grid_rows_equal_the_joined_grid(spark):
         want = ts.densify(ts.time_grid(bounds, include_end=include_end), cur, measures=["v"])
         got = ts.grid_rows(cur, bounds, measures=["v"], include_end=include_end)
         assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_medians_of_large_and_small_series(spark, monkeypatch):
+    nan = float("nan")
+    rows = [(1, float(v), None) for v in (5, 1, 4, 2, 3, 6)] + [(2, 8.0, nan), (2, 7.0, 1.0), (None, 2.0, 3.0), (3, None, nan)]
+    df = spark.createDataFrame(rows, "turbine_id long, a double, b double")
+    want = {(1, 3.0, None), (2, 7.0, 1.0), (None, 2.0, 3.0)}
+    for most in (2_000_000, 4):
+        monkeypatch.setattr(ts, "SORTED_VALUES", most)
+        assert {tuple(r) for r in ts.column_medians(df, ["turbine_id"], ["a", "b"]).collect()} == want
+    assert ts.column_medians(df, [], ["a", "b"]).collect() == [(4.0, 1.0)]
