@@ -42,7 +42,7 @@ def write_version(df: DataFrame, folder: str, fmt: str = "parquet", partition_by
     """Write df as a new version under folder and record it; returns its location."""
     stamp = dt.datetime.now(dt.timezone.utc)
     location = f"{folder.rstrip('/')}/v{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
@@ -71,9 +71,10 @@ def replace_days(df: DataFrame, folder: str) -> None:
 
     The rows are appended as a newer version of these days, so whoever reads the
     table meanwhile sees the old ones, and a write that stops half-way changes nothing.
+    Rows are brought together by day first, or every task would write a small file for each day.
     """
     version = F.lit(time.time_ns() // 1000).alias("version")
-    df.select("*", version).write.mode("append").partitionBy("day", "version").parquet(folder)
+    df.select("*", version).hint("rebalance", "day").write.mode("append").partitionBy("day", "version").parquet(folder)
 
 
 def scan_days(spark: SparkSession, folder: str, schema: str, days: Sequence[dt.date] | None = None) -> DataFrame:
