@@ -152,3 +152,10 @@ def test_medians_of_large_and_small_series(spark, monkeypatch):
         monkeypatch.setattr(ts, "SORTED_VALUES", most)
         assert {tuple(r) for r in ts.column_medians(df, ["turbine_id"], ["a", "b"]).collect()} == want
     assert ts.column_medians(df, [], ["a", "b"]).collect() == [(4.0, 1.0)]
+
+
+def test_linear_fill_moves_each_value_once(spark, capsys):
+    df = spark.createDataFrame([(1, 0, 1.0), (1, 600, None), (1, 1200, 3.0)], "turbine_id long, timestamp long, v double")
+    ts.fill_linear(df, measures=["v"]).explain("formatted")
+    exchanges = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert exchanges and not [part for part in exchanges if "_x_" in part]
