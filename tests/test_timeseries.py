@@ -159,3 +159,16 @@ def test_linear_fill_moves_each_value_once(spark, capsys):
     ts.fill_linear(df, measures=["v"]).explain("formatted")
     exchanges = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part.split("\n")[0]]
     assert exchanges and not [part for part in exchanges if "_x_" in part]
+
+
+def test_medians_move_only_the_values_near_them(spark, monkeypatch):
+    rng = random.Random(4)
+    values = [(k, None if rng.random() < 0.1 else float("nan") if rng.random() < 0.1 else rng.choice([0.0, rng.gauss(5, 3)])) for k in (1, 2) for _ in range(3000)]
+    values += [(3, 7.0), (4, None), (5, float("inf")), (5, float("-inf")), (5, 1.0)]
+    moved = []
+    picked = ts._picked_medians
+    monkeypatch.setattr(ts, "_picked_medians", lambda df, *rest: moved.append(df.count()) or picked(df, *rest))
+    found = {r.k: r.v for r in ts.column_medians(spark.createDataFrame(values, "k int, v double"), ["k"], ["v"]).collect()}
+    known = {k: sorted(v for key, v in values if key == k and v is not None and v == v) for k in (1, 2, 3, 5)}
+    assert found == {k: v[(len(v) - 1) // 2] for k, v in known.items()}
+    assert sum(moved) <= 5
