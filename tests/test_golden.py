@@ -101,6 +101,14 @@ def test_silver_medians_and_gold(spark):
     assert len(operating) == 1 and operating[0].n_readings == 6
 
 
+def test_gold_with_further_sums(spark):
+    silver = layers.build_silver(fx.golden_readings(spark), fx.turbines(spark))
+    gold = layers.build_gold(silver, sums={"theoretical": "theoretical_power_curve_kwh"})
+    total = silver.agg(F.sum("theoretical_power_curve_kwh")).first()[0]
+    assert math.isclose(sum(g.theoretical for g in gold.collect()), total)
+    assert gold.drop("theoretical").columns == layers.build_gold(silver).columns
+
+
 def test_linear_fill(spark):
     filled = ts.fill_linear(_dense(spark)).orderBy("timestamp").collect()
     power = [r[POWER] for r in filled]

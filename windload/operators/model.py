@@ -31,11 +31,13 @@ def train_test_split(
     seed: int = 42,
     feature: str = FEATURE,
     label: str = LABEL,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Hours with feature and label, each marked 'train' or 'test' by its key alone.
 
     The bucket is md5 of 'seed|key|epoch seconds' modulo 100, so the split does
     not depend on partitioning, ordering or the run, and is disjoint and complete.
+    Columns named in extra are kept.
     """
     keys = list(keys)
     rows = gold.where(~is_missing(feature) & ~is_missing(label))
@@ -45,6 +47,7 @@ def train_test_split(
         F.col(feature).alias("feature"),
         F.col(label).alias("label"),
         F.when(bucket < train_percent, F.lit("train")).otherwise(F.lit("test")).alias("split"),
+        *extra,
     )
 
 

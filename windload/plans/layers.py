@@ -6,7 +6,7 @@ in order, each stage reading the table the previous one published.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -99,12 +99,15 @@ def build_gold(
     keys: Sequence[str] = ("turbine_id",),
     operating_only: bool = False,
     spec: TurbineSpec = DEFAULT_SPEC,
+    sums: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Per turbine and UTC clock hour: summed power, mean wind, slot count and energy.
 
     energy_kwh is the power sum times step_s/3600. Every hour is kept unless
     operating_only, which keeps hours whose mean wind lies in [cut_in, cut_out].
+    sums adds hourly sums of further columns: output name to silver column.
     """
+    sums = dict(sums or {})
     keys = list(keys)
     hour = floor_epoch("timestamp", spec.hour_s)
     gold = (
@@ -113,6 +116,7 @@ def build_gold(
             F.sum(POWER).alias("lv_activepower_kw_hourly_sum"),
             F.avg(WIND).alias("wind_speed_ms_hourly_avg"),
             F.count(F.lit(1)).alias("n_readings"),
+            *[F.sum(column).alias(name) for name, column in sums.items()],
         )
         .select(
             *keys,
@@ -122,6 +126,7 @@ def build_gold(
             "wind_speed_ms_hourly_avg",
             "n_readings",
             (F.col("lv_activepower_kw_hourly_sum") * (spec.step_s / spec.hour_s)).alias("energy_kwh"),
+            *sums,
         )
     )
     if operating_only:
