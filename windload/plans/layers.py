@@ -81,6 +81,18 @@ def build_silver(
     cur = clean_current(readings, turbines, spec, keys).select(*keys, "datetime", *MEASURES)
     if materialize:
         cur = stored(cur, "current-readings")
+    return silver_of_current(cur, keys, fill, include_end, spec)
+
+
+def silver_of_current(
+    cur: DataFrame,
+    keys: Sequence[str] = ("turbine_id",),
+    fill: str = "median",
+    include_end: bool = False,
+    spec: TurbineSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """What build_silver gives, from clean current readings. They are read more than once, so pass a stored table."""
+    keys = list(keys)
     bounds = stored(time_bounds(cur.withColumn("epoch", epoch_seconds("datetime")), keys), "series-bounds")
     dense = grid_rows(cur, bounds, keys, MEASURES, spec.step_s, include_end)
     if fill == "linear":
